@@ -37,27 +37,37 @@ def select_month(tall: DataFrame, month: int) -> DataFrame:
     return tall.where(F.col("month_num") == F.lit(month).cast("tinyint"))
 
 
-def _layout(df: DataFrame, layout) -> DataFrame:
+def _layout(df: DataFrame, layout, keep_month: bool = False) -> DataFrame:
     cols = []
     for out_name, src in layout:
         if src is None:
             cols.append(F.lit(None).cast("string").alias(out_name))
         else:
             cols.append(as_text(F.col(src)).alias(out_name))
+    if keep_month:
+        cols.append(F.col("month_num"))
     return df.select(*cols)
 
 
-def rental_mart(tall: DataFrame, month: int) -> DataFrame:
-    """The eight-column rental layout for one month of the tall rental estimate."""
-    rows = select_month(tall, month)
+def rental_layout(rows: DataFrame, keep_month: bool = False) -> DataFrame:
+    """Rental rows in the importer layout (optionally keeping ``month_num``)."""
     rows = (rows.withColumn("connection_date", iso_date("connection_date"))
             .withColumn("disconnection_date", iso_date("disconnection_date")))
-    return _layout(rows, RENTAL_LAYOUT)
+    return _layout(rows, RENTAL_LAYOUT, keep_month)
 
 
-def street_mart(tall: DataFrame, month: int) -> DataFrame:
-    """The ten-column streetlight layout for one month of the tall street estimate."""
-    rows = select_month(tall, month)
+def street_layout(rows: DataFrame, keep_month: bool = False) -> DataFrame:
+    """Streetlight rows in the importer layout (optionally keeping ``month_num``)."""
     rows = (rows.withColumn("account_number", account_number("light_number", "object_id_1"))
             .withColumn("date_installed", iso_date("date_installed")))
-    return _layout(rows, STREET_LAYOUT)
+    return _layout(rows, STREET_LAYOUT, keep_month)
+
+
+def rental_mart(tall: DataFrame, month: int) -> DataFrame:
+    """The eight-column rental layout for one month of the tall rental estimate."""
+    return rental_layout(select_month(tall, month))
+
+
+def street_mart(tall: DataFrame, month: int) -> DataFrame:
+    """The ten-column streetlight layout for one month of the tall street estimate."""
+    return street_layout(select_month(tall, month))

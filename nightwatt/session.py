@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import uuid
+
+import xxhash
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
@@ -50,6 +52,17 @@ def warehouse_root(spark: SparkSession) -> str:
     return _join(spark.conf.get("spark.sql.warehouse.dir"), "nightwatt")
 
 
+def source_tag(source_dir: str) -> str:
+    """A short, stable folder name for the data of one source folder.
+
+    Stores and stream checkpoints are kept apart per source, so that jobs reading
+    different extract folders never share state.
+    """
+    base = source_dir.rstrip("/").rsplit("/", 1)[-1] or "root"
+    safe = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in base)
+    return f"{safe}-{xxhash.xxh64_hexdigest(source_dir.rstrip('/'))[:8]}"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
