@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-from nightwatt.plans.jobs import DEFAULT_MONTH
+from nightwatt.plans.jobs import AS_OF, AS_OF_LATER, DEFAULT_MONTH
 
 
 def _read(name: str) -> str:
@@ -23,7 +23,9 @@ def available() -> list[str]:
                   if p.name.endswith(".sql") and p.name != "prelude.sql")
 
 
-def reference_sql(name: str, month: int = DEFAULT_MONTH) -> str:
+def reference_sql(name: str, month: int = DEFAULT_MONTH, as_of: str = AS_OF,
+                  as_of_later: str = AS_OF_LATER) -> str:
     """Complete SQL for job ``name``: the shared CTEs, then the job's SELECT."""
     text = _read("prelude") + "\n" + _read(name)
-    return text.replace("{month}", str(int(month)))
+    return (text.replace("{month}", str(int(month))).replace("{as_of}", as_of)
+            .replace("{as_of_later}", as_of_later))

@@ -128,4 +128,30 @@ street_mart AS (
            CAST(est_kwh AS VARCHAR) AS "kWh",
            CAST(wattage AS VARCHAR) AS "Wattage"
     FROM street_tall WHERE month_num = {month}
+),
+lit_connections AS (
+    SELECT * FROM connection_master WHERE lower(left(equipment, 2)) = 'zz'
+),
+lit_equipment AS (
+    SELECT * FROM equipment_master WHERE lower(left(equipment, 2)) = 'zz'
+),
+lit_history AS (
+    SELECT * FROM rate_history WHERE lower(left(um_equipment_id, 2)) = 'zz'
+),
+timed_history AS (
+    SELECT left(um_location_id, 32) AS location_id, left(um_equipment_id, 32) AS equipment_id,
+           um_connect_seq AS connect_seq, left(umtar1, 16) AS rate1, modified_at
+    FROM lit_history
+),
+as_of_states AS (
+    SELECT cutoff, equipment_key, rate1 FROM (
+        SELECT c.cutoff, lower(rtrim(h.equipment_id)) AS equipment_key, h.rate1,
+               row_number() OVER (PARTITION BY c.cutoff, lower(rtrim(h.equipment_id))
+                                  ORDER BY h.connect_seq DESC, h.rate1 DESC NULLS LAST) AS rn
+        FROM timed_history h
+        JOIN (SELECT 1 AS cutoff, TIMESTAMP '{as_of}' AS t UNION ALL SELECT 2, TIMESTAMP '{as_of_later}') c
+          ON h.modified_at <= c.t
+        WHERE EXISTS (SELECT 1 FROM active a WHERE lower(rtrim(a.location_id)) = lower(rtrim(h.location_id))
+                                              AND lower(rtrim(a.equipment_id)) = lower(rtrim(h.equipment_id)))
+    ) x WHERE rn = 1
 )

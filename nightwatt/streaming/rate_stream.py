@@ -57,8 +57,13 @@ def _source_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return rate_history_stream(spark, source_dir.rstrip("/"), "rate_history.parquet")
 
 
-def _checkpoint(spark: SparkSession, source_dir: str, name: str) -> str:
-    return f"{checkpoint_root(spark).rstrip('/')}/streams/{source_tag(source_dir)}/{name}"
+def checkpoint_for(spark: SparkSession, sink: str) -> str:
+    """The checkpoint of the stream that writes ``sink``.
+
+    Progress belongs to the sink it was made for: a stream writing a new sink starts from
+    the beginning, one writing the same sink resumes.
+    """
+    return f"{checkpoint_root(spark).rstrip('/')}/streams/{source_tag(sink)}"
 
 
 def _stream_root(spark: SparkSession, source_dir: str) -> str:
@@ -83,8 +88,7 @@ def ingest_rate_history_stream(stream: DataFrame, sink_path: str, checkpoint: st
 def stream_rate_history_ingest(spark: SparkSession, source_dir: str, sink_path: str | None = None) -> DataFrame:
     """Ingest the source folder's rate history as a stream and return the raw table."""
     sink_path = sink_path or f"{_stream_root(spark, source_dir)}/raw_rate_history"
-    ingest_rate_history_stream(_source_stream(spark, source_dir), sink_path,
-                               _checkpoint(spark, source_dir, "raw_rate_history"))
+    ingest_rate_history_stream(_source_stream(spark, source_dir), sink_path, checkpoint_for(spark, sink_path))
     return spark.read.parquet(sink_path)
 
 
@@ -128,7 +132,7 @@ def stream_current_rate(spark: SparkSession, source_dir: str, store: TableStore
     store = store or TableStore(spark, _stream_root(spark, source_dir))
     active = active_connections(MonthlyModel.from_sources(spark, source_dir).raw_connections)
     maintain_current_rate(_source_stream(spark, source_dir), active, store,
-                          _checkpoint(spark, source_dir, "current_rate"))
+                          checkpoint_for(spark, f"{store.root}/{CURRENT_RATE_TABLE}"))
     return store.read(CURRENT_RATE_TABLE)
 
 
@@ -163,5 +167,5 @@ def rate_activity_by_month(spark: SparkSession, source_dir: str, store: TableSto
     store = store or TableStore(spark, _stream_root(spark, source_dir))
     rate_wattage = MonthlyModel.from_sources(spark, source_dir).rate_wattage
     count_rate_activity(_source_stream(spark, source_dir), rate_wattage, store,
-                        _checkpoint(spark, source_dir, "rate_activity"))
+                        checkpoint_for(spark, f"{store.root}/{ACTIVITY_TABLE}"))
     return store.read(ACTIVITY_TABLE)
