@@ -299,7 +299,10 @@ IMPORTER_CSV = {
     "nullValue": "", "emptyValue": '""', "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false", "lineSep": "\n",
 }
-IMPORTER_CSV_READ = {**IMPORTER_CSV, "emptyValue": "", "mode": "FAILFAST"}
+#: Reading back: an unquoted empty field is NULL and a quoted one the empty string. The
+#: parser hands unquoted empties over as ``nullValue``, so a character that never occurs
+#: in importer text (U+0001) keeps the two apart.
+IMPORTER_CSV_READ = {**IMPORTER_CSV, "nullValue": "\u0001", "emptyValue": "", "mode": "FAILFAST"}
 
 
 def export_importer_file(store: TableStore, mart: DataFrame, name: str, version: str) -> DataFrame:
