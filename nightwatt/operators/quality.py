@@ -81,14 +81,9 @@ def _check_row(check_id, name, table, severity, failures: DataFrame) -> DataFram
         F.col("failures").cast("bigint").alias("failures"))
 
 
-def quality_gate(raw_connections: DataFrame, raw_equipment: DataFrame, raw_history: DataFrame,
-                 rental_tall: DataFrame, street_tall: DataFrame,
-                 rental_mart: DataFrame, street_mart: DataFrame) -> DataFrame:
-    """The nine checks of the monthly build, one row each.
-
-    Unique checks count repeated values or keys (groups, not rows). Checks 1 to 7 are
-    errors, 8 and 9 warnings on the one-month marts.
-    """
+def error_checks(raw_connections: DataFrame, raw_equipment: DataFrame, raw_history: DataFrame,
+                 rental_tall: DataFrame, street_tall: DataFrame) -> DataFrame:
+    """Checks 1 to 7, the error-level checks that gate the marts."""
     def nulls(df, col):
         return df.agg(F.count_if(F.col(col).isNull()).alias("failures"))
 
@@ -105,17 +100,48 @@ def quality_gate(raw_connections: DataFrame, raw_equipment: DataFrame, raw_histo
                    groups(check_rental_grain(rental_tall))),
         _check_row(7, "unique_combination object_id_1, month_num", "street_monthly_kwh", ERROR,
                    groups(check_street_grain(street_tall))),
-        _check_row(8, "not_null KWH", "rental_mart", WARN, nulls(rental_mart, "KWH")),
-        _check_row(9, "not_null kWh", "street_mart", WARN, nulls(street_mart, "kWh")),
     ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.withColumn(
+    return _with_status(out)
+
+
+def warning_checks(rental_mart: DataFrame, street_mart: DataFrame) -> DataFrame:
+    """Checks 8 and 9: NULL kWh in the one-month marts, as warnings."""
+    def nulls(df, col):
+        return df.agg(F.count_if(F.col(col).isNull()).alias("failures"))
+    return _with_status(
+        _check_row(8, "not_null KWH", "rental_mart", WARN, nulls(rental_mart, "KWH"))
+        .unionByName(_check_row(9, "not_null kWh", "street_mart", WARN, nulls(street_mart, "kWh"))))
+
+
+def warning_rows(spark, rental_null_kwh: int, street_null_kwh: int) -> list[tuple]:
+    """Checks 8 and 9 from NULL counts observed while the marts were written."""
+    def status(n):
+        return "pass" if n == 0 else "warn"
+    return [(8, "not_null KWH", "rental_mart", WARN, int(rental_null_kwh), status(rental_null_kwh)),
+            (9, "not_null kWh", "street_mart", WARN, int(street_null_kwh), status(street_null_kwh))]
+
+
+def _with_status(df: DataFrame) -> DataFrame:
+    return df.withColumn(
         "status", F.when(F.col("failures") == 0, "pass")
         .when(F.col("severity") == ERROR, "fail").otherwise("warn"))
 
 
+def quality_gate(raw_connections: DataFrame, raw_equipment: DataFrame, raw_history: DataFrame,
+                 rental_tall: DataFrame, street_tall: DataFrame,
+                 rental_mart: DataFrame, street_mart: DataFrame) -> DataFrame:
+    """The nine checks of the monthly build, one row each.
+
+    Unique checks count repeated values or keys (groups, not rows). Checks 1 to 7 are
+    errors, 8 and 9 warnings on the one-month marts.
+    """
+    return (error_checks(raw_connections, raw_equipment, raw_history, rental_tall, street_tall)
+            .unionByName(warning_checks(rental_mart, street_mart)))
+
+
 #: Which marts each error check blocks.
 BLOCKS = {1: ("rental_mart",), 2: ("rental_mart",), 3: ("rental_mart",), 4: ("rental_mart",),
           5: ("rental_mart",), 6: ("rental_mart",), 7: ("street_mart",)}

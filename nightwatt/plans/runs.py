@@ -68,21 +68,19 @@ def _required(spec) -> list[str]:
     return [c[0] for c in spec if c[3]]
 
 
-def extract_contract(df: DataFrame, spec, unique_key: str | None = None) -> dict:
-    """Row count, NULLs in required columns and (optionally) loosely repeated keys of a
-    conformed extract, from one aggregate (plus one grouped count for the key)."""
-    req = _required(spec)
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    aggs += [F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in req]
-    found = df.agg(*aggs).first().asDict()
-    if unique_key:
-        found["repeated"] = (df.where(F.col(unique_key).isNotNull())
-                             .groupBy(loose_key(unique_key)).count().where("count > 1").limit(1).count())
-    return found
-
-
-def _refusal(table: str, found: dict) -> str | None:
-    if not found["rows"]:
+def contract_metrics(spec) -> dict:
+    """Aggregates observed while a raw table is written: NULLs per required column."""
+    return {f"null_{c}": F.count_if(F.col(c).isNull()) for c in _required(spec)}
+
+
+def repeated_keys(df: DataFrame, key: str) -> int:
+    """Whether some non-NULL ``key`` repeats ignoring case and trailing blanks (0 or 1)."""
+    return (df.where(F.col(key).isNotNull()).groupBy(loose_key(key)).count()
+            .where("count > 1").limit(1).count())
+
+
+def _refusal(table: str, rows: int, found: dict, allow_empty: bool = False) -> str | None:
+    if not rows and not allow_empty:
         return f"{table}: the extract is empty"
     nulls = [k[len("null_"):] for k, v in found.items() if k.startswith("null_") and v]
     if nulls:
@@ -109,22 +107,26 @@ def load_raw_tables(spark: SparkSession, source_dir: str, store: TableStore, ver
                     on_step: Callable[[str], None] | None = None) -> list[tuple[str, int]]:
     """Check and replace the three raw billing tables, one at a time.
 
-    A table whose extract is empty (unless ``allow_empty``), has a NULL required column,
-    or repeats equipment is refused: it keeps its previous version, later tables are
-    not refreshed, and ``LoadRefused`` is raised. Tables already committed under
-    ``version`` are kept as they are.
+    Each extract is written once, to a folder no reader sees, while its row count and
+    NULL counts are observed in the same pass; only if the contract holds is the new
+    version committed. A table whose extract is empty (unless ``allow_empty``), has a
+    NULL required column, or repeats equipment is refused: it keeps its previous
+    version, later tables are not refreshed, and ``LoadRefused`` is raised. Tables
+    already committed under ``version`` are kept as they are.
     """
     written = []
     for table, df, spec, key in billing_extracts(spark, source_dir):
         done = store.get(table, version)
         if done is None:
-            found = extract_contract(df, spec, key)
-            if allow_empty and not found["rows"]:
-                found["rows"] = -1
-            problem = _refusal(table, found)
+            found = {"repeated": repeated_keys(df, key)} if key else {}
+            problem = _refusal(table, 1, found)
             if problem:
                 raise LoadRefused(problem)
-            done = store.write(df, table, version)
+            path, seen = store.stage(df, table, version, observe=contract_metrics(spec))
+            problem = _refusal(table, seen["_rows"], seen, allow_empty)
+            if problem:
+                raise LoadRefused(problem)
+            done = store.commit(table, version, path, seen["_rows"])
         written.append((table, done.rows))
         if on_step:
             on_step(table)
@@ -211,16 +213,25 @@ def monthly_refresh_run(spark: SparkSession, source_dir: str, month=None, store:
         if on_step:
             on_step(table)
     model = stored_model(store, run_id)
-    gate = quality.quality_gate(model.raw_connections, model.raw_equipment, model.raw_rate_history,
-                                model.rental_monthly_kwh(), model.street_monthly_kwh(),
-                                model.rental_mart(m), model.street_mart(m)).collect()
-    blocked = set()
-    for row in gate:
-        if row["status"] == "fail":
-            blocked.update(quality.BLOCKS.get(row["check_id"], ()))
-    allowed = [t for t in MART_TABLES if t not in blocked]
-    written = _write_marts(model, store, run_id, m, allowed, on_step)
+    # connection_info feeds both check 6 and the rental mart: keep it on the executors
+    # for the length of the run instead of resolving rates twice
+    info = model.connection_info.persist()
+    try:
+        gate = quality.error_checks(model.raw_connections, model.raw_equipment, model.raw_rate_history,
+                                    model.rental_monthly_kwh(), model.street_monthly_kwh()).collect()
+        blocked = set()
+        for row in gate:
+            if row["status"] == "fail":
+                blocked.update(quality.BLOCKS.get(row["check_id"], ()))
+        allowed = [t for t in MART_TABLES if t not in blocked]
+        written = _write_marts(model, store, run_id, m, allowed, on_step)
+    finally:
+        info.unpersist()
     report += [(t, written[t].rows) for t in allowed]
+    checks = [list(r) for r in gate] + [list(r) for r in quality.warning_rows(
+        spark, *[written[t].extra.get("null_kwh", 0) if t in written else 0 for t in MART_TABLES])
+        if r[2] in written]
+    manifest["checks"] = checks
     if blocked:
         failed = [f"{r['check_id']} {r['check_name']} on {r['table_name']}" for r in gate if r["status"] == "fail"]
         store.put_document(run_id, {**manifest, "state": "failed", "error": "; ".join(failed)})

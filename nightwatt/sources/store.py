@@ -115,17 +115,15 @@ class TableStore:
         return sorted(n[:-len(".json")] for n in names)
 
     # data -------------------------------------------------------------------------------
-    def write(self, df: DataFrame, table: str, version: str, partition_by: list[str] | None = None,
-              fmt: str = "parquet", options: dict | None = None, observe: dict | None = None,
-              **extra) -> Commit:
-        """Write ``df`` as ``version`` of ``table`` and commit it.
-
-        The row count is observed during the write (no second pass); ``observe`` adds
-        named aggregate expressions computed the same way and kept in the marker.
+    def stage(self, df: DataFrame, table: str, version: str, partition_by: list[str] | None = None,
+              fmt: str = "parquet", options: dict | None = None,
+              observe: dict | None = None) -> tuple[str, dict]:
+        """Write ``df`` to a fresh data folder of ``table`` without publishing it.
+
+        Returns the folder and the metrics observed during the write: ``_rows`` (the row
+        count) plus the named aggregate expressions of ``observe``, all computed in the
+        same pass as the write. Nothing is visible to readers until ``commit``.
         """
-        done = self.get(table, version)
-        if done is not None:
-            return done
         path = self.data_path(table, version)
         obs = Observation(f"write_{uuid.uuid4().hex[:12]}")
         metrics = {"_rows": F.count(F.lit(1))}
@@ -135,7 +133,16 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
-        seen = obs.get
+        return path, dict(obs.get)
+
+    def write(self, df: DataFrame, table: str, version: str, partition_by: list[str] | None = None,
+              fmt: str = "parquet", options: dict | None = None, observe: dict | None = None,
+              **extra) -> Commit:
+        """Write ``df`` as ``version`` of ``table`` and commit it (see ``stage``)."""
+        done = self.get(table, version)
+        if done is not None:
+            return done
+        path, seen = self.stage(df, table, version, partition_by, fmt, options, observe)
         stats = {k: v for k, v in seen.items() if k != "_rows"}
         return self.commit(table, version, path, seen["_rows"], fmt, **extra, **stats)
 
