@@ -116,7 +116,7 @@ def warning_checks(rental_mart: DataFrame, street_mart: DataFrame) -> DataFrame:
         .unionByName(_check_row(9, "not_null kWh", "street_mart", WARN, nulls(street_mart, "kWh"))))
 
 
-def warning_rows(spark, rental_null_kwh: int, street_null_kwh: int) -> list[tuple]:
+def warning_rows(rental_null_kwh: int, street_null_kwh: int) -> list[tuple]:
     """Checks 8 and 9 from NULL counts observed while the marts were written."""
     def status(n):
         return "pass" if n == 0 else "warn"

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from nightwatt.functions.text import is_lighting_tag, loose_key
+from nightwatt.functions.text import loose_key
 from nightwatt.operators import energy, marts, quality
 from nightwatt.plans.jobs import DEFAULT_MONTH
 from nightwatt.plans.model import MonthlyModel
@@ -229,7 +229,7 @@ def monthly_refresh_run(spark: SparkSession, source_dir: str, month=None, store:
         info.unpersist()
     report += [(t, written[t].rows) for t in allowed]
     checks = [list(r) for r in gate] + [list(r) for r in quality.warning_rows(
-        spark, *[written[t].extra.get("null_kwh", 0) if t in written else 0 for t in MART_TABLES])
+        *[written[t].extra.get("null_kwh", 0) if t in written else 0 for t in MART_TABLES])
         if r[2] in written]
     manifest["checks"] = checks
     if blocked:

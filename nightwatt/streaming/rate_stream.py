@@ -30,7 +30,7 @@ from nightwatt.plans.model import MonthlyModel
 from nightwatt.session import checkpoint_root, is_local, local_path, source_tag, warehouse_root
 from nightwatt.sources import billing
 from nightwatt.sources.store import TableStore
-from nightwatt.sources.tables import read_source, source_path
+from nightwatt.sources.tables import source_path
 
 
 def rate_history_stream(spark: SparkSession, path: str, file_pattern: str | None = None,
