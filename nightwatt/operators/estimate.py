@@ -2,10 +2,17 @@
 
 Both estimators are back-off lookup models learned with grouped counts: for each level
 of feature keys, from most to least specific, the most common label among training rows
-with those keys (ties to the smaller label). A row is predicted from the most specific
-level whose keys it shares with at least ``min_support`` training rows; the last level
-has no keys and always answers. Training is a few aggregates with map-side partial
-counts and prediction a few equi-joins, so both grow with the data and stay in Spark.
+with those keys. A row is predicted from the most specific level whose keys it shares
+with at least ``min_support`` training rows; the last level has no keys and always
+answers.
+
+All levels are handled at once. Each row is expanded to one (level, key) pair per
+level, where the key is a struct of every feature with the features the level does not
+use set to NULL (NULL feature values stay values of their own: struct keys compare NULL
+fields as equal). Training is then two aggregates, label counts per (level, key) and the
+top label per (level, key), each with a map-side partial step; prediction is one join on
+(level, key) and one aggregate keeping the lowest level that answered. The keyless
+level is a single row and enters as a scalar subquery.
 """
 
 from __future__ import annotations
@@ -25,54 +32,83 @@ def _norm(c: str):
     return F.lower(F.trim(F.col(c)))
 
 
-def _mode_rank(label: str, numeric: bool):
-    """Order key for the most common label: count first, then the smaller label."""
+def _features(levels: Sequence[Sequence[str]]) -> list[str]:
+    seen = []
+    for keys in levels:
+        for k in keys:
+            if k not in seen:
+                seen.append(k)
+    return seen
+
+
+def _level_keys(df: DataFrame, levels: Sequence[Sequence[str]]):
+    """An array of struct(level, key) over the keyed levels of each row."""
+    feats = _features(levels)
+    types = dict(df.dtypes)
+    entries = []
+    for i, keys in enumerate(levels):
+        if not keys:
+            continue
+        key = F.struct(*[(F.col(f) if f in keys else F.lit(None).cast(types[f])).alias(f) for f in feats])
+        entries.append(F.struct(F.lit(i).alias("level"), key.alias("key")))
+    return F.explode(F.array(*entries))
+
+
+def _mode(label: str, numeric: bool):
+    """Order key for the most common label: count first, then the smaller number or the
+    greater text."""
     tie = (-F.col(label)) if numeric else F.col(label)
     return F.struct(F.col("_c"), tie.alias("_tie"), F.col(label).alias("_v"))
 
 
-def fit_backoff(train: DataFrame, levels: Sequence[Sequence[str]], label: str,
-                min_support: int = 1) -> list[DataFrame]:
-    """One table per level: feature keys -> most common label.
+class BackoffModel:
+    """A fitted back-off model: the top label per (level, key), and the fallback label."""
 
-    For text labels, ties go to the greater label; for numbers to the smaller one.
-    """
+    def __init__(self, levels, table: DataFrame, fallback: DataFrame):
+        self.levels = [tuple(k) for k in levels]
+        self.table = table
+        self.fallback = fallback
+
+
+def fit_backoff(train: DataFrame, levels: Sequence[Sequence[str]], label: str,
+                min_support: int = 1) -> BackoffModel:
+    """Fit all levels from labelled rows (labels must not be NULL)."""
     numeric = train.schema[label].dataType.typeName() in ("integer", "long", "short", "byte")
-    tables = []
-    for i, keys in enumerate(levels):
-        keys = list(keys)
-        counts = train.groupBy(*keys, label).agg(F.count(F.lit(1)).alias("_c"))
-        grouped = counts.groupBy(*keys) if keys else counts.groupBy()
-        best = (grouped.agg(F.max(_mode_rank(label, numeric)).alias("_m"), F.sum("_c").alias("_support"))
-                .where(F.col("_support") >= (min_support if keys else 1))
-                .select(*keys, F.col("_m._v").alias(f"_p{i}")))
-        tables.append(best)
-    return tables
-
-
-def predict_backoff(rows: DataFrame, levels: Sequence[Sequence[str]], tables: list[DataFrame],
-                    out: str) -> DataFrame:
-    """Attach each level's answer (NULL keys match NULL) and keep the most specific;
-    ``<out>_level`` is the index of the level that answered.
-
-    The keyless level is one row by construction and enters as a scalar subquery.
+    rows = train.where(F.col(label).isNotNull())
+    counts = (rows.select(_level_keys(rows, levels).alias("_lk"), label)
+              .groupBy(F.col("_lk.level").alias("level"), F.col("_lk.key").alias("key"), label)
+              .agg(F.count(F.lit(1)).alias("_c")))
+    table = (counts.groupBy("level", "key")
+             .agg(F.max(_mode(label, numeric)).alias("_m"), F.sum("_c").alias("_support"))
+             .where(F.col("_support") >= min_support)
+             .select("level", "key", F.col("_m._v").alias("prediction")))
+    fallback = (rows.groupBy(label).agg(F.count(F.lit(1)).alias("_c"))
+                .agg(F.max(_mode(label, numeric)).alias("_m"))
+                .select(F.col("_m._v").alias("prediction")))
+    return BackoffModel(levels, table, fallback)
+
+
+def predict_backoff(rows: DataFrame, model: BackoffModel, out: str) -> DataFrame:
+    """``rows`` with ``out`` (the prediction) and ``<out>_level`` (the level that gave it).
+
+    A prediction depends on the features only, so each distinct feature tuple is
+    answered once and joined back to its rows on the tuple.
     """
-    result = rows
-    for i, (keys, table) in enumerate(zip(levels, tables)):
-        keys = list(keys)
-        if not keys:
-            result = result.withColumn(f"_p{i}", table.select(f"_p{i}").scalar())
-            continue
-        renamed = table.select(*[F.col(k).alias(f"_k{i}_{k}") for k in keys], f"_p{i}")
-        cond = None
-        for k in keys:
-            term = result[k].eqNullSafe(renamed[f"_k{i}_{k}"])
-            cond = term if cond is None else cond & term
-        result = result.join(renamed, cond, "left").drop(*[f"_k{i}_{k}" for k in keys])
-    preds = [F.col(f"_p{i}") for i in range(len(levels))]
-    level = F.coalesce(*[F.when(p.isNotNull(), F.lit(i)) for i, p in enumerate(preds)])
-    return (result.withColumn(out, F.coalesce(*preds)).withColumn(f"{out}_level", level)
-            .drop(*[f"_p{i}" for i in range(len(levels))]))
+    feats = _features(model.levels)
+    last = len(model.levels) - 1
+    tuples = (rows.select(F.struct(*feats).alias("_fk")).distinct()
+              .select("_fk", *[F.col(f"_fk.{f}").alias(f) for f in feats]))
+    hits = (tuples.select("_fk", _level_keys(tuples, model.levels).alias("_lk"))
+            .select("_fk", F.col("_lk.level").alias("level"), F.col("_lk.key").alias("key"))
+            .join(model.table, ["level", "key"])
+            .groupBy("_fk")
+            .agg(F.min(F.struct("level", "prediction")).alias("_best")))
+    fallback = model.fallback.select("prediction").scalar()
+    return (rows.withColumn("_fk", F.struct(*feats))
+            .join(hits, "_fk", "left")
+            .withColumn(out, F.coalesce(F.col("_best.prediction"), fallback))
+            .withColumn(f"{out}_level", F.coalesce(F.col("_best.level"), F.lit(last)))
+            .drop("_best", "_fk"))
 
 
 # lamp wattage of streetlights ------------------------------------------------------------
@@ -96,7 +132,7 @@ def wattage_features(staged_lights: DataFrame) -> DataFrame:
         _norm("manufacturer").alias("f_manufacturer"), _norm("model").alias("f_model"), "lumens")
 
 
-def fit_wattage(train_lights: DataFrame, min_support: int = 2) -> list[DataFrame]:
+def fit_wattage(train_lights: DataFrame, min_support: int = 2) -> BackoffModel:
     """Learn wattage from in-scope lights with a known, positive wattage.
 
     ``train_lights``: feature rows (see ``wattage_features``) with a ``wattage`` label.
@@ -104,8 +140,8 @@ def fit_wattage(train_lights: DataFrame, min_support: int = 2) -> list[DataFrame
     return fit_backoff(train_lights, WATTAGE_LEVELS, "wattage", min_support)
 
 
-def predict_wattage(features: DataFrame, model: list[DataFrame]) -> DataFrame:
-    return predict_backoff(features, WATTAGE_LEVELS, model, "predicted_wattage")
+def predict_wattage(features: DataFrame, model: BackoffModel) -> DataFrame:
+    return predict_backoff(features, model, "predicted_wattage")
 
 
 def impute_missing_wattage(staged_lights: DataFrame, in_scope: DataFrame, monthly: DataFrame,
@@ -161,7 +197,7 @@ def predict_missing_rate(info: DataFrame, rate_wattage: DataFrame, min_support:
     train = rows.where(F.col("bill_rate").isNotNull())
     model = fit_backoff(train, RATE_LEVELS, "bill_rate", min_support)
     targets = rows.where(F.col("bill_rate").isNull()).drop("bill_rate", "wattage", "_rate")
-    predicted = predict_backoff(targets, RATE_LEVELS, model, "predicted_rate")
+    predicted = predict_backoff(targets, model, "predicted_rate")
     watts = lookup.select(F.col("bill_rate").alias("predicted_rate"), F.col("wattage").alias("predicted_wattage"))
     return (predicted.join(watts, "predicted_rate", "left")
             .select("location_id", "equipment_id", "equip_class", "rate1", "fixed_mult",

@@ -146,7 +146,7 @@ def test_wattage_model_beats_the_light_type_baseline(spark, mid):
     pred = estimate.predict_wattage(test.drop("wattage"), model).join(test.select("object_id_1", "wattage"), "object_id_1")
     ours = pred.select(F.avg((F.col("predicted_wattage") == F.col("wattage")).cast("double"))).first()[0]
     base_model = estimate.fit_backoff(train, [("f_light_type",), ()], "wattage", 1)
-    base = estimate.predict_backoff(test.drop("wattage"), [("f_light_type",), ()], base_model, "p") \
+    base = estimate.predict_backoff(test.drop("wattage"), base_model, "p") \
         .join(test.select("object_id_1", "wattage"), "object_id_1")
     baseline = base.select(F.avg((F.col("p") == F.col("wattage")).cast("double"))).first()[0]
     assert test.count() > 50
