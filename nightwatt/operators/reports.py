@@ -313,3 +313,12 @@ def rental_inventory_reconciliation(staged_lights: DataFrame, active: DataFrame)
         _sum0("_gis").alias("gis_rental_lights"), _sum0("_conn").alias("active_connections"),
         _sum0("_lights").alias("billed_lights"))
     return totals.withColumn("difference", F.col("billed_lights") - F.col("gis_rental_lights"))
+
+
+def kwh_by_light_type_month(street_tall: DataFrame) -> DataFrame:
+    """Streetlight counts and kWh per lamp technology and month, to follow lamp
+    conversions (e.g. to LED). Lamp types compare ignoring case and surrounding blanks
+    (``LED``, ``led`` and ``LED `` are one type); NULL is its own group."""
+    return (street_tall.groupBy(F.upper(F.trim("light_type")).alias("lamp_type"), "month_num")
+            .agg(F.count(F.lit(1)).alias("lights"), F.count("est_kwh").alias("resolved"),
+                 _sum0("est_kwh").alias("total_kwh")))

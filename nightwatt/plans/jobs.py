@@ -215,6 +215,11 @@ def kwh_by_circuit_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.kwh_by_circuit_month(_model(spark, source_dir).street_monthly_kwh())
 
 
+def kwh_by_light_type_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streetlight energy per lamp technology and month."""
+    return reports.kwh_by_light_type_month(_model(spark, source_dir).street_monthly_kwh())
+
+
 def kwh_by_equipment_class(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rental energy per equipment class and month."""
     return reports.kwh_by_equipment_class(_model(spark, source_dir).rental_monthly_kwh())

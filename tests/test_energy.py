@@ -1,4 +1,4 @@
-"""kWh formulas, darkness totals, circuit split, layouts and the report month."""
+"""kWh formulas, darkness totals, circuit split, layouts and the report month (rows made up for the test)."""
 
 import datetime as dt
 from decimal import Decimal
