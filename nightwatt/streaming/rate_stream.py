@@ -41,7 +41,9 @@ def rate_history_stream(spark: SparkSession, path: str, file_pattern: str | None
     ``file_pattern`` restricts the files picked up, for a folder shared with other data.
     """
     schema = spark.read.parquet(path if file_pattern is None else f"{path}/{file_pattern}").schema
-    reader = spark.readStream.schema(schema)
+    # the file source skips files much older than the newest one it has seen; late
+    # extracts can carry old timestamps, so no file is too old to be picked up
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
