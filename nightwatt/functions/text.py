@@ -17,9 +17,10 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def loose_key(c) -> Column:
-    """Lower case without trailing blanks; NULL stays NULL."""
-    return F.lower(F.rtrim(_col(c)))
+def loose_key(c, exact: bool = False) -> Column:
+    """Lower case without trailing blanks; NULL stays NULL. With ``exact`` the text
+    is compared as it is stored."""
+    return _col(c) if exact else F.lower(F.rtrim(_col(c)))
 
 
 def upper_key(c) -> Column:
@@ -27,9 +28,11 @@ def upper_key(c) -> Column:
     return F.upper(F.rtrim(_col(c)))
 
 
-def loose_equals(c, value: str) -> Column:
-    """True when ``c`` equals ``value`` ignoring case and trailing blanks; NULL is false."""
-    return F.coalesce(loose_key(c) == F.lit(value.rstrip(" ").lower()), F.lit(False))
+def loose_equals(c, value: str, exact: bool = False) -> Column:
+    """True when ``c`` equals ``value`` ignoring case and trailing blanks (``exact``:
+    as stored); NULL is false."""
+    target = value if exact else value.rstrip(" ").lower()
+    return F.coalesce(loose_key(c, exact) == F.lit(target), F.lit(False))
 
 
 def trimmed_length(c) -> Column:
@@ -43,14 +46,15 @@ def cut(c, width: int | None) -> Column:
     return c if width is None else F.substring(c, 1, width)
 
 
-def is_lighting_tag(c, prefix: str = LIGHTING_PREFIX) -> Column:
-    """True when the asset tag starts with the lighting prefix in any letter case.
+def is_lighting_tag(c, prefix: str = LIGHTING_PREFIX, exact: bool = False) -> Column:
+    """True when the asset tag starts with the lighting prefix in any letter case
+    (``exact``: only as written).
 
     Written as an OR of ``startswith`` over the case variants of the prefix so that
     the predicate reaches the Parquet scan as pushed filters.
     """
     c = _col(c)
-    variants = sorted({"".join(p) for p in _case_variants(prefix.lower())})
+    variants = [prefix] if exact else sorted({"".join(p) for p in _case_variants(prefix.lower())})
     cond = None
     for v in variants:
         term = c.startswith(v)

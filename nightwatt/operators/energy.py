@@ -56,45 +56,45 @@ def expand_months(assets: DataFrame, monthly: DataFrame, months: Iterable[int] |
             .join(F.broadcast(profile), "month_num"))
 
 
-def wattage_lookup(rate_wattage: DataFrame) -> DataFrame:
+def wattage_lookup(rate_wattage: DataFrame, exact: bool = False) -> DataFrame:
     """Rate code key -> lamp wattage, one row per loose code.
 
     Codes are unique in the seed; the aggregate keeps the join from adding rows even if
     two codes differed only in case. The seed is small and left to Spark's size-checked
     broadcast, which falls back to a shuffle join if the seed ever grows past it.
     """
-    return (rate_wattage.groupBy(loose_key("bill_rate").alias("_rate"))
+    return (rate_wattage.groupBy(loose_key("bill_rate", exact).alias("_rate"))
             .agg(F.max(F.struct("bill_rate", "wattage")).alias("_w"))
             .select("_rate", F.col("_w.bill_rate").alias("bill_rate"),
                     F.col("_w.wattage").alias("wattage")))
 
 
-def attach_wattage(info: DataFrame, rate_wattage: DataFrame) -> DataFrame:
+def attach_wattage(info: DataFrame, rate_wattage: DataFrame, exact: bool = False) -> DataFrame:
     """Left join of ``rate1`` to the lookup, ignoring case and trailing blanks; an
     unknown code keeps its row with NULL wattage. Actual watts, never nominal."""
-    return (info.withColumn("_rate", loose_key("rate1"))
-            .join(wattage_lookup(rate_wattage).select("_rate", "wattage"), "_rate", "left")
+    return (info.withColumn("_rate", loose_key("rate1", exact))
+            .join(wattage_lookup(rate_wattage, exact).select("_rate", "wattage"), "_rate", "left")
             .drop("_rate"))
 
 
 def rental_monthly_kwh(info: DataFrame, rate_wattage: DataFrame, monthly: DataFrame,
-                       months: Iterable[int] | None = None) -> DataFrame:
+                       months: Iterable[int] | None = None, exact: bool = False) -> DataFrame:
     """Estimated kWh per active rental connection row and month.
 
     Twelve rows per connection row (or one per requested month). Dates are ignored:
     every connection gets full months. est_kwh = wattage x hours x lights / 1000,
     exact and rounded once; NULL when any factor is NULL.
     """
-    priced = attach_wattage(info, rate_wattage)
+    priced = attach_wattage(info, rate_wattage, exact)
     return (expand_months(priced, monthly, months)
             .withColumn("est_kwh", rental_kwh("wattage", "monthly_darkness_hours", "fixed_mult"))
             .select(*RENTAL_TALL_COLUMNS))
 
 
-def in_scope_lights(staged_lights: DataFrame, subtypes=STREET_SUBTYPES) -> DataFrame:
+def in_scope_lights(staged_lights: DataFrame, subtypes=STREET_SUBTYPES, exact: bool = False) -> DataFrame:
     """GIS lights the streetlight estimate covers, subtype compared loosely."""
-    keys = [s.rstrip(" ").lower() for s in subtypes]
-    return (staged_lights.where(loose_key("subtype_cd").isin(keys))
+    keys = list(subtypes) if exact else [s.rstrip(" ").lower() for s in subtypes]
+    return (staged_lights.where(loose_key("subtype_cd", exact).isin(keys))
             .select(*IN_SCOPE_COLUMNS))
 
 

@@ -7,7 +7,7 @@ active at two locations therefore gets one rate at both, and a newer rate record
 an old, inactive location is ignored.
 
 Keys are compared loosely (lower case, no trailing blanks); outputs keep the original
-text.
+text. Every step takes ``exact=True`` to compare text as stored instead.
 """
 
 from __future__ import annotations
@@ -29,26 +29,24 @@ def active_connections(raw_connections: DataFrame, status: str = ACTIVE_STATUS,
                        exact: bool = False) -> DataFrame:
     """Connections billed now: status 'Active' ignoring case and trailing blanks
     (``exact=True`` compares the text as it is). Dates play no part."""
-    cond = (F.col("connection_status") == F.lit(status)) if exact \
-        else loose_equals("connection_status", status)
-    return raw_connections.where(cond)
+    return raw_connections.where(loose_equals("connection_status", status, exact))
 
 
-def scope_rate_history(raw_history: DataFrame, active: DataFrame) -> DataFrame:
+def scope_rate_history(raw_history: DataFrame, active: DataFrame, exact: bool = False) -> DataFrame:
     """History rows recorded at an active connection of the same equipment.
 
     A left semi join on the loose (location, equipment) pair: a row is kept once however
     many active connections it matches, and repeated history rows stay repeated.
     """
-    pairs = active.select(loose_key("location_id").alias("_loc"),
-                          loose_key("equipment_id").alias("_eq"))
-    hist = (raw_history.withColumn("_loc", loose_key("location_id"))
-            .withColumn("_eq", loose_key("equipment_id")))
+    pairs = active.select(loose_key("location_id", exact).alias("_loc"),
+                          loose_key("equipment_id", exact).alias("_eq"))
+    hist = (raw_history.withColumn("_loc", loose_key("location_id", exact))
+            .withColumn("_eq", loose_key("equipment_id", exact)))
     cols = [c for c in raw_history.columns]
     return hist.join(pairs, ["_loc", "_eq"], "left_semi").select(*cols)
 
 
-def latest_rate(history: DataFrame) -> DataFrame:
+def latest_rate(history: DataFrame, exact: bool = False) -> DataFrame:
     """Top row per equipment key by (connect_seq, rate1).
 
     Expressed as ``max(struct(connect_seq, rate1))`` per key, a hash aggregate with a
@@ -56,19 +54,19 @@ def latest_rate(history: DataFrame) -> DataFrame:
     before the shuffle. Among rows tied on the highest sequence the greatest code in
     code-point order wins and NULL loses to any code.
     """
-    return (history.groupBy(loose_key("equipment_id").alias("equipment_key"))
+    return (history.groupBy(loose_key("equipment_id", exact).alias("equipment_key"))
             .agg(F.max(F.struct("connect_seq", "rate1")).alias("_top"))
             .select("equipment_key",
                     F.col("_top.connect_seq").alias("connect_seq"),
                     F.col("_top.rate1").alias("rate1")))
 
 
-def current_rate(raw_history: DataFrame, active: DataFrame) -> DataFrame:
+def current_rate(raw_history: DataFrame, active: DataFrame, exact: bool = False) -> DataFrame:
     """Each active lighting equipment's current rate: (equipment_key, connect_seq, rate1)."""
-    return latest_rate(scope_rate_history(raw_history, active))
+    return latest_rate(scope_rate_history(raw_history, active, exact), exact)
 
 
-def equipment_lookup(raw_equipment: DataFrame) -> DataFrame:
+def equipment_lookup(raw_equipment: DataFrame, exact: bool = False) -> DataFrame:
     """One class per loose equipment key.
 
     The raw equipment table is unique on that key when it passed its load contract;
@@ -76,20 +74,21 @@ def equipment_lookup(raw_equipment: DataFrame) -> DataFrame:
     input that did not. The aggregate is partitioned on the join key, so the join that
     follows needs no further shuffle of this side.
     """
-    return (raw_equipment.groupBy(loose_key("equipment_id").alias("_eq"))
+    return (raw_equipment.groupBy(loose_key("equipment_id", exact).alias("_eq"))
             .agg(F.max("equip_class").alias("equip_class")))
 
 
-def connection_info(active: DataFrame, raw_equipment: DataFrame, current: DataFrame) -> DataFrame:
+def connection_info(active: DataFrame, raw_equipment: DataFrame, current: DataFrame,
+                    exact: bool = False) -> DataFrame:
     """Active connections with their equipment's current rate code and class.
 
     Two left joins on the loose equipment key; no row is added or lost. Both joins
     share one hash partitioning of the active side.
     """
     rates = current.select(F.col("equipment_key").alias("_eq"), "rate1")
-    return (active.withColumn("_eq", loose_key("equipment_id"))
+    return (active.withColumn("_eq", loose_key("equipment_id", exact))
             .join(rates, "_eq", "left")
-            .join(equipment_lookup(raw_equipment), "_eq", "left")
+            .join(equipment_lookup(raw_equipment, exact), "_eq", "left")
             .select(*CONNECTION_INFO_COLUMNS))
 
 

@@ -35,21 +35,27 @@ class MonthlyModel:
     rate_wattage_source: DataFrame
     darkness_source: DataFrame
     street_lights_source: DataFrame
+    exact: bool = False
     extras: dict = field(default_factory=dict)
 
     @classmethod
-    def from_sources(cls, spark: SparkSession, source_dir: str) -> "MonthlyModel":
-        """Conform the billing extracts of a source folder on the fly."""
+    def from_sources(cls, spark: SparkSession, source_dir: str, exact: bool = False) -> "MonthlyModel":
+        """Conform the billing extracts of a source folder on the fly.
+
+        ``exact=True`` compares status, ids, codes and subtypes as stored instead of
+        ignoring case and trailing blanks.
+        """
         def read(name: str) -> DataFrame:
             return read_source(spark, source_dir, name)
 
         return cls(
-            raw_connections=billing.ingest_connections(read("connection_master")),
-            raw_equipment=billing.ingest_equipment(read("equipment_master")),
-            raw_rate_history=billing.ingest_rate_history(read("rate_history")),
+            raw_connections=billing.ingest_connections(read("connection_master"), exact=exact),
+            raw_equipment=billing.ingest_equipment(read("equipment_master"), exact=exact),
+            raw_rate_history=billing.ingest_rate_history(read("rate_history"), exact=exact),
             rate_wattage_source=read("rate_wattage"),
             darkness_source=read("darkness_daily"),
             street_lights_source=read("street_lights"),
+            exact=exact,
         )
 
     # staging -----------------------------------------------------------------
@@ -68,19 +74,19 @@ class MonthlyModel:
     # rates -------------------------------------------------------------------
     @cached_property
     def active(self) -> DataFrame:
-        return rates.active_connections(self.raw_connections)
+        return rates.active_connections(self.raw_connections, exact=self.exact)
 
     @cached_property
     def scoped_history(self) -> DataFrame:
-        return rates.scope_rate_history(self.raw_rate_history, self.active)
+        return rates.scope_rate_history(self.raw_rate_history, self.active, self.exact)
 
     @cached_property
     def current_rate(self) -> DataFrame:
-        return rates.latest_rate(self.scoped_history)
+        return rates.latest_rate(self.scoped_history, self.exact)
 
     @cached_property
     def connection_info(self) -> DataFrame:
-        return rates.connection_info(self.active, self.raw_equipment, self.current_rate)
+        return rates.connection_info(self.active, self.raw_equipment, self.current_rate, self.exact)
 
     # energy ------------------------------------------------------------------
     @cached_property
@@ -89,11 +95,11 @@ class MonthlyModel:
 
     def rental_monthly_kwh(self, months: Iterable[int] | None = None) -> DataFrame:
         return energy.rental_monthly_kwh(self.connection_info, self.rate_wattage,
-                                         self.monthly_darkness, months)
+                                         self.monthly_darkness, months, self.exact)
 
     @cached_property
     def in_scope_lights(self) -> DataFrame:
-        return energy.in_scope_lights(self.street_lights)
+        return energy.in_scope_lights(self.street_lights, exact=self.exact)
 
     def street_monthly_kwh(self, months: Iterable[int] | None = None) -> DataFrame:
         return energy.street_monthly_kwh(self.in_scope_lights, self.monthly_darkness, months)

@@ -1,7 +1,7 @@
 """Billing extracts: lighting scope and conformed names, types and widths.
 
 Each extract keeps the rows whose asset tag starts with the lighting prefix in any
-letter case, renames the billing system's columns to the raw layer's, and cuts text to
+letter case (``exact=True``: as written), renames the billing system's columns to the raw layer's, and cuts text to
 the raw widths. Nothing is trimmed, case-folded or deduplicated: repeated source rows
 stay repeated, and loose comparison happens downstream.
 """
@@ -16,7 +16,7 @@ from nightwatt.schemas import LIGHTING_PREFIX
 
 
 def ingest_connections(connection_master: DataFrame, prefix: str = LIGHTING_PREFIX,
-                       keep_modified_at: bool = False) -> DataFrame:
+                       keep_modified_at: bool = False, exact: bool = False) -> DataFrame:
     """Lighting connections for the raw layer.
 
     ``fixed_mult`` is the number of lights on the connection: the billed consumption
@@ -32,18 +32,19 @@ def ingest_connections(connection_master: DataFrame, prefix: str = LIGHTING_PREF
     ]
     if keep_modified_at:
         cols.append(F.col("modified_at"))
-    return connection_master.where(is_lighting_tag("equipment", prefix)).select(*cols)
+    return connection_master.where(is_lighting_tag("equipment", prefix, exact)).select(*cols)
 
 
-def ingest_equipment(equipment_master: DataFrame, prefix: str = LIGHTING_PREFIX) -> DataFrame:
+def ingest_equipment(equipment_master: DataFrame, prefix: str = LIGHTING_PREFIX,
+                     exact: bool = False) -> DataFrame:
     """Lighting equipment and its class for the raw layer."""
-    return (equipment_master.where(is_lighting_tag("equipment", prefix))
+    return (equipment_master.where(is_lighting_tag("equipment", prefix, exact))
             .select(cut("equipment", 32).alias("equipment_id"),
                     cut("equipment_class", 64).alias("equip_class")))
 
 
 def ingest_rate_history(rate_history: DataFrame, prefix: str = LIGHTING_PREFIX,
-                        keep_modified_at: bool = False) -> DataFrame:
+                        keep_modified_at: bool = False, exact: bool = False) -> DataFrame:
     """Lighting rate history for the raw layer; ``modified_at`` is not carried unless asked."""
     cols = [
         cut("um_location_id", 32).alias("location_id"),
@@ -53,4 +54,4 @@ def ingest_rate_history(rate_history: DataFrame, prefix: str = LIGHTING_PREFIX,
     ]
     if keep_modified_at:
         cols.append(F.col("modified_at"))
-    return rate_history.where(is_lighting_tag("um_equipment_id", prefix)).select(*cols)
+    return rate_history.where(is_lighting_tag("um_equipment_id", prefix, exact)).select(*cols)

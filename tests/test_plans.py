@@ -43,3 +43,10 @@ def test_one_month_mart_does_not_build_other_months(spark, mid):
     plan = _plan(jobs.street_mart(spark, mid, 5))
     assert "EqualTo(month_num,5)" in plan
     assert "explode([5])" in plan.replace(" ", "")
+
+
+def test_exact_scope_pushes_a_single_prefix(spark, mid):
+    from nightwatt.plans.model import MonthlyModel
+    plan = _plan(MonthlyModel.from_sources(spark, mid, exact=True).rental_mart(2))
+    assert "StringStartsWith(equipment,zz)" in plan
+    assert "StringStartsWith(equipment,ZZ)" not in plan

@@ -101,3 +101,15 @@ def test_rate_changes_between_cutoffs(spark):
     assert sorted((r["equipment_key"], r["rate_before"], r["rate_after"]) for r in first) == [
         ("zz1", None, "A"), ("zz2", None, "C")]
 
+
+
+def test_exact_comparison_keeps_only_identical_text(spark):
+    c = conns(spark, [("L1", "zz1", "Active"), ("L2", "zz2", "ACTIVE"), ("L3", "ZZ3", "Active ")])
+    loose = rates.active_connections(c)
+    exact = rates.active_connections(c, exact=True)
+    assert loose.count() == 3 and [r["location_id"] for r in exact.collect()] == ["L1"]
+    h = hist(spark, [("l1", "zz1", 1, "A"), ("L1", "zz1", 2, "B")])
+    got = rates.current_rate(h, exact, exact=True).collect()
+    assert [(r["equipment_key"], r["rate1"]) for r in got] == [("zz1", "B")]
+    got = rates.current_rate(h, loose).collect()
+    assert [(r["equipment_key"], r["connect_seq"]) for r in got] == [("zz1", 2)]
