@@ -33,25 +33,31 @@ def location_links(raw_connections: DataFrame) -> DataFrame:
 def connected_locations(links: DataFrame, max_rounds: int = 10_000) -> tuple[DataFrame, DataFrame]:
     """(location labels, equipment labels) at convergence.
 
-    Runs until no label changes; ``max_rounds`` only guards against a runaway job and
-    raises rather than return a partial answer.
+    Each round's grouped minimum also takes in the location's previous label, so the
+    round's checkpoint carries both and convergence is a scan of that checkpoint (is any
+    label smaller than before?) rather than another join. Runs until no label changes;
+    ``max_rounds`` only guards against a runaway job and raises rather than return a
+    partial answer.
     """
     spark = links.sparkSession
     checkpoint_root(spark)
     links = links.checkpoint()
     labels = links.select("loc").distinct().withColumn("label", F.col("loc")).checkpoint()
     for _ in range(max_rounds):
-        eq_label = (links.join(labels, "loc").groupBy("eq").agg(F.min("label").alias("label")))
-        hop = (links.join(eq_label, "eq").groupBy("loc").agg(F.min("label").alias("label")))
+        eq_label = links.join(labels, "loc").groupBy("eq").agg(F.min("label").alias("label"))
+        via = links.join(eq_label, "eq").select("loc", F.col("label").alias("_l"),
+                                                F.lit(None).cast("string").alias("_before"))
+        own = labels.select("loc", F.col("label").alias("_l"), F.col("label").alias("_before"))
+        hop = (via.unionByName(own).groupBy("loc")
+               .agg(F.min("_l").alias("label"), F.max("_before").alias("_before")))
         target = hop.select(F.col("loc").alias("_t"), F.col("label").alias("_tl"))
-        jumped = (hop.join(target, hop["label"] == target["_t"], "left")
-                  .select("loc", F.least("label", F.coalesce("_tl", "label")).alias("label")))
-        new_labels = jumped.checkpoint()
-        changed = (new_labels.alias("n").join(labels.alias("o"), "loc")
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = new_labels
+        rounded = (hop.join(target, hop["label"] == target["_t"], "left")
+                   .select("loc", F.least("label", F.coalesce("_tl", "label")).alias("label"), "_before")
+                   .checkpoint())
+        changed = rounded.where(F.col("label") < F.col("_before")).limit(1).count()
+        labels = rounded.select("loc", "label")
         if changed == 0:
-            eq_final = (links.join(labels, "loc").groupBy("eq").agg(F.min("label").alias("label")))
+            eq_final = links.join(labels, "loc").groupBy("eq").agg(F.min("label").alias("label"))
             return labels, eq_final
     raise RuntimeError(f"location groups did not converge in {max_rounds} rounds")
 
