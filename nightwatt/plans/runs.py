@@ -361,9 +361,14 @@ def backfill_all_months(spark: SparkSession, source_dir: str, store: TableStore
         c = store.write(rows, f"backfill/{population}/_all", version, partition_by=["month_num"],
                         observe=stats)
         for mm in energy.MONTHS:
-            store.commit(f"backfill/{population}/m{mm:02d}", version, f"{c.path}/month_num={mm}",
-                         c.extra[f"rows_{mm}"], null_kwh=c.extra[f"null_{mm}"])
-            out.append((population, mm, int(c.extra[f"rows_{mm}"]), int(c.extra[f"null_{mm}"])))
+            table = f"backfill/{population}/m{mm:02d}"
+            n, nulls = int(c.extra[f"rows_{mm}"]), int(c.extra[f"null_{mm}"])
+            if n:
+                store.commit(table, version, f"{c.path}/month_num={mm}", n, null_kwh=nulls)
+            else:
+                # a month without rows has no partition folder: store an empty table instead
+                store.write(rows.drop("month_num").limit(0), table, version, null_kwh=0)
+            out.append((population, mm, n, nulls))
     return spark.createDataFrame(out, "population string, month_num tinyint, rows bigint, null_kwh bigint")
 
 

@@ -152,3 +152,18 @@ def test_publish_views_are_queryable(spark, small):
     assert counts["rental_monthly_kwh"] == spark.sql("SELECT count(*) FROM rental_monthly_kwh").first()[0]
     assert counts["stg_connections"] == jobs.ingest_connections(spark, small).count()
     assert len(counts) == 10
+
+
+def test_backfill_month_without_rows_reads_as_empty(spark, store, scratch, small):
+    # made-up profile that lacks July, so no asset has a July row
+    folder = tempfile.mkdtemp(prefix="no-july-", dir=scratch)
+    con = duckdb.connect()
+    for name in ("connection_master", "equipment_master", "rate_history", "rate_wattage", "street_lights"):
+        con.execute(f"COPY (SELECT * FROM '{small}/{name}.parquet') TO '{folder}/{name}.parquet' (FORMAT parquet)")
+    con.execute(f"COPY (SELECT * FROM '{small}/darkness_daily.parquet' WHERE month_num <> 7) "
+                f"TO '{folder}/darkness_daily.parquet' (FORMAT parquet)")
+    summary = {(r["population"], r["month_num"]): r["rows"] for r in runs.backfill_all_months(spark, folder, store).collect()}
+    assert summary[("rental", 7)] == 0 and summary[("street", 7)] == 0
+    july = store.read("backfill/street/m07")
+    assert july.count() == 0 and july.columns == jobs.street_mart(spark, small, 7).columns
+    assert store.read("backfill/street/m08").count() == summary[("street", 8)]
