@@ -1,16 +1,19 @@
 """Location groups linked through shared or moved equipment.
 
 Connections form a bipartite graph of location keys and equipment keys. Groups are its
-connected components, found by minimum-label propagation: each round, every equipment
-takes the smallest label among its locations, every location the smallest label among
-its equipment, and then each location also takes the label of its label (pointer
-jumping), which roughly halves the remaining distance per round. Labels are location
-keys, so at convergence each location carries the smallest location key of its group.
-
-No pairs of locations are formed; each round is two joins and two grouped minimums
-over the distinct (location, equipment) links. The label table is checkpointed every
-round to the session's checkpoint folder, so lineage stays short and a lost executor
-costs at most one round.
+connected components, found by minimum-label propagation evaluated semi-naively: every
+location starts labelled with its own key; each round, only the locations whose label
+went down in the previous round (the frontier) push their label through their equipment
+to the other locations of that equipment, and a location keeps a pushed label only if it
+is smaller than its own. At convergence each location carries the smallest location key
+of its group.
+
+No pairs of locations are formed. A round joins the links with the frontier and with
+the equipment it reached, so after the first round the work follows the frontier, which
+shrinks quickly; a small frontier is broadcast by AQE at run time instead of shuffling
+the links. The frontier and the label table are checkpointed every round to the
+session's checkpoint folder, so lineage stays short and a lost executor costs at most
+one round.
 """
 
 from __future__ import annotations
@@ -19,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightwatt.functions.text import loose_key
-from nightwatt.session import checkpoint_root
+from nightwatt.session import checkpoint_root, new_run_id
+from nightwatt.sources.store import remove_own_folder
 
 
 def location_links(raw_connections: DataFrame) -> DataFrame:
@@ -30,44 +34,67 @@ def location_links(raw_connections: DataFrame) -> DataFrame:
             .distinct())
 
 
-def connected_locations(links: DataFrame, max_rounds: int = 10_000) -> tuple[DataFrame, DataFrame]:
+class RoundTables:
+    """Per-round tables of one iterative job, written under the checkpoint folder."""
+
+    def __init__(self, spark, name: str):
+        self.spark = spark
+        self.folder = f"{checkpoint_root(spark).rstrip('/')}/{name}-{new_run_id()}"
+        self.paths: list[str] = []
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` and return it read back from storage."""
+        path = f"{self.folder}/t{len(self.paths):05d}"
+        df.write.mode("errorifexists").parquet(path)
+        self.paths.append(path)
+        return self.spark.read.parquet(path)
+
+    def discard(self, keep: str | None = None) -> None:
+        """Remove the round tables written by this job, except the one at ``keep``."""
+        for path in self.paths:
+            if path != keep:
+                remove_own_folder(path)
+
+
+def connected_locations(links: DataFrame, rounds: RoundTables,
+                        max_rounds: int = 10_000) -> tuple[DataFrame, DataFrame]:
     """(location labels, equipment labels) at convergence.
 
-    Each round's grouped minimum also takes in the location's previous label, so the
-    round's checkpoint carries both and convergence is a scan of that checkpoint (is any
-    label smaller than before?) rather than another join. Runs until no label changes;
-    ``max_rounds`` only guards against a runaway job and raises rather than return a
-    partial answer.
+    Runs until no label goes down; ``max_rounds`` only guards against a runaway job and
+    raises rather than return a partial answer.
     """
-    spark = links.sparkSession
-    checkpoint_root(spark)
-    links = links.checkpoint()
-    labels = links.select("loc").distinct().withColumn("label", F.col("loc")).checkpoint()
+    links = rounds.keep(links)
+    labels = rounds.keep(links.select("loc").distinct().withColumn("label", F.col("loc")))
+    frontier = labels
     for _ in range(max_rounds):
-        eq_label = links.join(labels, "loc").groupBy("eq").agg(F.min("label").alias("label"))
-        via = links.join(eq_label, "eq").select("loc", F.col("label").alias("_l"),
-                                                F.lit(None).cast("string").alias("_before"))
-        own = labels.select("loc", F.col("label").alias("_l"), F.col("label").alias("_before"))
-        hop = (via.unionByName(own).groupBy("loc")
-               .agg(F.min("_l").alias("label"), F.max("_before").alias("_before")))
-        target = hop.select(F.col("loc").alias("_t"), F.col("label").alias("_tl"))
-        rounded = (hop.join(target, hop["label"] == target["_t"], "left")
-                   .select("loc", F.least("label", F.coalesce("_tl", "label")).alias("label"), "_before")
-                   .checkpoint())
-        changed = rounded.where(F.col("label") < F.col("_before")).limit(1).count()
-        labels = rounded.select("loc", "label")
-        if changed == 0:
+        via_eq = links.join(frontier, "loc").groupBy("eq").agg(F.min("label").alias("label"))
+        pushed = links.join(via_eq, "eq").groupBy("loc").agg(F.min("label").alias("_cand"))
+        frontier = rounds.keep(pushed.join(labels, "loc")
+                               .where(F.col("_cand") < F.col("label"))
+                               .select("loc", F.col("_cand").alias("label")))
+        if frontier.limit(1).count() == 0:
             eq_final = links.join(labels, "loc").groupBy("eq").agg(F.min("label").alias("label"))
             return labels, eq_final
+        better = frontier.select("loc", F.col("label").alias("_new"))
+        labels = rounds.keep(labels.join(better, "loc", "left")
+                             .select("loc", F.coalesce("_new", "label").alias("label")))
     raise RuntimeError(f"location groups did not converge in {max_rounds} rounds")
 
 
 def linked_location_groups(raw_connections: DataFrame) -> DataFrame:
     """One row per location key: its group id (smallest location key of the group),
     and the number of location and equipment keys in the group."""
-    labels, eq_labels = connected_locations(location_links(raw_connections))
-    loc_counts = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_locations"))
-    eq_counts = eq_labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_equipment"))
-    return (labels.join(loc_counts, "label").join(eq_counts, "label")
-            .select(F.col("loc").alias("location_key"), F.col("label").alias("group_id"),
-                    "group_locations", "group_equipment"))
+    rounds = RoundTables(raw_connections.sparkSession, "location-groups")
+    try:
+        labels, eq_labels = connected_locations(location_links(raw_connections), rounds)
+        loc_counts = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_locations"))
+        eq_counts = eq_labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_equipment"))
+        result = (labels.join(loc_counts, "label").join(eq_counts, "label")
+                  .select(F.col("loc").alias("location_key"), F.col("label").alias("group_id"),
+                          "group_locations", "group_equipment"))
+        result = rounds.keep(result)
+    except BaseException:
+        rounds.discard()
+        raise
+    rounds.discard(keep=rounds.paths[-1])
+    return result

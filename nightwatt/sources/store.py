@@ -48,6 +48,17 @@ def _arrow_uri(path: str) -> str:
     return path
 
 
+def remove_own_folder(path: str) -> None:
+    """Remove a scratch folder that the calling job created itself in this run.
+
+    Only for intermediate tables an iterative job wrote under its own, freshly named
+    folder; stored tables are never removed.
+    """
+    fs, base = pafs.FileSystem.from_uri(_arrow_uri(path))
+    if fs.get_file_info(base).type != pafs.FileType.NotFound:
+        fs.delete_dir(base)
+
+
 class TableStore:
     """Versioned Parquet (or CSV) tables under one root folder."""
 
