@@ -74,46 +74,67 @@ def check_unresolved_kwh(rental_mart: DataFrame, street_mart: DataFrame, month:
     return out.withColumn("status", F.when(F.col("null_kwh") == 0, "pass").otherwise("warn"))
 
 
-def _check_row(check_id, name, table, severity, failures: DataFrame) -> DataFrame:
-    return failures.select(
-        F.lit(check_id).cast("int").alias("check_id"), F.lit(name).alias("check_name"),
-        F.lit(table).alias("table_name"), F.lit(severity).alias("severity"),
-        F.col("failures").cast("bigint").alias("failures"))
-
-
-def error_checks(raw_connections: DataFrame, raw_equipment: DataFrame, raw_history: DataFrame,
-                 rental_tall: DataFrame, street_tall: DataFrame) -> DataFrame:
-    """Checks 1 to 7, the error-level checks that gate the marts."""
-    def nulls(df, col):
-        return df.agg(F.count_if(F.col(col).isNull()).alias("failures"))
-
-    def groups(df):
-        return df.agg(F.count(F.lit(1)).alias("failures"))
-
+def _checks_of(counts: DataFrame, rows) -> DataFrame:
+    """Check rows from a one-row frame of counts: ``rows`` holds (check_id, check_name,
+    table_name, severity, count column)."""
+    return counts.select(F.explode(F.array(*[
+        F.struct(F.lit(cid).cast("int").alias("check_id"), F.lit(name).alias("check_name"),
+                 F.lit(table).alias("table_name"), F.lit(sev).alias("severity"),
+                 F.coalesce(F.col(col), F.lit(0)).cast("bigint").alias("failures"))
+        for cid, name, table, sev, col in rows])).alias("r")).select("r.*")
+
+
+def _grain_counts(tall: DataFrame, keys, month: int | None) -> DataFrame:
+    """One pass over a tall table: repeated key groups, and NULL estimates in ``month``."""
+    in_month = F.lit(False) if month is None else (F.col("month_num") == F.lit(month).cast("tinyint"))
+    return (tall.groupBy(*keys)
+            .agg(F.count(F.lit(1)).alias("_n"), F.count_if(in_month & F.col("est_kwh").isNull()).alias("_z"))
+            .agg(F.count_if(F.col("_n") > 1).alias("repeated"), F.sum("_z").alias("null_kwh")))
+
+
+def gate_checks(raw_connections: DataFrame, raw_equipment: DataFrame, raw_history: DataFrame,
+                rental_tall: DataFrame, street_tall: DataFrame, month: int | None) -> DataFrame:
+    """Checks 1 to 7, and 8 and 9 when ``month`` is given; each input is read once.
+
+    Connections give checks 1 and 2 in one aggregate; equipment gives 3 and 4 from one
+    grouped count (the NULL key is check 4's group); each tall table gives its grain
+    check and the month's NULL kWh count from one grouping. A mart row's kWh is NULL
+    exactly when its tall row's estimate is, so 8 and 9 need no mart.
+    """
+    conn = raw_connections.agg(F.count_if(F.col("location_id").isNull()).alias("c1"),
+                               F.count_if(F.col("equipment_id").isNull()).alias("c2"))
+    equip = (raw_equipment.groupBy(loose_key("equipment_id").alias("_k"))
+             .agg(F.count(F.lit(1)).alias("_n"))
+             .agg(F.count_if(F.col("_k").isNotNull() & (F.col("_n") > 1)).alias("c3"),
+                  F.sum(F.when(F.col("_k").isNull(), F.col("_n"))).alias("c4")))
+    hist = raw_history.agg(F.count_if(F.col("equipment_id").isNull()).alias("c5"))
+    rental = _grain_counts(rental_tall, [loose_key("location_id"), loose_key("equipment_id"), "month_num"], month)
+    street = _grain_counts(street_tall, ["object_id_1", "month_num"], month)
     parts = [
-        _check_row(1, "not_null location_id", "raw_connections", ERROR, nulls(raw_connections, "location_id")),
-        _check_row(2, "not_null equipment_id", "raw_connections", ERROR, nulls(raw_connections, "equipment_id")),
-        _check_row(3, "unique equipment_id", "raw_equipment", ERROR, groups(check_unique_equipment(raw_equipment))),
-        _check_row(4, "not_null equipment_id", "raw_equipment", ERROR, nulls(raw_equipment, "equipment_id")),
-        _check_row(5, "not_null equipment_id", "raw_rate_history", ERROR, nulls(raw_history, "equipment_id")),
-        _check_row(6, "unique_combination location_id, equipment_id, month_num", "rental_monthly_kwh", ERROR,
-                   groups(check_rental_grain(rental_tall))),
-        _check_row(7, "unique_combination object_id_1, month_num", "street_monthly_kwh", ERROR,
-                   groups(check_street_grain(street_tall))),
+        _checks_of(conn, [(1, "not_null location_id", "raw_connections", ERROR, "c1"),
+                          (2, "not_null equipment_id", "raw_connections", ERROR, "c2")]),
+        _checks_of(equip, [(3, "unique equipment_id", "raw_equipment", ERROR, "c3"),
+                           (4, "not_null equipment_id", "raw_equipment", ERROR, "c4")]),
+        _checks_of(hist, [(5, "not_null equipment_id", "raw_rate_history", ERROR, "c5")]),
+        _checks_of(rental, [(6, "unique_combination location_id, equipment_id, month_num",
+                             "rental_monthly_kwh", ERROR, "repeated")]
+                   + ([(8, "not_null KWH", "rental_mart", WARN, "null_kwh")] if month is not None else [])),
+        _checks_of(street, [(7, "unique_combination object_id_1, month_num", "street_monthly_kwh", ERROR,
+                             "repeated")]
+                   + ([(9, "not_null kWh", "street_mart", WARN, "null_kwh")] if month is not None else [])),
     ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return _with_status(out)
+    return out.withColumn(
+        "status", F.when(F.col("failures") == 0, "pass")
+        .when(F.col("severity") == ERROR, "fail").otherwise("warn"))
 
 
-def warning_checks(rental_mart: DataFrame, street_mart: DataFrame) -> DataFrame:
-    """Checks 8 and 9: NULL kWh in the one-month marts, as warnings."""
-    def nulls(df, col):
-        return df.agg(F.count_if(F.col(col).isNull()).alias("failures"))
-    return _with_status(
-        _check_row(8, "not_null KWH", "rental_mart", WARN, nulls(rental_mart, "KWH"))
-        .unionByName(_check_row(9, "not_null kWh", "street_mart", WARN, nulls(street_mart, "kWh"))))
+def error_checks(raw_connections: DataFrame, raw_equipment: DataFrame, raw_history: DataFrame,
+                 rental_tall: DataFrame, street_tall: DataFrame) -> DataFrame:
+    """Checks 1 to 7, the error-level checks that gate the marts."""
+    return gate_checks(raw_connections, raw_equipment, raw_history, rental_tall, street_tall, None)
 
 
 def warning_rows(rental_null_kwh: int, street_null_kwh: int) -> list[tuple]:
@@ -124,22 +145,14 @@ def warning_rows(rental_null_kwh: int, street_null_kwh: int) -> list[tuple]:
             (9, "not_null kWh", "street_mart", WARN, int(street_null_kwh), status(street_null_kwh))]
 
 
-def _with_status(df: DataFrame) -> DataFrame:
-    return df.withColumn(
-        "status", F.when(F.col("failures") == 0, "pass")
-        .when(F.col("severity") == ERROR, "fail").otherwise("warn"))
-
-
 def quality_gate(raw_connections: DataFrame, raw_equipment: DataFrame, raw_history: DataFrame,
-                 rental_tall: DataFrame, street_tall: DataFrame,
-                 rental_mart: DataFrame, street_mart: DataFrame) -> DataFrame:
+                 rental_tall: DataFrame, street_tall: DataFrame, month: int) -> DataFrame:
     """The nine checks of the monthly build, one row each.
 
     Unique checks count repeated values or keys (groups, not rows). Checks 1 to 7 are
-    errors, 8 and 9 warnings on the one-month marts.
+    errors; 8 and 9 are warnings on the marts of ``month``.
     """
-    return (error_checks(raw_connections, raw_equipment, raw_history, rental_tall, street_tall)
-            .unionByName(warning_checks(rental_mart, street_mart)))
+    return gate_checks(raw_connections, raw_equipment, raw_history, rental_tall, street_tall, month)
 
 
 #: Which marts each error check blocks.

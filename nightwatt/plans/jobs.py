@@ -144,8 +144,7 @@ def quality_gate(spark: SparkSession, source_dir: str, month=DEFAULT_MONTH) -> D
     m = _model(spark, source_dir)
     mm = resolve_report_month(month)
     return quality.quality_gate(m.raw_connections, m.raw_equipment, m.raw_rate_history,
-                                m.rental_monthly_kwh(), m.street_monthly_kwh(),
-                                m.rental_mart(mm), m.street_mart(mm))
+                                m.rental_monthly_kwh(), m.street_monthly_kwh(), mm)
 
 
 def _lighting_extracts(spark: SparkSession, source_dir: str):
