@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import os
+import hashlib
 import uuid
-
-import xxhash
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
@@ -60,7 +59,8 @@ def source_tag(source_dir: str) -> str:
     """
     base = source_dir.rstrip("/").rsplit("/", 1)[-1] or "root"
     safe = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in base)
-    return f"{safe}-{xxhash.xxh64_hexdigest(source_dir.rstrip('/'))[:8]}"
+    digest = hashlib.blake2b(source_dir.rstrip("/").encode(), digest_size=4).hexdigest()
+    return f"{safe}-{digest}"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
