@@ -12,19 +12,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-#: Source queries of the three lighting extracts: billing column names, renamed to the
-#: raw layer's, restricted to lighting equipment at the source.
+#: Source queries of the three lighting extracts: the billing columns the raw layer keeps,
+#: restricted to lighting equipment at the source. Names stay the billing system's so the
+#: same conform step (``nightwatt.sources.billing``) applies as to file extracts.
 EXTRACT_QUERIES = {
-    "raw_connections": (
-        "SELECT location AS location_id, equipment AS equipment_id, connection_date, "
-        "disconnection_date, connection_status, consumption "
+    "connection_master": (
+        "SELECT location, equipment, connection_date, disconnection_date, connection_status, consumption "
         "FROM connection_master WHERE LOWER(SUBSTRING(equipment, 1, 2)) = 'zz'"),
-    "raw_equipment": (
-        "SELECT equipment AS equipment_id, equipment_class AS equip_class "
+    "equipment_master": (
+        "SELECT equipment, equipment_class "
         "FROM equipment_master WHERE LOWER(SUBSTRING(equipment, 1, 2)) = 'zz'"),
-    "raw_rate_history": (
-        "SELECT um_location_id AS location_id, um_equipment_id AS equipment_id, "
-        "um_connect_seq AS connect_seq, umtar1 AS rate1 "
+    "rate_history": (
+        "SELECT um_location_id, um_equipment_id, um_connect_seq, umtar1, modified_at "
         "FROM rate_history WHERE LOWER(SUBSTRING(um_equipment_id, 1, 2)) = 'zz'"),
 }
 
@@ -51,6 +50,23 @@ def jdbc_extract(spark: SparkSession, url: str, query: str, options: dict | None
     return reader.load()
 
 
+def remote_extracts(spark: SparkSession, url: str, options: dict | None = None,
+                    slices: dict | None = None) -> dict[str, DataFrame]:
+    """The three lighting extracts read from the billing database, conformed for the raw
+    layer. ``slices`` maps a source table to ``jdbc_extract`` keyword arguments for a
+    parallel read (a numeric partition column and bounds, or predicates)."""
+    from nightwatt.sources import billing
+    conform = {"connection_master": ("raw_connections", billing.ingest_connections),
+               "equipment_master": ("raw_equipment", billing.ingest_equipment),
+               "rate_history": ("raw_rate_history", billing.ingest_rate_history)}
+    out = {}
+    for source, query in EXTRACT_QUERIES.items():
+        raw = jdbc_extract(spark, url, query, options, **(slices or {}).get(source, {}))
+        name, fn = conform[source]
+        out[name] = fn(raw)
+    return out
+
+
 def jdbc_replace(df: DataFrame, url: str, table: str, run_id: str, options: dict | None = None,
                  batch_size: int = 10_000) -> int:
     """Replace the rows of ``table`` with ``df``, committing once for the table.
