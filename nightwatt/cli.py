@@ -26,8 +26,9 @@ def available() -> dict:
     for module in (jobs, runs, rate_stream):
         for name, fn in vars(module).items():
             if (inspect.isfunction(fn) and fn.__module__ == module.__name__ and not name.startswith("_")):
-                params = list(inspect.signature(fn).parameters)
-                if params[:2] == ["spark", "source_dir"]:
+                sig = inspect.signature(fn)
+                params = list(sig.parameters)
+                if params[:2] == ["spark", "source_dir"] and str(sig.return_annotation) == "DataFrame":
                     found.setdefault(name, fn)
     return found
 

@@ -116,23 +116,37 @@ def load_raw_tables(spark: SparkSession, source_dir: str, store: TableStore, ver
     """
     written = []
     for table, df, spec, key in billing_extracts(spark, source_dir):
-        done = store.get(table, version)
-        if done is None:
-            found = {"repeated": repeated_keys(df, key)} if key else {}
-            problem = _refusal(table, 1, found)
-            if problem:
-                raise LoadRefused(problem)
-            path, seen = store.stage(df, table, version, observe=contract_metrics(spec))
-            problem = _refusal(table, seen["_rows"], seen, allow_empty)
-            if problem:
-                raise LoadRefused(problem)
-            done = store.commit(table, version, path, seen["_rows"])
+        done = full_refresh(store, df, table, version, spec, key, allow_empty)
         written.append((table, done.rows))
         if on_step:
             on_step(table)
     return written
 
 
+def full_refresh(store: TableStore, df: DataFrame, table: str, version: str, spec,
+                 unique_key: str | None = None, allow_empty: bool = False):
+    """Replace all rows of one raw table with ``df``, or refuse and keep the old ones.
+
+    The extract is written once to an unpublished folder while its row count and the
+    NULLs of its required columns are observed; the new version is committed only if
+    the extract is not empty (unless ``allow_empty``), fills every required column and,
+    with ``unique_key``, repeats no key ignoring case and trailing blanks. Otherwise
+    ``LoadRefused`` is raised. A version already committed is returned as it is.
+    """
+    done = store.get(table, version)
+    if done is not None:
+        return done
+    found = {"repeated": repeated_keys(df, unique_key)} if unique_key else {}
+    problem = _refusal(table, 1, found)
+    if problem:
+        raise LoadRefused(problem)
+    path, seen = store.stage(df, table, version, observe=contract_metrics(spec))
+    problem = _refusal(table, seen["_rows"], seen, allow_empty)
+    if problem:
+        raise LoadRefused(problem)
+    return store.commit(table, version, path, seen["_rows"])
+
+
 def ingest_billing(spark: SparkSession, source_dir: str, store: TableStore | None = None,
                    run_id: str | None = None) -> DataFrame:
     """Refresh the raw connections, equipment and rate history tables; one row per table
@@ -165,17 +179,28 @@ def stored_model(store: TableStore, version: str | None = None,
     )
 
 
-def _write_marts(model: MonthlyModel, store: TableStore, version: str, month: int,
-                 which=MART_TABLES, on_step=None) -> dict[str, object]:
+def materialize_mart(store: TableStore, mart: DataFrame, name: str, version: str, month: int,
+                     kwh_column: str):
+    """Store a one-month mart as ``version`` of ``name``, replacing the previous one.
+
+    The NULL kWh rows are counted during the write and reported as a warning; they stay
+    in the mart.
+    """
+    c = store.write(mart, name, version, month=month,
+                    observe={"null_kwh": F.count_if(F.col(kwh_column).isNull())})
+    if c.extra.get("null_kwh"):
+        log.warning("%s month %s: %s row(s) with NULL kWh", name, month, c.extra["null_kwh"])
+    return c
+
+
+def write_marts(model: MonthlyModel, store: TableStore, version: str, month: int,
+                which=MART_TABLES, on_step=None) -> dict[str, object]:
+    """Materialize the named marts of ``month`` from ``model``."""
     builders = {"rental_mart": (model.rental_mart, "KWH"), "street_mart": (model.street_mart, "kWh")}
     out = {}
     for name in which:
         build, kwh = builders[name]
-        c = store.write(build(month), name, version, month=month,
-                        observe={"null_kwh": F.count_if(F.col(kwh).isNull())})
-        if c.extra.get("null_kwh"):
-            log.warning("%s month %s: %s row(s) with NULL kWh", name, month, c.extra["null_kwh"])
-        out[name] = c
+        out[name] = materialize_mart(store, build(month), name, version, month, kwh)
         if on_step:
             on_step(name)
     return out
@@ -224,7 +249,7 @@ def monthly_refresh_run(spark: SparkSession, source_dir: str, month=None, store:
             if row["status"] == "fail":
                 blocked.update(quality.BLOCKS.get(row["check_id"], ()))
         allowed = [t for t in MART_TABLES if t not in blocked]
-        written = _write_marts(model, store, run_id, m, allowed, on_step)
+        written = write_marts(model, store, run_id, m, allowed, on_step)
     finally:
         info.unpersist()
     report += [(t, written[t].rows) for t in allowed]
@@ -276,7 +301,7 @@ def rebuild_marts_from_raw(spark: SparkSession, source_dir: str, month=DEFAULT_M
     m = marts.resolve_report_month(month)
     store = default_store(spark, source_dir, store)
     model = stored_model(store, None, seeds_from=(spark, source_dir))
-    written = _write_marts(model, store, new_run_id(), m)
+    written = write_marts(model, store, new_run_id(), m)
     schema = "mart string, row_count bigint, null_kwh bigint"
     return spark.createDataFrame([(t, c.rows, int(c.extra.get("null_kwh", 0))) for t, c in written.items()],
                                  schema)
@@ -289,7 +314,7 @@ def build_rental_mart(spark: SparkSession, source_dir: str, month=DEFAULT_MONTH,
     m = marts.resolve_report_month(month)
     store = default_store(spark, source_dir, store)
     model = MonthlyModel.from_sources(spark, source_dir)
-    c = _write_marts(model, store, new_run_id(), m, ("rental_mart",))["rental_mart"]
+    c = write_marts(model, store, new_run_id(), m, ("rental_mart",))["rental_mart"]
     return store.read("rental_mart", c.version)
 
 
@@ -299,7 +324,7 @@ def build_street_mart(spark: SparkSession, source_dir: str, month=DEFAULT_MONTH,
     m = marts.resolve_report_month(month)
     store = default_store(spark, source_dir, store)
     model = MonthlyModel.from_sources(spark, source_dir)
-    c = _write_marts(model, store, new_run_id(), m, ("street_mart",))["street_mart"]
+    c = write_marts(model, store, new_run_id(), m, ("street_mart",))["street_mart"]
     return store.read("street_mart", c.version)
 
 

@@ -88,7 +88,7 @@ def typed(df: DataFrame, spec, table: str, check_values: bool = True) -> DataFra
     return df.select(*exprs)
 
 
-def read_csv_seed(spark: SparkSession, path: str, spec, table: str) -> DataFrame:
+def load_seed(spark: SparkSession, path: str, spec, table: str) -> DataFrame:
     """Read a headed CSV seed with its declared types.
 
     The header must name the declared columns in order (``enforceSchema`` off), and a

@@ -8,7 +8,7 @@ import pytest
 
 from nightwatt.schemas import DARKNESS_DAILY, RATE_WATTAGE
 from nightwatt.sources import seeds
-from nightwatt.sources.tables import SchemaError, read_csv_seed, typed
+from nightwatt.sources.tables import SchemaError, load_seed, typed
 
 
 def test_missing_column_is_named(spark):
@@ -41,14 +41,14 @@ def test_csv_seed_reads_declared_types_and_checks_the_header(spark):
     # made-up seed rows, with Windows line endings as the darkness seed has
     with open(os.path.join(folder, "darkness.csv"), "w", newline="") as out:
         out.write("month_num,day_num,darkness_hours\r\n1,1,14.9000\r\n2,28,13.0001\r\n")
-    df = read_csv_seed(spark, os.path.join(folder, "darkness.csv"), DARKNESS_DAILY, "darkness_daily")
+    df = load_seed(spark, os.path.join(folder, "darkness.csv"), DARKNESS_DAILY, "darkness_daily")
     assert [tuple(r) for r in df.collect()] == [(1, 1, Decimal("14.9000")), (2, 28, Decimal("13.0001"))]
     assert df.dtypes == [("month_num", "tinyint"), ("day_num", "tinyint"), ("darkness_hours", "decimal(6,4)")]
     bad = tempfile.mkdtemp(prefix="seed-")
     with open(os.path.join(bad, "rates.csv"), "w") as out:
         out.write("es_rate,bill_rate,light_type,wattage,nominal_wattage\nE,S,LED,40,100\n")
     with pytest.raises(Exception):
-        read_csv_seed(spark, os.path.join(bad, "rates.csv"), RATE_WATTAGE, "rate_wattage").collect()
+        load_seed(spark, os.path.join(bad, "rates.csv"), RATE_WATTAGE, "rate_wattage").collect()
 
 
 def test_source_types_that_widen_need_no_check(spark):
