@@ -1,5 +1,6 @@
 """Plan shape: pushed filters, pruned columns, no Python UDFs and no cross joins."""
 
+import inspect
 import os
 
 import pytest
@@ -17,9 +18,11 @@ def mid(data_dir):
     return os.path.join(data_dir, "sf0.01")
 
 
-@pytest.mark.parametrize("name", ["rental_mart", "street_mart", "rental_monthly_kwh", "connection_info",
-                                  "late_rate_entries", "kwh_by_rate_month", "impute_missing_wattage",
-                                  "field_audit_sample", "rental_inventory_reconciliation"])
+BATCH_JOBS = sorted(n for n, f in vars(jobs).items()
+                    if inspect.isfunction(f) and f.__module__ == jobs.__name__ and not n.startswith("_"))
+
+
+@pytest.mark.parametrize("name", BATCH_JOBS)
 def test_no_python_udf_and_no_cross_join(spark, mid, name):
     plan = _plan(getattr(jobs, name)(spark, mid))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
