@@ -167,3 +167,41 @@ def test_backfill_month_without_rows_reads_as_empty(spark, store, scratch, small
     july = store.read("backfill/street/m07")
     assert july.count() == 0 and july.columns == jobs.street_mart(spark, small, 7).columns
     assert store.read("backfill/street/m08").count() == summary[("street", 8)]
+
+
+def test_incremental_merge_matches_brute_force_on_awkward_rows(spark, store):
+    import datetime as dt
+    from decimal import Decimal
+    t = dt.datetime
+    # made-up connection versions: exact repeats, keys differing in case and trailing
+    # blanks, a tie on modified_at broken by the later connection date (NULL lowest),
+    # and a non-lighting tag that the scope drops
+    rows = [
+        ("L1", "zz1", dt.date(2020, 1, 1), None, "Active", Decimal("1.000"), t(2020, 1, 1)),
+        ("L1", "zz1", dt.date(2020, 1, 1), None, "Active", Decimal("1.000"), t(2020, 1, 1)),
+        ("l1 ", "ZZ1", dt.date(2021, 1, 1), None, "Disconnected", Decimal("2.500"), t(2021, 1, 1)),
+        ("L2", "zz2", None, None, "Active", Decimal("3.000"), t(2022, 1, 1)),
+        ("L2", "zz2", dt.date(2019, 5, 1), None, "Inactive", Decimal("4.000"), t(2022, 1, 1)),
+        ("L3", "zz3", dt.date(2018, 1, 1), None, "Active", None, t(2018, 1, 1)),
+        ("L4", "mt4", dt.date(2018, 1, 1), None, "Active", Decimal("1.000"), t(2023, 1, 1)),
+    ]
+    schema = ("location string, equipment string, connection_date date, disconnection_date date, "
+              "connection_status string, consumption decimal(12,3), modified_at timestamp_ntz")
+    source = spark.createDataFrame(rows, schema)
+    for cut in (t(2020, 6, 1), t(2021, 6, 1), t(2030, 1, 1)):
+        runs.incremental_ingest_run(spark, source.where(F.col("modified_at") < F.lit(cut)), store)
+    got = {(r["location_id"].rstrip(" ").lower(), r["equipment_id"].rstrip(" ").lower()): r
+           for r in store.read(runs.INCREMENTAL_TABLE).collect()}
+    best = {}
+    for r in rows:
+        if not r[1].lower().startswith("zz"):
+            continue
+        key = (r[0].rstrip(" ").lower(), r[1].rstrip(" ").lower())
+        rank = (r[6], r[2] is not None, r[2] or dt.date.min)
+        if key not in best or rank > best[key][0]:
+            best[key] = (rank, r)
+    assert set(got) == set(best)
+    for key, (_, r) in best.items():
+        g = got[key]
+        assert (g["location_id"], g["equipment_id"], g["connection_status"], g["modified_at"]) == (r[0], r[1], r[4], r[6])
+        assert g["fixed_mult"] == (None if r[5] is None else int(r[5]))
