@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightwatt.functions.text import loose_key
+from nightwatt.operators.energy import expand_months
 
 ERROR, WARN = "error", "warn"
 
@@ -58,6 +59,31 @@ def check_street_grain(street_tall: DataFrame) -> DataFrame:
             .where(F.col("occurrences") > 1))
 
 
+def rental_grain_repeats(info: DataFrame, monthly: DataFrame) -> DataFrame:
+    """``check_rental_grain`` of the tall rental estimate, found before its month fan-out.
+
+    The tall table is ``connection_info`` times the distinct months of the profile (the
+    wattage lookup holds one row per code), so a (location, equipment, month) key repeats
+    there exactly when its (location, equipment) repeats in ``connection_info``, once per
+    profile month and as often. Only the repeated keys are expanded, so the check
+    shuffles connection rows once instead of twelve times.
+    """
+    repeats = (info.groupBy(loose_key("location_id").alias("location_key"),
+                            loose_key("equipment_id").alias("equipment_key"))
+               .agg(F.count(F.lit(1)).alias("occurrences"))
+               .where(F.col("occurrences") > 1))
+    return (expand_months(repeats, monthly)
+            .select("location_key", "equipment_key", "month_num", "occurrences"))
+
+
+def street_grain_repeats(in_scope: DataFrame, monthly: DataFrame) -> DataFrame:
+    """``check_street_grain`` of the tall streetlight estimate, found before its month
+    fan-out (see ``rental_grain_repeats``)."""
+    repeats = (in_scope.groupBy("object_id_1").agg(F.count(F.lit(1)).alias("occurrences"))
+               .where(F.col("occurrences") > 1))
+    return expand_months(repeats, monthly).select("object_id_1", "month_num", "occurrences")
+
+
 def mart_kwh_counts(mart: DataFrame, kwh_column: str) -> DataFrame:
     """(mart_rows, null_kwh) of one mart, in one pass."""
     return mart.agg(F.count(F.lit(1)).alias("mart_rows"),
@@ -84,22 +110,17 @@ def _checks_of(counts: DataFrame, rows) -> DataFrame:
         for cid, name, table, sev, col in rows])).alias("r")).select("r.*")
 
 
-def _grain_counts(tall: DataFrame, keys, month: int | None) -> DataFrame:
-    """One pass over a tall table: repeated key groups, and NULL estimates in ``month``."""
-    in_month = F.lit(False) if month is None else (F.col("month_num") == F.lit(month).cast("tinyint"))
-    return (tall.groupBy(*keys)
-            .agg(F.count(F.lit(1)).alias("_n"), F.count_if(in_month & F.col("est_kwh").isNull()).alias("_z"))
-            .agg(F.count_if(F.col("_n") > 1).alias("repeated"), F.sum("_z").alias("null_kwh")))
-
-
 def gate_checks(raw_connections: DataFrame, raw_equipment: DataFrame, raw_history: DataFrame,
-                rental_tall: DataFrame, street_tall: DataFrame, month: int | None) -> DataFrame:
-    """Checks 1 to 7, and 8 and 9 when ``month`` is given; each input is read once.
+                info: DataFrame, in_scope: DataFrame, monthly: DataFrame,
+                rental_month: DataFrame | None = None, street_month: DataFrame | None = None) -> DataFrame:
+    """Checks 1 to 7, and 8 and 9 when the month's tall rows are given.
 
     Connections give checks 1 and 2 in one aggregate; equipment gives 3 and 4 from one
-    grouped count (the NULL key is check 4's group); each tall table gives its grain
-    check and the month's NULL kWh count from one grouping. A mart row's kWh is NULL
-    exactly when its tall row's estimate is, so 8 and 9 need no mart.
+    grouped count (the NULL key is check 4's group); history gives 5. Checks 6 and 7 count
+    repeated keys of the tall tables from their bases before the month fan-out (see
+    ``rental_grain_repeats``). Checks 8 and 9 count NULL estimates among ``rental_month``
+    and ``street_month``, the tall rows of the report month; a mart row's kWh is NULL
+    exactly when its tall row's estimate is.
     """
     conn = raw_connections.agg(F.count_if(F.col("location_id").isNull()).alias("c1"),
                                F.count_if(F.col("equipment_id").isNull()).alias("c2"))
@@ -108,8 +129,8 @@ def gate_checks(raw_connections: DataFrame, raw_equipment: DataFrame, raw_histor
              .agg(F.count_if(F.col("_k").isNotNull() & (F.col("_n") > 1)).alias("c3"),
                   F.sum(F.when(F.col("_k").isNull(), F.col("_n"))).alias("c4")))
     hist = raw_history.agg(F.count_if(F.col("equipment_id").isNull()).alias("c5"))
-    rental = _grain_counts(rental_tall, [loose_key("location_id"), loose_key("equipment_id"), "month_num"], month)
-    street = _grain_counts(street_tall, ["object_id_1", "month_num"], month)
+    rental = rental_grain_repeats(info, monthly).agg(F.count(F.lit(1)).alias("c6"))
+    street = street_grain_repeats(in_scope, monthly).agg(F.count(F.lit(1)).alias("c7"))
     parts = [
         _checks_of(conn, [(1, "not_null location_id", "raw_connections", ERROR, "c1"),
                           (2, "not_null equipment_id", "raw_connections", ERROR, "c2")]),
@@ -117,12 +138,14 @@ def gate_checks(raw_connections: DataFrame, raw_equipment: DataFrame, raw_histor
                            (4, "not_null equipment_id", "raw_equipment", ERROR, "c4")]),
         _checks_of(hist, [(5, "not_null equipment_id", "raw_rate_history", ERROR, "c5")]),
         _checks_of(rental, [(6, "unique_combination location_id, equipment_id, month_num",
-                             "rental_monthly_kwh", ERROR, "repeated")]
-                   + ([(8, "not_null KWH", "rental_mart", WARN, "null_kwh")] if month is not None else [])),
-        _checks_of(street, [(7, "unique_combination object_id_1, month_num", "street_monthly_kwh", ERROR,
-                             "repeated")]
-                   + ([(9, "not_null kWh", "street_mart", WARN, "null_kwh")] if month is not None else [])),
+                             "rental_monthly_kwh", ERROR, "c6")]),
+        _checks_of(street, [(7, "unique_combination object_id_1, month_num", "street_monthly_kwh", ERROR, "c7")]),
     ]
+    if rental_month is not None and street_month is not None:
+        parts.append(_checks_of(rental_month.agg(F.count_if(F.col("est_kwh").isNull()).alias("c8")),
+                                [(8, "not_null KWH", "rental_mart", WARN, "c8")]))
+        parts.append(_checks_of(street_month.agg(F.count_if(F.col("est_kwh").isNull()).alias("c9")),
+                                [(9, "not_null kWh", "street_mart", WARN, "c9")]))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -132,9 +155,9 @@ def gate_checks(raw_connections: DataFrame, raw_equipment: DataFrame, raw_histor
 
 
 def error_checks(raw_connections: DataFrame, raw_equipment: DataFrame, raw_history: DataFrame,
-                 rental_tall: DataFrame, street_tall: DataFrame) -> DataFrame:
+                 info: DataFrame, in_scope: DataFrame, monthly: DataFrame) -> DataFrame:
     """Checks 1 to 7, the error-level checks that gate the marts."""
-    return gate_checks(raw_connections, raw_equipment, raw_history, rental_tall, street_tall, None)
+    return gate_checks(raw_connections, raw_equipment, raw_history, info, in_scope, monthly)
 
 
 def warning_rows(rental_null_kwh: int, street_null_kwh: int) -> list[tuple]:
@@ -146,13 +169,15 @@ def warning_rows(rental_null_kwh: int, street_null_kwh: int) -> list[tuple]:
 
 
 def quality_gate(raw_connections: DataFrame, raw_equipment: DataFrame, raw_history: DataFrame,
-                 rental_tall: DataFrame, street_tall: DataFrame, month: int) -> DataFrame:
+                 info: DataFrame, in_scope: DataFrame, monthly: DataFrame,
+                 rental_month: DataFrame, street_month: DataFrame) -> DataFrame:
     """The nine checks of the monthly build, one row each.
 
     Unique checks count repeated values or keys (groups, not rows). Checks 1 to 7 are
-    errors; 8 and 9 are warnings on the marts of ``month``.
+    errors; 8 and 9 are warnings on the report month, given as its tall rows.
     """
-    return gate_checks(raw_connections, raw_equipment, raw_history, rental_tall, street_tall, month)
+    return gate_checks(raw_connections, raw_equipment, raw_history, info, in_scope, monthly,
+                       rental_month, street_month)
 
 
 #: Which marts each error check blocks.

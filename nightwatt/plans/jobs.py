@@ -124,12 +124,14 @@ def check_unique_equipment(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_rental_grain(spark: SparkSession, source_dir: str) -> DataFrame:
     """Repeated (location, equipment, month) keys of the tall rental estimate."""
-    return quality.check_rental_grain(_model(spark, source_dir).rental_monthly_kwh())
+    m = _model(spark, source_dir)
+    return quality.rental_grain_repeats(m.connection_info, m.monthly_darkness)
 
 
 def check_street_grain(spark: SparkSession, source_dir: str) -> DataFrame:
     """Repeated (light, month) keys of the tall streetlight estimate."""
-    return quality.check_street_grain(_model(spark, source_dir).street_monthly_kwh())
+    m = _model(spark, source_dir)
+    return quality.street_grain_repeats(m.in_scope_lights, m.monthly_darkness)
 
 
 def check_unresolved_kwh(spark: SparkSession, source_dir: str, month=DEFAULT_MONTH) -> DataFrame:
@@ -144,7 +146,8 @@ def quality_gate(spark: SparkSession, source_dir: str, month=DEFAULT_MONTH) -> D
     m = _model(spark, source_dir)
     mm = resolve_report_month(month)
     return quality.quality_gate(m.raw_connections, m.raw_equipment, m.raw_rate_history,
-                                m.rental_monthly_kwh(), m.street_monthly_kwh(), mm)
+                                m.connection_info, m.in_scope_lights, m.monthly_darkness,
+                                m.rental_monthly_kwh([mm]), m.street_monthly_kwh([mm]))
 
 
 def _lighting_extracts(spark: SparkSession, source_dir: str):

@@ -239,11 +239,13 @@ def monthly_refresh_run(spark: SparkSession, source_dir: str, month=None, store:
             on_step(table)
     model = stored_model(store, run_id)
     # connection_info feeds both check 6 and the rental mart: keep it on the executors
-    # for the length of the run instead of resolving rates twice
+    # for the length of the run instead of resolving rates twice (lost blocks are
+    # recomputed from the stored raw tables)
     info = model.connection_info.persist()
     try:
         gate = quality.error_checks(model.raw_connections, model.raw_equipment, model.raw_rate_history,
-                                    model.rental_monthly_kwh(), model.street_monthly_kwh()).collect()
+                                    model.connection_info, model.in_scope_lights,
+                                    model.monthly_darkness).collect()
         blocked = set()
         for row in gate:
             if row["status"] == "fail":
