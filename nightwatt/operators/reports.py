@@ -240,6 +240,13 @@ def rate_tie_report(scoped: DataFrame, current: DataFrame) -> DataFrame:
 LATE_BUCKET_MICROS = 86_400_000_000
 
 
+def _wall_clock_micros(c: str):
+    """Microseconds of a timestamp without time zone since 1970-01-01 00:00, counted on
+    the wall clock, so the order of the values holds whatever the session's time zone."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", epoch, F.col(c))
+
+
 def late_rate_entries(rate_history: DataFrame) -> DataFrame:
     """Lighting history rows written after a higher sequence of the same equipment.
 
@@ -251,7 +258,7 @@ def late_rate_entries(rate_history: DataFrame) -> DataFrame:
     """
     rows = (rate_history.where(is_lighting_tag("um_equipment_id"))
             .withColumn("_eq", loose_key("um_equipment_id"))
-            .withColumn("_t", F.unix_micros(F.col("modified_at").cast("timestamp")))
+            .withColumn("_t", _wall_clock_micros("modified_at"))
             .withColumn("_b", F.floor(F.col("_t") / F.lit(LATE_BUCKET_MICROS))))
     by_bucket = (rows.groupBy("_eq", "_b").agg(F.max("um_connect_seq").alias("_bmax")))
     before = by_bucket.select(
