@@ -241,10 +241,14 @@ LATE_BUCKET_MICROS = 86_400_000_000
 
 
 def _wall_clock_micros(c: str):
-    """Microseconds of a timestamp without time zone since 1970-01-01 00:00, counted on
-    the wall clock, so the order of the values holds whatever the session's time zone."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_diff("MICROSECOND", epoch, F.col(c))
+    """Microseconds of a timestamp without time zone since 1970-01-01 00:00, from its own
+    fields (date, hour, minute, fractional second), so no time zone enters and the order
+    of the values holds whatever the session's zone."""
+    col = F.col(c)
+    return (F.unix_date(col.cast("date")).cast("bigint") * F.lit(86_400_000_000)
+            + F.hour(col).cast("bigint") * F.lit(3_600_000_000)
+            + F.minute(col).cast("bigint") * F.lit(60_000_000)
+            + (F.date_part(F.lit("SECOND"), col) * F.lit(1_000_000)).cast("bigint"))
 
 
 def late_rate_entries(rate_history: DataFrame) -> DataFrame:
