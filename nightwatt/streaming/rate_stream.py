@@ -154,7 +154,8 @@ def count_rate_activity(stream: DataFrame, rate_wattage: DataFrame, store: Table
     """Keep ``table`` equal to the row counts per (month written, rate code) so far."""
     codes = wattage_lookup(rate_wattage).select("_rate", "bill_rate")
     counted = (stream.where(is_lighting_tag("um_equipment_id"))
-               .withColumn("month_start", F.date_trunc("month", F.col("modified_at")).cast("timestamp_ntz"))
+               .withColumn("month_start", F.trunc(F.col("modified_at").cast("date"), "month")
+                           .cast("timestamp_ntz"))
                .withColumn("_rate", loose_key("umtar1"))
                .join(codes, "_rate", "left")
                .groupBy("month_start", "bill_rate").agg(F.count(F.lit(1)).alias("rows")))
