@@ -100,7 +100,7 @@ def check_unresolved_kwh(rental_mart: DataFrame, street_mart: DataFrame, month:
     return out.withColumn("status", F.when(F.col("null_kwh") == 0, "pass").otherwise("warn"))
 
 
-def _checks_of(counts: DataFrame, rows) -> DataFrame:
+def _as_check_rows(counts: DataFrame, rows) -> DataFrame:
     """Check rows from a one-row frame of counts: ``rows`` holds (check_id, check_name,
     table_name, severity, count column)."""
     return counts.select(F.explode(F.array(*[
@@ -132,19 +132,19 @@ def gate_checks(raw_connections: DataFrame, raw_equipment: DataFrame, raw_histor
     rental = rental_grain_repeats(info, monthly).agg(F.count(F.lit(1)).alias("c6"))
     street = street_grain_repeats(in_scope, monthly).agg(F.count(F.lit(1)).alias("c7"))
     parts = [
-        _checks_of(conn, [(1, "not_null location_id", "raw_connections", ERROR, "c1"),
+        _as_check_rows(conn, [(1, "not_null location_id", "raw_connections", ERROR, "c1"),
                           (2, "not_null equipment_id", "raw_connections", ERROR, "c2")]),
-        _checks_of(equip, [(3, "unique equipment_id", "raw_equipment", ERROR, "c3"),
+        _as_check_rows(equip, [(3, "unique equipment_id", "raw_equipment", ERROR, "c3"),
                            (4, "not_null equipment_id", "raw_equipment", ERROR, "c4")]),
-        _checks_of(hist, [(5, "not_null equipment_id", "raw_rate_history", ERROR, "c5")]),
-        _checks_of(rental, [(6, "unique_combination location_id, equipment_id, month_num",
+        _as_check_rows(hist, [(5, "not_null equipment_id", "raw_rate_history", ERROR, "c5")]),
+        _as_check_rows(rental, [(6, "unique_combination location_id, equipment_id, month_num",
                              "rental_monthly_kwh", ERROR, "c6")]),
-        _checks_of(street, [(7, "unique_combination object_id_1, month_num", "street_monthly_kwh", ERROR, "c7")]),
+        _as_check_rows(street, [(7, "unique_combination object_id_1, month_num", "street_monthly_kwh", ERROR, "c7")]),
     ]
     if rental_month is not None and street_month is not None:
-        parts.append(_checks_of(rental_month.agg(F.count_if(F.col("est_kwh").isNull()).alias("c8")),
+        parts.append(_as_check_rows(rental_month.agg(F.count_if(F.col("est_kwh").isNull()).alias("c8")),
                                 [(8, "not_null KWH", "rental_mart", WARN, "c8")]))
-        parts.append(_checks_of(street_month.agg(F.count_if(F.col("est_kwh").isNull()).alias("c9")),
+        parts.append(_as_check_rows(street_month.agg(F.count_if(F.col("est_kwh").isNull()).alias("c9")),
                                 [(9, "not_null kWh", "street_mart", WARN, "c9")]))
     out = parts[0]
     for p in parts[1:]:
