@@ -1,19 +1,16 @@
-"""Location groups linked through shared or moved equipment.
-
-Connections form a bipartite graph of location keys and equipment keys. Groups are its
-connected components, found by minimum-label propagation evaluated semi-naively: every
-location starts labelled with its own key; each round, only the locations whose label
-went down in the previous round (the frontier) push their label through their equipment
-to the other locations of that equipment, and a location keeps a pushed label only if it
-is smaller than its own. At convergence each location carries the smallest location key
-of its group.
-
-No pairs of locations are formed. A round joins the links with the frontier and with
-the equipment it reached, so after the first round the work follows the frontier, which
-shrinks quickly; a small frontier is broadcast by AQE at run time instead of shuffling
-the links. The frontier and the label table are checkpointed every round to the
-session's checkpoint folder, so lineage stays short and a lost executor costs at most
-one round.
+"""Connected components, and location groups linked through shared or moved equipment.
+
+``connected_components`` alternates two rewrites of the edge list until it no longer
+changes. The *large star* hangs every larger neighbour of a node on the smallest node of
+its neighbourhood; the *small star* does the same for the smaller neighbours and the node
+itself. Neither changes what is connected, and the graph collapses to one star per
+component around its smallest node in a number of rounds that grows with the logarithm
+of the longest chain, not with its length.
+
+No pairs of nodes are formed and no neighbour list is gathered: a star is one minimum per
+node, joined back to the edges. The minimum is dealt out anew before that join, which
+lets Spark split the partition of a node with very many edges. Each round is written
+to the checkpoint folder, so lineage stays short and a lost executor costs one round.
 """
 
 from __future__ import annotations
@@ -22,79 +19,84 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightwatt.functions.text import loose_key
-from nightwatt.session import checkpoint_root, new_run_id
-from nightwatt.sources.store import remove_own_folder
+from nightwatt.sources.scratch import ScratchTables
 
 
-def location_links(raw_connections: DataFrame) -> DataFrame:
-    """Distinct (location key, equipment key) links of the connection rows."""
-    return (raw_connections
-            .select(loose_key("location_id").alias("loc"), loose_key("equipment_id").alias("eq"))
-            .where(F.col("loc").isNotNull() & F.col("eq").isNotNull())
-            .distinct())
+def _with_minimum(edges: DataFrame) -> DataFrame:
+    """``edges`` (a, b) with ``low``: the smallest of a and its neighbours b."""
+    low = edges.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+    return edges.join(low.repartition("low"), "a")
+
 
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    return (_with_minimum(both).where("b > a")
+            .select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
 
-class RoundTables:
-    """Per-round tables of one iterative job, written under the checkpoint folder."""
 
-    def __init__(self, spark, name: str):
-        self.spark = spark
-        self.folder = f"{checkpoint_root(spark).rstrip('/')}/{name}-{new_run_id()}"
-        self.paths: list[str] = []
+def _small_star(edges: DataFrame) -> DataFrame:
+    """``edges`` must point from the larger to the smaller node (a > b)."""
+    hung = _with_minimum(edges)
+    return (hung.select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))
+            .where("a != b").distinct())
 
-    def keep(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` and return it read back from storage."""
-        path = f"{self.folder}/t{len(self.paths):05d}"
-        df.write.mode("errorifexists").parquet(path)
-        self.paths.append(path)
-        return self.spark.read.parquet(path)
 
-    def discard(self, keep: str | None = None) -> None:
-        """Remove the round tables written by this job, except the one at ``keep``."""
-        for path in self.paths:
-            if path != keep:
-                remove_own_folder(path)
+def _fingerprint(edges: DataFrame):
+    return edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
 
 
-def connected_locations(links: DataFrame, rounds: RoundTables,
-                        max_rounds: int = 10_000) -> tuple[DataFrame, DataFrame]:
-    """(location labels, equipment labels) at convergence.
+def connected_components(edges: DataFrame, scratch: ScratchTables) -> DataFrame:
+    """(node, component) for every node of ``edges``, whose two columns name linked nodes.
 
-    Runs until no label goes down; ``max_rounds`` only guards against a runaway job and
-    raises rather than return a partial answer.
+    ``component`` is the smallest node that can be reached, itself included. Repeated
+    edges and self-links are allowed; rows with a NULL end are ignored. An empty input
+    gives an empty result.
     """
-    links = rounds.keep(links)
-    labels = rounds.keep(links.select("loc").distinct().withColumn("label", F.col("loc")))
-    frontier = labels
-    for _ in range(max_rounds):
-        via_eq = links.join(frontier, "loc").groupBy("eq").agg(F.min("label").alias("label"))
-        pushed = links.join(via_eq, "eq").groupBy("loc").agg(F.min("label").alias("_cand"))
-        frontier = rounds.keep(pushed.join(labels, "loc")
-                               .where(F.col("_cand") < F.col("label"))
-                               .select("loc", F.col("_cand").alias("label")))
-        if frontier.limit(1).count() == 0:
-            eq_final = links.join(labels, "loc").groupBy("eq").agg(F.min("label").alias("label"))
-            return labels, eq_final
-        better = frontier.select("loc", F.col("label").alias("_new"))
-        labels = rounds.keep(labels.join(better, "loc", "left")
-                             .select("loc", F.coalesce("_new", "label").alias("label")))
-    raise RuntimeError(f"location groups did not converge in {max_rounds} rounds")
+    a, b = edges.columns
+    pairs = edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where(
+        F.col(a).isNotNull() & F.col(b).isNotNull())
+    alone = pairs.where("a = b").select(F.col("a").alias("node"), F.col("b").alias("component"))
+    current = scratch.keep(pairs.where("a != b").distinct())
+    seen = _fingerprint(current)
+    while seen[0]:
+        current = scratch.keep(_small_star(scratch.keep(_large_star(current))))
+        now = _fingerprint(current)
+        if now == seen:
+            break
+        seen = now
+    members = current.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    roots = current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    linked = members.unionByName(roots)
+    return linked.unionByName(alone.distinct().join(linked, "node", "left_anti"))
+
+
+def location_links(raw_connections: DataFrame) -> DataFrame:
+    """Distinct (location key, equipment key) links of the connection rows."""
+    return (raw_connections
+            .select(loose_key("location_id").alias("loc"), loose_key("equipment_id").alias("eq"))
+            .where(F.col("loc").isNotNull() & F.col("eq").isNotNull())
+            .distinct())
 
 
 def linked_location_groups(raw_connections: DataFrame) -> DataFrame:
     """One row per location key: its group id (smallest location key of the group),
-    and the number of location and equipment keys in the group."""
-    rounds = RoundTables(raw_connections.sparkSession, "location-groups")
-    try:
-        labels, eq_labels = connected_locations(location_links(raw_connections), rounds)
-        loc_counts = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_locations"))
-        eq_counts = eq_labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_equipment"))
-        result = (labels.join(loc_counts, "label").join(eq_counts, "label")
-                  .select(F.col("loc").alias("location_key"), F.col("label").alias("group_id"),
-                          "group_locations", "group_equipment"))
-        result = rounds.keep(result)
-    except BaseException:
-        rounds.discard()
-        raise
-    rounds.discard(keep=rounds.paths[-1])
+    and the number of location and equipment keys in the group.
+
+    Locations that share an equipment are linked through the smallest location of that
+    equipment, so equipment at n locations gives n - 1 links.
+    """
+    scratch = ScratchTables(raw_connections.sparkSession, "location-groups")
+    links = scratch.keep(location_links(raw_connections))
+    first = links.groupBy("eq").agg(F.min("loc").alias("first_loc"))
+    labels = scratch.keep(connected_components(links.join(first, "eq").select("loc", "first_loc"), scratch))
+    # each equipment belongs to the group of its smallest location; both counts are one
+    # small table, read back so that the join can split the partition of a large group
+    sizes = scratch.keep(
+        labels.select("component", F.lit(1).alias("is_loc"), F.lit(0).alias("is_eq"))
+        .unionByName(first.join(labels, first["first_loc"] == labels["node"])
+                     .select("component", F.lit(0).alias("is_loc"), F.lit(1).alias("is_eq")))
+        .groupBy("component").agg(F.sum("is_loc").alias("group_locations"), F.sum("is_eq").alias("group_equipment")))
+    result = scratch.keep(labels.join(sizes, "component").select(
+        F.col("node").alias("location_key"), F.col("component").alias("group_id"), "group_locations", "group_equipment"))
+    scratch.discard(keep=1)
     return result

@@ -39,26 +39,15 @@ class Commit:
 
 
 def _arrow_uri(path: str) -> str:
-    if path.startswith("s3a://") or path.startswith("s3n://"):
+    """``path`` as Arrow reads it. Spark writes local folders as ``/x``, ``file:/x`` and
+    ``file:///x``; all three name the same folder."""
+    if path.startswith(("s3a://", "s3n://")):
         return "s3://" + path.split("://", 1)[1]
-    if "://" not in path:
-        return "file://" + (path if path.startswith("/") else "/" + path)
-    if path.startswith("file:") and not path.startswith("file://"):
-        return "file://" + path[len("file:"):]
+    if path.startswith("file:") or "://" not in path:
+        return "file:///" + path.removeprefix("file:").lstrip("/")
     return path
 
 
-def remove_own_folder(path: str) -> None:
-    """Remove a scratch folder that the calling job created itself in this run.
-
-    Only for intermediate tables an iterative job wrote under its own, freshly named
-    folder; stored tables are never removed.
-    """
-    fs, base = pafs.FileSystem.from_uri(_arrow_uri(path))
-    if fs.get_file_info(base).type != pafs.FileType.NotFound:
-        fs.delete_dir(base)
-
-
 class TableStore:
     """Versioned Parquet (or CSV) tables under one root folder."""
 
