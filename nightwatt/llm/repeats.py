@@ -69,8 +69,10 @@ def remove_repeats(docs: DataFrame, scratch: ScratchTables, min_words: int = 20,
             ids, first, size, value = [], [], [], []
             for i, text in enumerate(batch.column("text")):
                 f, s, v = sentence_runs(text.as_py() or "", min_words)
-                ids += [i] * len(f)
-                first, size, value = first + f, size + s, value + v
+                ids.extend([i] * len(f))
+                first.extend(f)
+                size.extend(s)
+                value.extend(v)
                 if len(first) > 200_000:
                     yield to_batch([batch.column("id").take(pa.array(ids)), first, size, value], run_schema)
                     ids, first, size, value = [], [], [], []
