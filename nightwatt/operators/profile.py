@@ -30,7 +30,7 @@ def darkness_profile_check(darkness_daily: DataFrame) -> DataFrame:
                       F.count_if(F.col("day_num").isNull()).alias("_null_days")))
     gathered = per_month.agg(F.collect_list(F.struct("*")).alias("_m"))
     months = gathered.select(F.explode(F.sequence(F.lit(1), F.lit(12))).alias("_mn"), "_m")
-    found = F.filter("_m", lambda s: s["month_num"] == F.col("_mn")).getItem(0)
+    found = F.get(F.filter("_m", lambda s: s["month_num"] == F.col("_mn")), F.lit(0))
     exp_days = F.element_at(expected, F.col("_mn"))
     days = F.coalesce(found["days"], F.lit(0)).cast("bigint")
     ok = (F.coalesce(days == exp_days, F.lit(False))

@@ -155,6 +155,47 @@ def ingest_billing(spark: SparkSession, source_dir: str, store: TableStore | Non
     return _report(spark, load_raw_tables(spark, source_dir, store, run_id or new_run_id()))
 
 
+def _refreshed(spark: SparkSession, source_dir: str, store: TableStore | None, table: str) -> DataFrame:
+    store = default_store(spark, source_dir, store)
+    df, spec, key = next(e[1:] for e in billing_extracts(spark, source_dir) if e[0] == table)
+    return store.read(table, full_refresh(store, df, table, new_run_id(), spec, key).version)
+
+
+def refresh_connections(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Replace the raw connections with a new extract, or refuse it; the stored table."""
+    return _refreshed(spark, source_dir, store, "raw_connections")
+
+
+def refresh_equipment(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Replace the raw equipment with a new extract, or refuse it; the stored table."""
+    return _refreshed(spark, source_dir, store, "raw_equipment")
+
+
+def refresh_rate_history(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Replace the raw rate history with a new extract, or refuse it; the stored table."""
+    return _refreshed(spark, source_dir, store, "raw_rate_history")
+
+
+def _seeded(spark: SparkSession, source_dir: str, store: TableStore | None, table: str, rows: str) -> DataFrame:
+    store = default_store(spark, source_dir, store)
+    return store.read(table, store.write(getattr(MonthlyModel.from_sources(spark, source_dir), rows), table, new_run_id()).version)
+
+
+def store_rate_wattage(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Store the rate-to-wattage seed with its declared types; the stored table."""
+    return _seeded(spark, source_dir, store, "seed_rate_wattage", "rate_wattage")
+
+
+def store_darkness(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Store the daily darkness seed with its declared types; the stored table."""
+    return _seeded(spark, source_dir, store, "seed_darkness_daily", "darkness_daily")
+
+
+def store_street_lights(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Store the GIS inventory with declared types, substation and feeder; the stored table."""
+    return _seeded(spark, source_dir, store, "seed_street_lights", "street_lights")
+
+
 # the monthly run ----------------------------------------------------------------------------
 def stored_model(store: TableStore, version: str | None = None,
                  seeds_from: tuple[SparkSession, str] | None = None) -> MonthlyModel:
@@ -224,11 +265,15 @@ def monthly_refresh_run(spark: SparkSession, source_dir: str, month=None, store:
                 "started_at": datetime.now(timezone.utc).isoformat()}
     store.put_document(run_id, manifest)
     report: list[tuple[str, int]] = []
-    try:
-        report += load_raw_tables(spark, source_dir, store, run_id, on_step=on_step)
-    except LoadRefused as refused:
-        store.put_document(run_id, {**manifest, "state": "failed", "error": str(refused)})
-        raise RefreshFailed(str(refused), report) from refused
+    refused: list[str] = []
+    for table, df, spec, key in billing_extracts(spark, source_dir):
+        try:
+            report.append((table, full_refresh(store, df, table, run_id, spec, key).rows))
+        except LoadRefused as refusal:
+            refused.append(str(refusal))
+            continue
+        if on_step:
+            on_step(table)
     seeds_src = MonthlyModel.from_sources(spark, source_dir)
     for table, df in (("seed_rate_wattage", seeds_src.rate_wattage),
                       ("seed_darkness_daily", seeds_src.darkness_daily),
@@ -237,7 +282,9 @@ def monthly_refresh_run(spark: SparkSession, source_dir: str, month=None, store:
         report.append((table, c.rows))
         if on_step:
             on_step(table)
-    model = stored_model(store, run_id)
+    # with a billing table refused, the checks say what is wrong with the extracts, and the
+    # streetlight mart, which does not need them, is still written
+    model = seeds_src if refused else stored_model(store, run_id)
     # connection_info feeds both check 6 and the rental mart: keep it on the executors
     # for the length of the run instead of resolving rates twice (lost blocks are
     # recomputed from the stored raw tables)
@@ -246,7 +293,7 @@ def monthly_refresh_run(spark: SparkSession, source_dir: str, month=None, store:
         gate = quality.error_checks(model.raw_connections, model.raw_equipment, model.raw_rate_history,
                                     model.connection_info, model.in_scope_lights,
                                     model.monthly_darkness).collect()
-        blocked = set()
+        blocked = {"rental_mart"} if refused else set()
         for row in gate:
             if row["status"] == "fail":
                 blocked.update(quality.BLOCKS.get(row["check_id"], ()))
@@ -260,7 +307,7 @@ def monthly_refresh_run(spark: SparkSession, source_dir: str, month=None, store:
         if r[2] in written]
     manifest["checks"] = checks
     if blocked:
-        failed = [f"{r['check_id']} {r['check_name']} on {r['table_name']}" for r in gate if r["status"] == "fail"]
+        failed = refused + [f"{r['check_id']} {r['check_name']} on {r['table_name']}" for r in gate if r["status"] == "fail"]
         store.put_document(run_id, {**manifest, "state": "failed", "error": "; ".join(failed)})
         raise RefreshFailed("error checks failed: " + "; ".join(failed), report, gate)
     store.put_document(run_id, {**manifest, "state": "finished",
@@ -268,9 +315,10 @@ def monthly_refresh_run(spark: SparkSession, source_dir: str, month=None, store:
     return report
 
 
-def monthly_refresh(spark: SparkSession, source_dir: str, month=DEFAULT_MONTH,
+def monthly_refresh(spark: SparkSession, source_dir: str, month=None,
                     store: TableStore | None = None, run_id: str | None = None) -> DataFrame:
-    """The monthly run as a job: eight rows (table_name, row_count)."""
+    """The monthly run as a job: eight rows (table_name, row_count). Without a month, it
+    is that of the run's UTC start date."""
     return _report(spark, monthly_refresh_run(spark, source_dir, month, store, run_id))
 
 
@@ -330,29 +378,32 @@ def build_street_mart(spark: SparkSession, source_dir: str, month=DEFAULT_MONTH,
     return store.read("street_mart", c.version)
 
 
-#: CSV rules of the importer files: UTF-8, comma, header, NULL as an empty field, the
+#: CSV rules of the importer files: UTF-8, comma, NULL as an empty field, the
 #: empty string quoted, quotes doubled, and blanks kept.
 IMPORTER_CSV = {
-    "header": "true", "sep": ",", "encoding": "UTF-8", "quote": '"', "escape": '"',
+    "header": "false", "sep": ",", "encoding": "UTF-8", "quote": '"', "escape": '"',
     "nullValue": "", "emptyValue": '""', "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false", "lineSep": "\n",
 }
 #: Reading back: an unquoted empty field is NULL and a quoted one the empty string. The
 #: parser hands unquoted empties over as ``nullValue``, so a character that never occurs
 #: in importer text (U+0001) keeps the two apart.
-IMPORTER_CSV_READ = {**IMPORTER_CSV, "nullValue": "\u0001", "emptyValue": "", "mode": "FAILFAST"}
+IMPORTER_CSV_READ = {**IMPORTER_CSV, "nullValue": "\u0001", "emptyValue": "", "multiLine": "true",
+                     "mode": "FAILFAST"}
 
 
 def export_importer_file(store: TableStore, mart: DataFrame, name: str, version: str) -> DataFrame:
     """Write a mart as the importer's headed CSV under ``name`` and read it back.
 
-    The file is written by all tasks in parallel; each part starts with the header line,
-    so the parts read back, one after another, as the same table. A new export replaces
-    the previous one atomically.
+    The file is written by all tasks in parallel. The first part is the header line alone,
+    so the parts joined in order of their names are the importer's file. A new export
+    replaces the previous one atomically.
     """
-    c = store.write(mart, name, version, fmt="csv", options=IMPORTER_CSV)
     schema = T.StructType([T.StructField(f, T.StringType()) for f in mart.columns])
-    return store.read(name, c.version, options=IMPORTER_CSV_READ, schema=schema)
+    header = store.spark.createDataFrame([tuple(mart.columns)], schema).coalesce(1)
+    c = store.write(header.union(mart), name, version, fmt="csv", options=IMPORTER_CSV)
+    parts = store.read(name, c.version, options=IMPORTER_CSV_READ, schema=schema)
+    return parts.where(~F.col("_metadata.file_name").startswith("part-00000")).select(*mart.columns)
 
 
 def export_rental_file(spark: SparkSession, source_dir: str, month=DEFAULT_MONTH,
@@ -364,6 +415,15 @@ def export_rental_file(spark: SparkSession, source_dir: str, month=DEFAULT_MONTH
     return export_importer_file(store, mart, f"exports/rental_m{m:02d}", new_run_id())
 
 
+def export_street_file(spark: SparkSession, source_dir: str, month=DEFAULT_MONTH,
+                       store: TableStore | None = None) -> DataFrame:
+    """Write the one-month streetlight mart as its importer file and return what it holds."""
+    m = marts.resolve_report_month(month)
+    store = default_store(spark, source_dir, store)
+    mart = MonthlyModel.from_sources(spark, source_dir).street_mart(m)
+    return export_importer_file(store, mart, f"exports/street_m{m:02d}", new_run_id())
+
+
 def backfill_all_months(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Both marts for all twelve months, each (population, month) stored on its own.
 
@@ -442,8 +502,8 @@ def merge_connections(current: DataFrame | None, changes: DataFrame) -> DataFram
     """
     rows = changes if current is None else current.unionByName(changes)
     cols = [c for c in rows.columns]
-    order = F.struct(F.col("modified_at"), F.col("connection_date").isNotNull().alias("_has_date"),
-                     *[F.col(c) for c in cols if c != "modified_at"])
+    order = F.struct("modified_at", F.col("connection_date").isNotNull().alias("_has_date"), "connection_date",
+                     *[c for c in cols if c not in ("modified_at", "connection_date")])
     return (rows.groupBy(loose_key("location_id").alias("_loc"), loose_key("equipment_id").alias("_eq"))
             .agg(F.max(order).alias("_v"))
             .select(*[F.col(f"_v.{c}").alias(c) for c in cols]))

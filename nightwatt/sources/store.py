@@ -8,8 +8,7 @@ partial or empty table. A write that dies half-way leaves an unreferenced folder
 marker. Nothing is deleted or overwritten; old versions stay readable until an operator
 removes them.
 
-Versions are sortable strings (a run id starts with its UTC start time), and the newest
-version is the current one. Writing a version that is already committed is a no-op that
+Versions are named by their run, and the one committed last is the current one. Writing a version that is already committed is a no-op that
 returns the existing commit, which is what lets an interrupted run resume.
 
 Markers are written with Arrow's file system layer, so the root may be a local path or
@@ -107,12 +106,16 @@ class TableStore:
                       meta.get("extra", {}))
 
     def versions(self, table: str) -> list[str]:
-        """Committed versions of ``table``, oldest first."""
+        """Committed versions of ``table``, the first committed first.
+
+        The order is that of the commits, not of the names: a run that stopped and was
+        resumed commits late under an early name, and is then the current one.
+        """
         sel = pafs.FileSelector(self._commit_dir(table), allow_not_found=True)
-        names = [i.base_name for i in self._fs.get_file_info(sel)
+        marks = [i for i in self._fs.get_file_info(sel)
                  if i.type == pafs.FileType.File and i.base_name.endswith(".json")
                  and not i.base_name.startswith(".")]
-        return sorted(n[:-len(".json")] for n in names)
+        return [i.base_name[:-len(".json")] for i in sorted(marks, key=lambda i: (i.mtime_ns or 0, i.base_name))]
 
     # data -------------------------------------------------------------------------------
     def stage(self, df: DataFrame, table: str, version: str, partition_by: list[str] | None = None,

@@ -9,8 +9,8 @@ where it left off: a file is processed once however often the job stops.
   through Spark's file sink, whose commit log makes the append exactly once.
 * ``stream_current_rate`` keeps each equipment's current rate as streaming aggregate
   state (the same ``max(struct(connect_seq, rate1))`` as the batch job, so a late row
-  with a lower sequence never displaces a higher one) and upserts the changed keys into
-  a versioned table after each micro-batch.
+  with a lower sequence never displaces a higher one) and appends the keys that each
+  micro-batch changed; readers take the greatest value per key.
 * ``rate_activity_by_month`` counts rows per calendar month of ``modified_at`` and rate
   code. No watermark is set: late rows count in their own month however late they come,
   and the state holds one counter per (month, code).
@@ -18,8 +18,6 @@ where it left off: a file is processed once however often the job stops.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +25,7 @@ from nightwatt.functions.text import is_lighting_tag, loose_key
 from nightwatt.operators.energy import wattage_lookup
 from nightwatt.operators.rates import active_connections, latest_rate
 from nightwatt.plans.model import MonthlyModel
-from nightwatt.session import checkpoint_root, is_local, local_path, source_tag, warehouse_root
+from nightwatt.session import checkpoint_root, new_run_id, source_tag, warehouse_root
 from nightwatt.sources import billing
 from nightwatt.sources.store import TableStore
 from nightwatt.sources.tables import source_path
@@ -54,7 +52,9 @@ def rate_history_stream(spark: SparkSession, path: str, file_pattern: str | None
 def _source_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """The source folder's rate history as a stream (a folder of files or one file)."""
     p = source_path(source_dir, "rate_history")
-    if is_local(p) and os.path.isdir(local_path(p)):
+    path = spark._jvm.org.apache.hadoop.fs.Path(p)
+    conf = spark._jsparkSession.sessionState().newHadoopConf()
+    if path.getFileSystem(conf).getFileStatus(path).isDirectory():
         return rate_history_stream(spark, p)
     return rate_history_stream(spark, source_dir.rstrip("/"), "rate_history.parquet")
 
@@ -97,23 +97,23 @@ def stream_rate_history_ingest(spark: SparkSession, source_dir: str, sink_path:
 CURRENT_RATE_TABLE = "current_rate_stream"
 
 
-def _upsert_current(store: TableStore, table: str):
-    """foreachBatch body: merge the batch's changed keys into a new table version.
+def _store_batch(store: TableStore, table: str):
+    """foreachBatch body: store the batch as a version of its own.
 
-    The version is the batch id, so a batch replayed after a failure finds its version
-    committed and does nothing.
+    A batch is always read to its end, also when it is replayed after a failure; readers
+    of the tables are not disturbed by a batch that was stored twice.
     """
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        version = f"b{batch_id:012d}"
-        if store.has(table, version):
-            return
-        prev = store.get(table)
-        merged = changed
-        if prev is not None:
-            old = store.read(table, prev.version)
-            merged = old.join(changed.select("equipment_key"), "equipment_key", "left_anti").unionByName(changed)
-        store.write(merged, table, version)
-    return upsert
+    def write(batch: DataFrame, batch_id: int) -> None:
+        store.write(batch, table, new_run_id())
+    return write
+
+
+def stored_current_rate(store: TableStore, table: str = CURRENT_RATE_TABLE) -> DataFrame:
+    """The current rate per equipment over all batches stored so far. Each batch holds the
+    keys it changed; the current rate is their greatest (sequence, code)."""
+    paths = [store.get(table, v).path for v in store.versions(table)]
+    return (store.spark.read.parquet(*paths).groupBy("equipment_key")
+            .agg(F.max(F.struct("connect_seq", "rate1")).alias("_top")).select("equipment_key", "_top.*"))
 
 
 def maintain_current_rate(stream: DataFrame, active: DataFrame, store: TableStore, checkpoint: str,
@@ -125,7 +125,7 @@ def maintain_current_rate(stream: DataFrame, active: DataFrame, store: TableStor
               .join(pairs, ["_loc", "_eq"], "left_semi").drop("_loc", "_eq"))
     q = (latest_rate(scoped).writeStream.outputMode("update")
          .option("checkpointLocation", checkpoint).trigger(availableNow=True)
-         .foreachBatch(_upsert_current(store, table)).start())
+         .foreachBatch(_store_batch(store, table)).start())
     _run(q)
 
 
@@ -135,20 +135,12 @@ def stream_current_rate(spark: SparkSession, source_dir: str, store: TableStore
     active = active_connections(MonthlyModel.from_sources(spark, source_dir).raw_connections)
     maintain_current_rate(_source_stream(spark, source_dir), active, store,
                           checkpoint_for(spark, f"{store.root}/{CURRENT_RATE_TABLE}"))
-    return store.read(CURRENT_RATE_TABLE)
+    return stored_current_rate(store)
 
 
 ACTIVITY_TABLE = "rate_activity_by_month"
 
 
-def _replace_with_batch(store: TableStore, table: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        version = f"b{batch_id:012d}"
-        if not store.has(table, version):
-            store.write(batch, table, version)
-    return write
-
-
 def count_rate_activity(stream: DataFrame, rate_wattage: DataFrame, store: TableStore, checkpoint: str,
                         table: str = ACTIVITY_TABLE) -> None:
     """Keep ``table`` equal to the row counts per (month written, rate code) so far."""
@@ -161,7 +153,7 @@ def count_rate_activity(stream: DataFrame, rate_wattage: DataFrame, store: Table
                .groupBy("month_start", "bill_rate").agg(F.count(F.lit(1)).alias("rows")))
     q = (counted.writeStream.outputMode("complete")
          .option("checkpointLocation", checkpoint).trigger(availableNow=True)
-         .foreachBatch(_replace_with_batch(store, table)).start())
+         .foreachBatch(_store_batch(store, table)).start())
     _run(q)
 
 

@@ -59,7 +59,7 @@ def test_current_rate_stream_matches_batch(spark, data_dir, arrivals, scratch):
         _land(arrivals, upto, landing)
         rate_stream.maintain_current_rate(rate_stream.rate_history_stream(spark, landing, max_files_per_trigger=1),
                                           active, store, ck)
-    got = sorted(map(tuple, store.read(rate_stream.CURRENT_RATE_TABLE).collect()), key=str)
+    got = sorted(map(tuple, rate_stream.stored_current_rate(store).collect()), key=str)
     want = sorted(map(tuple, jobs.current_rate(spark, small).collect()), key=str)
     assert got == want
 
