@@ -58,8 +58,9 @@ class ParagraphModel:
 
     def probabilities(self, paragraphs: pa.Array) -> np.ndarray:
         """A row per paragraph: the families, then none."""
-        text, feature = features(paragraphs)
-        n = len(paragraphs)
+        return self.of_features(*features(paragraphs), len(paragraphs))
+
+    def of_features(self, text: np.ndarray, feature: np.ndarray, n: int) -> np.ndarray:
         scale = np.sqrt(np.maximum(np.bincount(text, minlength=n), 1))
         scores = np.stack([np.bincount(text, self.weights[feature, c], n) for c in range(self.weights.shape[1])], 1)
         scores = scores / scale[:, None]
@@ -90,7 +91,7 @@ def train(others: list[str], variations: int = 60, rounds: int = 200, seed: int
     text, feature = features(part)
     scale = np.sqrt(np.maximum(np.bincount(text, minlength=len(part)), 1))
     for _ in range(rounds):
-        error = (y[fitted] - model.probabilities(part)) / scale[:, None]
+        error = (y[fitted] - model.of_features(text, feature, len(part))) / scale[:, None]
         for c in range(y.shape[1]):
             model.weights[:, c] += 0.5 * np.bincount(feature, error[text, c], FEATURES).astype(np.float32) / 10
     rest = np.flatnonzero(held & (np.array(labels) == len(FAMILIES)))
