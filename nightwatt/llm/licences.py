@@ -144,7 +144,9 @@ def document_licences(spark: SparkSession, source_dir: str, sample: int = 500) -
     """Licence notices in every document. Paragraphs without one are learned from
     ``sample`` documents."""
     docs = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "text")
-    some = docs.where("text is not null").orderBy(F.xxhash64("doc_id")).limit(sample).select(F.substring("text", 1, 2000)).collect()
+    # only ids are put in order; the texts of at most ``sample`` documents reach the driver
+    chosen = docs.where("text is not null").select("doc_id").orderBy(F.xxhash64("doc_id")).limit(sample)
+    some = docs.join(F.broadcast(chosen), "doc_id", "left_semi").select("text").collect()
     others = [p for r in some for p in r[0].split("\n")
               if p.strip() and max(notice_share(p, f) for f in FAMILIES) < 0.3]
     return find_licences(docs, train(others)).select(
