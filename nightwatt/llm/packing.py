@@ -42,7 +42,7 @@ class WordEncoder:
     texts; others are encoded again in each slice that has them.
     """
 
-    def __init__(self, tokenizer, remembered: int = 1_000_000):
+    def __init__(self, tokenizer, remembered: int = 200_000):
         self.tokenizer, self.remembered = tokenizer, remembered
         self.known: dict[str, bytes] = {}
 
@@ -102,7 +102,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(spec.value)
         for batch in batches:
-            for part in slices(batch, "_text", 8 << 20):
+            for part in slices(batch, "_text"):
                 offsets, ids = encoder.encode(part.column("_text"))
                 ids = np.insert(ids, offsets[1:], end_id).astype("<u4")
                 sizes = np.diff(offsets) + 1
