@@ -91,11 +91,15 @@ def rental_monthly_kwh(info: DataFrame, rate_wattage: DataFrame, monthly: DataFr
             .select(*RENTAL_TALL_COLUMNS))
 
 
+def covered_lights(staged_lights: DataFrame, subtypes=STREET_SUBTYPES, exact: bool = False) -> DataFrame:
+    """GIS lights the streetlight estimate covers, with all their columns."""
+    keys = list(subtypes) if exact else [s.rstrip(" ").lower() for s in subtypes]
+    return staged_lights.where(loose_key("subtype_cd", exact).isin(keys))
+
+
 def in_scope_lights(staged_lights: DataFrame, subtypes=STREET_SUBTYPES, exact: bool = False) -> DataFrame:
     """GIS lights the streetlight estimate covers, subtype compared loosely."""
-    keys = list(subtypes) if exact else [s.rstrip(" ").lower() for s in subtypes]
-    return (staged_lights.where(loose_key("subtype_cd", exact).isin(keys))
-            .select(*IN_SCOPE_COLUMNS))
+    return covered_lights(staged_lights, subtypes, exact).select(*IN_SCOPE_COLUMNS)
 
 
 def street_monthly_kwh(in_scope: DataFrame, monthly: DataFrame,

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from nightwatt.functions.text import is_lighting_tag
-from nightwatt.operators import approx, estimate, graph, profile, quality, rates, reports, sampling
+from nightwatt.operators import approx, audits, energy, estimate, graph, profile, quality, rates, reports, sampling
 from nightwatt.operators.marts import resolve_report_month
 from nightwatt.plans.model import MonthlyModel
 from nightwatt.sources import billing
@@ -355,3 +355,27 @@ def predict_missing_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """A likely rate code for active connections with no usable current rate."""
     m = _model(spark, source_dir)
     return estimate.predict_missing_rate(m.connection_info, m.rate_wattage)
+
+
+# audits --------------------------------------------------------------------------------
+def rate_sequence_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Equipment whose rate sequence numbers skip or repeat, archive included."""
+    return audits.rate_sequence_gaps(*[read_source(spark, source_dir, t) for t in ("rate_history", "rate_history_archive")])
+
+
+def class_wattage_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active connections whose wattage is far from the usual one of their class."""
+    m = _model(spark, source_dir)
+    return audits.class_wattage_outliers(m.connection_info, m.rate_wattage)
+
+
+def restate_rental_month(spark: SparkSession, source_dir: str, year: int = 2024, month: int = 3) -> DataFrame:
+    """Rental energy of a past month, from the connections and rates of that time."""
+    m = _model(spark, source_dir)
+    return audits.restate_rental_month(m.raw_connections, m.raw_equipment, _history_with_time(spark, source_dir),
+                                       m.rate_wattage, m.monthly_darkness, year, month)
+
+
+def double_mapped_lights(spark: SparkSession, source_dir: str, metres: float = 15.0) -> DataFrame:
+    """In-scope streetlights mapped so close together that one lamp may be there twice."""
+    return audits.double_mapped_lights(energy.covered_lights(_model(spark, source_dir).street_lights), metres)
