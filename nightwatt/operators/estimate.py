@@ -125,11 +125,11 @@ WATTAGE_LEVELS = (
 )
 
 
-def wattage_features(staged_lights: DataFrame) -> DataFrame:
-    """GIS attributes used to learn wattage, per light."""
+def wattage_features(staged_lights: DataFrame, *carried: str) -> DataFrame:
+    """GIS attributes used to learn wattage, per light, and the columns ``carried`` along."""
     return staged_lights.select(
         "object_id_1", _norm("light_type").alias("f_light_type"), _norm("subtype_cd").alias("f_subtype"),
-        _norm("manufacturer").alias("f_manufacturer"), _norm("model").alias("f_model"), "lumens")
+        _norm("manufacturer").alias("f_manufacturer"), _norm("model").alias("f_model"), "lumens", *carried)
 
 
 def fit_wattage(train_lights: DataFrame, min_support: int = 2) -> BackoffModel:
@@ -144,22 +144,19 @@ def predict_wattage(features: DataFrame, model: BackoffModel) -> DataFrame:
     return predict_backoff(features, model, "predicted_wattage")
 
 
-def impute_missing_wattage(staged_lights: DataFrame, in_scope: DataFrame, monthly: DataFrame,
-                           min_support: int = 2) -> DataFrame:
+def impute_missing_wattage(covered: DataFrame, monthly: DataFrame, min_support: int = 2) -> DataFrame:
     """Predicted wattage and imputed annual kWh for in-scope lights with no estimate.
 
     Lights whose kWh cannot be estimated (no valid kwh_hr and no positive wattage) get
     the wattage learned from labelled in-scope lights; the annual figure sums twelve
     monthly values of wattage x hours / 1000, each rounded, halves away from zero.
+    ``covered`` holds the in-scope lights with all their GIS columns.
     """
-    feats = wattage_features(staged_lights)
-    labelled = (in_scope.where(F.col("wattage") > 0).select("object_id_1", "wattage")
-                .join(feats, "object_id_1"))
-    model = fit_wattage(labelled, min_support)
+    lights = wattage_features(covered, "kwh_hr", "wattage")
+    model = fit_wattage(lights.where(F.col("wattage") > 0), min_support)
     k, w = F.col("kwh_hr"), F.col("wattage")
     unresolved = ~F.coalesce((k > 0) & (k <= 1), F.lit(False)) & ~F.coalesce(w > 0, F.lit(False))
-    targets = in_scope.where(unresolved).select("object_id_1").join(feats, "object_id_1")
-    predicted = predict_wattage(targets, model).select("object_id_1", "predicted_wattage")
+    predicted = predict_wattage(lights.where(unresolved), model).select("object_id_1", "predicted_wattage")
     monthly_kwh = expand_months(predicted, monthly).withColumn(
         "_kwh", round_half_away(F.col("predicted_wattage").cast("decimal(10,0)")
                                 * F.col("monthly_darkness_hours") / F.lit(1000)))

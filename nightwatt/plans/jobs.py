@@ -348,7 +348,7 @@ def field_audit_sample(spark: SparkSession, source_dir: str, fraction: float = 0
 def impute_missing_wattage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Learned wattage and annual kWh for streetlights with no estimate."""
     m = _model(spark, source_dir)
-    return estimate.impute_missing_wattage(m.street_lights, m.in_scope_lights, m.monthly_darkness)
+    return estimate.impute_missing_wattage(energy.covered_lights(m.street_lights), m.monthly_darkness)
 
 
 def predict_missing_rate(spark: SparkSession, source_dir: str) -> DataFrame:
