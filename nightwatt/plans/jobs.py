@@ -3,6 +3,7 @@
 A source folder holds the six inputs as ``<name>.parquet``: the billing extracts
 ``connection_master``, ``equipment_master`` and ``rate_history``, the seeds
 ``rate_wattage`` and ``darkness_daily``, and the GIS inventory ``street_lights``.
+``rate_sequence_gaps`` also reads older rate history from ``rate_history_archive``.
 Jobs that store tables write under the session's warehouse root (see
 ``nightwatt.session.warehouse_root``) and return what they stored, read back.
 """
