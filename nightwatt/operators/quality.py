@@ -7,7 +7,9 @@ on them; warnings (NULL kWh) are reported and never block.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightwatt.functions.text import loose_key
@@ -100,14 +102,76 @@ def check_unresolved_kwh(rental_mart: DataFrame, street_mart: DataFrame, month:
     return out.withColumn("status", F.when(F.col("null_kwh") == 0, "pass").otherwise("warn"))
 
 
-def _as_check_rows(counts: DataFrame, rows) -> DataFrame:
-    """Check rows from a one-row frame of counts: ``rows`` holds (check_id, check_name,
-    table_name, severity, count column)."""
-    return counts.select(F.explode(F.array(*[
-        F.struct(F.lit(cid).cast("int").alias("check_id"), F.lit(name).alias("check_name"),
-                 F.lit(table).alias("table_name"), F.lit(sev).alias("severity"),
-                 F.coalesce(F.col(col), F.lit(0)).cast("bigint").alias("failures"))
-        for cid, name, table, sev, col in rows])).alias("r")).select("r.*")
+#: The nine checks: number, name, table checked, severity.
+CHECKS = (
+    (1, "not_null location_id", "raw_connections", ERROR),
+    (2, "not_null equipment_id", "raw_connections", ERROR),
+    (3, "unique equipment_id", "raw_equipment", ERROR),
+    (4, "not_null equipment_id", "raw_equipment", ERROR),
+    (5, "not_null equipment_id", "raw_rate_history", ERROR),
+    (6, "unique_combination location_id, equipment_id, month_num", "rental_monthly_kwh", ERROR),
+    (7, "unique_combination object_id_1, month_num", "street_monthly_kwh", ERROR),
+    (8, "not_null KWH", "rental_mart", WARN),
+    (9, "not_null kWh", "street_mart", WARN),
+)
+
+
+def check_rows(counts: DataFrame, table: str) -> DataFrame:
+    """The checks of ``table`` as rows, from a one-row frame with a count ``c<number>`` for
+    each. Without a row to count, a count is 0; ``missing_table`` gives NULL instead."""
+    out = counts.select(F.explode(F.array(*[
+        F.struct(F.lit(number).cast("int").alias("check_id"), F.lit(name).alias("check_name"),
+                 F.lit(table).alias("table_name"), F.lit(severity).alias("severity"),
+                 F.coalesce(F.col(f"c{number}"), F.lit(0)).cast("bigint").alias("failures"))
+        for number, name, of, severity in CHECKS if of == table])).alias("r")).select("r.*")
+    return out.withColumn("status", F.when(F.col("failures") == 0, "pass")
+                          .when(F.col("severity") == ERROR, "fail").otherwise("warn"))
+
+
+def missing_table(spark: SparkSession, table: str) -> DataFrame:
+    """The checks of ``table`` as rows when a table that they need is not there."""
+    return spark.createDataFrame(
+        [(number, name, of, severity, None, "missing") for number, name, of, severity in CHECKS if of == table],
+        "check_id int, check_name string, table_name string, severity string, failures bigint, status string")
+
+
+def connection_checks(raw_connections: DataFrame) -> DataFrame:
+    """Checks 1 and 2, in one aggregate."""
+    return check_rows(raw_connections.agg(F.count_if(F.col("location_id").isNull()).alias("c1"),
+                                          F.count_if(F.col("equipment_id").isNull()).alias("c2")), "raw_connections")
+
+
+def equipment_checks(raw_equipment: DataFrame) -> DataFrame:
+    """Checks 3 and 4, from one grouped count (the NULL key is check 4's group)."""
+    return check_rows(raw_equipment.groupBy(loose_key("equipment_id").alias("_k"))
+                      .agg(F.count(F.lit(1)).alias("_n"))
+                      .agg(F.count_if(F.col("_k").isNotNull() & (F.col("_n") > 1)).alias("c3"),
+                           F.sum(F.when(F.col("_k").isNull(), F.col("_n"))).alias("c4")), "raw_equipment")
+
+
+def history_checks(raw_history: DataFrame) -> DataFrame:
+    """Check 5."""
+    return check_rows(raw_history.agg(F.count_if(F.col("equipment_id").isNull()).alias("c5")), "raw_rate_history")
+
+
+def rental_estimate_checks(info: DataFrame, monthly: DataFrame) -> DataFrame:
+    """Check 6: repeated keys of the tall rental estimate (see ``rental_grain_repeats``)."""
+    return check_rows(rental_grain_repeats(info, monthly).agg(F.count(F.lit(1)).alias("c6")), "rental_monthly_kwh")
+
+
+def street_estimate_checks(in_scope: DataFrame, monthly: DataFrame) -> DataFrame:
+    """Check 7: repeated keys of the tall streetlight estimate."""
+    return check_rows(street_grain_repeats(in_scope, monthly).agg(F.count(F.lit(1)).alias("c7")), "street_monthly_kwh")
+
+
+def rental_mart_checks(rows: DataFrame, kwh_column: str) -> DataFrame:
+    """Check 8: rental rows of the month without an estimate."""
+    return check_rows(rows.agg(F.count_if(F.col(kwh_column).isNull()).alias("c8")), "rental_mart")
+
+
+def street_mart_checks(rows: DataFrame, kwh_column: str) -> DataFrame:
+    """Check 9: streetlight rows of the month without an estimate."""
+    return check_rows(rows.agg(F.count_if(F.col(kwh_column).isNull()).alias("c9")), "street_mart")
 
 
 def gate_checks(raw_connections: DataFrame, raw_equipment: DataFrame, raw_history: DataFrame,
@@ -115,43 +179,15 @@ def gate_checks(raw_connections: DataFrame, raw_equipment: DataFrame, raw_histor
                 rental_month: DataFrame | None = None, street_month: DataFrame | None = None) -> DataFrame:
     """Checks 1 to 7, and 8 and 9 when the month's tall rows are given.
 
-    Connections give checks 1 and 2 in one aggregate; equipment gives 3 and 4 from one
-    grouped count (the NULL key is check 4's group); history gives 5. Checks 6 and 7 count
-    repeated keys of the tall tables from their bases before the month fan-out (see
-    ``rental_grain_repeats``). Checks 8 and 9 count NULL estimates among ``rental_month``
-    and ``street_month``, the tall rows of the report month; a mart row's kWh is NULL
-    exactly when its tall row's estimate is.
+    Checks 8 and 9 count NULL estimates among ``rental_month`` and ``street_month``, the
+    tall rows of the report month; a mart row's kWh is NULL exactly when its tall row's
+    estimate is.
     """
-    conn = raw_connections.agg(F.count_if(F.col("location_id").isNull()).alias("c1"),
-                               F.count_if(F.col("equipment_id").isNull()).alias("c2"))
-    equip = (raw_equipment.groupBy(loose_key("equipment_id").alias("_k"))
-             .agg(F.count(F.lit(1)).alias("_n"))
-             .agg(F.count_if(F.col("_k").isNotNull() & (F.col("_n") > 1)).alias("c3"),
-                  F.sum(F.when(F.col("_k").isNull(), F.col("_n"))).alias("c4")))
-    hist = raw_history.agg(F.count_if(F.col("equipment_id").isNull()).alias("c5"))
-    rental = rental_grain_repeats(info, monthly).agg(F.count(F.lit(1)).alias("c6"))
-    street = street_grain_repeats(in_scope, monthly).agg(F.count(F.lit(1)).alias("c7"))
-    parts = [
-        _as_check_rows(conn, [(1, "not_null location_id", "raw_connections", ERROR, "c1"),
-                          (2, "not_null equipment_id", "raw_connections", ERROR, "c2")]),
-        _as_check_rows(equip, [(3, "unique equipment_id", "raw_equipment", ERROR, "c3"),
-                           (4, "not_null equipment_id", "raw_equipment", ERROR, "c4")]),
-        _as_check_rows(hist, [(5, "not_null equipment_id", "raw_rate_history", ERROR, "c5")]),
-        _as_check_rows(rental, [(6, "unique_combination location_id, equipment_id, month_num",
-                             "rental_monthly_kwh", ERROR, "c6")]),
-        _as_check_rows(street, [(7, "unique_combination object_id_1, month_num", "street_monthly_kwh", ERROR, "c7")]),
-    ]
+    parts = [connection_checks(raw_connections), equipment_checks(raw_equipment), history_checks(raw_history),
+             rental_estimate_checks(info, monthly), street_estimate_checks(in_scope, monthly)]
     if rental_month is not None and street_month is not None:
-        parts.append(_as_check_rows(rental_month.agg(F.count_if(F.col("est_kwh").isNull()).alias("c8")),
-                                [(8, "not_null KWH", "rental_mart", WARN, "c8")]))
-        parts.append(_as_check_rows(street_month.agg(F.count_if(F.col("est_kwh").isNull()).alias("c9")),
-                                [(9, "not_null kWh", "street_mart", WARN, "c9")]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn(
-        "status", F.when(F.col("failures") == 0, "pass")
-        .when(F.col("severity") == ERROR, "fail").otherwise("warn"))
+        parts += [rental_mart_checks(rental_month, "est_kwh"), street_mart_checks(street_month, "est_kwh")]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def error_checks(raw_connections: DataFrame, raw_equipment: DataFrame, raw_history: DataFrame,

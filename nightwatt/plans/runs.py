@@ -14,10 +14,11 @@ root (``nightwatt.session.warehouse_root``) unless a ``store`` is passed.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import datetime, timezone
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -285,22 +286,20 @@ def monthly_refresh_run(spark: SparkSession, source_dir: str, month=None, store:
     # with a billing table refused, the checks say what is wrong with the extracts, and the
     # streetlight mart, which does not need them, is still written
     model = seeds_src if refused else stored_model(store, run_id)
-    # connection_info feeds both check 6 and the rental mart: keep it on the executors
-    # for the length of the run instead of resolving rates twice (lost blocks are
-    # recomputed from the stored raw tables)
-    info = model.connection_info.persist()
-    try:
-        gate = quality.error_checks(model.raw_connections, model.raw_equipment, model.raw_rate_history,
-                                    model.connection_info, model.in_scope_lights,
-                                    model.monthly_darkness).collect()
-        blocked = {"rental_mart"} if refused else set()
-        for row in gate:
-            if row["status"] == "fail":
-                blocked.update(quality.BLOCKS.get(row["check_id"], ()))
-        allowed = [t for t in MART_TABLES if t not in blocked]
-        written = write_marts(model, store, run_id, m, allowed, on_step)
-    finally:
-        info.unpersist()
+    if not refused:
+        # check 6 and the rental mart both need the resolved rates: stored once for the run,
+        # they outlive lost executors and a resumed run finds them
+        store.write(model.connection_info, "connection_info", run_id)
+        model.connection_info = store.read("connection_info", run_id)
+    gate = quality.error_checks(model.raw_connections, model.raw_equipment, model.raw_rate_history,
+                                model.connection_info, model.in_scope_lights,
+                                model.monthly_darkness).collect()
+    blocked = {"rental_mart"} if refused else set()
+    for row in gate:
+        if row["status"] == "fail":
+            blocked.update(quality.BLOCKS.get(row["check_id"], ()))
+    allowed = [t for t in MART_TABLES if t not in blocked]
+    written = write_marts(model, store, run_id, m, allowed, on_step)
     report += [(t, written[t].rows) for t in allowed]
     checks = [list(r) for r in gate] + [list(r) for r in quality.warning_rows(
         *[written[t].extra.get("null_kwh", 0) if t in written else 0 for t in MART_TABLES])
@@ -357,6 +356,45 @@ def rebuild_marts_from_raw(spark: SparkSession, source_dir: str, month=DEFAULT_M
                                  schema)
 
 
+def last_run(store: TableStore, month: int) -> str | None:
+    """The newest run for ``month`` that came to its end, with or without an error."""
+    return max((rid for rid, doc in store.documents().items()
+                if doc.get("state") in ("finished", "failed") and doc.get("month") == month), default=None)
+
+
+def check_stored_run(spark: SparkSession, source_dir: str, month=DEFAULT_MONTH, store: TableStore | None = None,
+                     run_id: str | None = None, tables: Iterable[str] | None = None) -> DataFrame:
+    """Repeat the nine checks on what the last monthly run for ``month`` (or ``run_id``) stored.
+
+    Only tables of that run are read: no source extract, and nothing is written.
+    ``tables`` restricts the checks to those of some tables, by the ``table_name`` of the
+    result. A check that needs a table which the run did not store, such as a blocked
+    mart, has the status ``missing`` and NULL failures. Without such a run, LookupError.
+    """
+    m = marts.resolve_report_month(month)
+    store = default_store(spark, source_dir, store)
+    run_id = run_id or last_run(store, m)
+    if run_id is None:
+        raise LookupError(f"no monthly run for month {m} is stored")
+    kept = {t: store.read(t, run_id) for t in RAW_TABLES + SEED_TABLES + MART_TABLES if store.has(t, run_id)}
+    model = MonthlyModel(*[kept.get(t) for t in RAW_TABLES + SEED_TABLES])
+    checks = {
+        "raw_connections": (["raw_connections"], lambda: quality.connection_checks(model.raw_connections)),
+        "raw_equipment": (["raw_equipment"], lambda: quality.equipment_checks(model.raw_equipment)),
+        "raw_rate_history": (["raw_rate_history"], lambda: quality.history_checks(model.raw_rate_history)),
+        "rental_monthly_kwh": ([*RAW_TABLES, "seed_rate_wattage", "seed_darkness_daily"],
+                               lambda: quality.rental_estimate_checks(model.connection_info, model.monthly_darkness)),
+        "street_monthly_kwh": (["seed_street_lights", "seed_darkness_daily"],
+                               lambda: quality.street_estimate_checks(model.in_scope_lights, model.monthly_darkness)),
+        "rental_mart": (["rental_mart"], lambda: quality.rental_mart_checks(kept["rental_mart"], "KWH")),
+        "street_mart": (["street_mart"], lambda: quality.street_mart_checks(kept["street_mart"], "kWh")),
+    }
+    chosen = list(checks) if tables is None else list(tables)
+    return reduce(DataFrame.unionByName, [
+        checks[t][1]() if all(needed in kept for needed in checks[t][0]) else quality.missing_table(spark, t)
+        for t in chosen])
+
+
 # marts and files ----------------------------------------------------------------------------
 def build_rental_mart(spark: SparkSession, source_dir: str, month=DEFAULT_MONTH,
                       store: TableStore | None = None) -> DataFrame:
@@ -492,6 +530,12 @@ def publish_views(spark: SparkSession, source_dir: str, model: MonthlyModel | No
 INCREMENTAL_TABLE = "raw_connections_incremental"
 
 
+def ordered_version(columns: list[str]) -> Column:
+    """A connection row as a struct whose maximum is the version to keep."""
+    return F.struct("modified_at", F.col("connection_date").isNotNull().alias("_has_date"), "connection_date",
+                    *[c for c in columns if c not in ("modified_at", "connection_date")])
+
+
 def merge_connections(current: DataFrame | None, changes: DataFrame) -> DataFrame:
     """Upsert conformed connection rows by loose (location, equipment) key.
 
@@ -501,12 +545,9 @@ def merge_connections(current: DataFrame | None, changes: DataFrame) -> DataFram
     one task before it is reduced.
     """
     rows = changes if current is None else current.unionByName(changes)
-    cols = [c for c in rows.columns]
-    order = F.struct("modified_at", F.col("connection_date").isNotNull().alias("_has_date"), "connection_date",
-                     *[c for c in cols if c not in ("modified_at", "connection_date")])
     return (rows.groupBy(loose_key("location_id").alias("_loc"), loose_key("equipment_id").alias("_eq"))
-            .agg(F.max(order).alias("_v"))
-            .select(*[F.col(f"_v.{c}").alias(c) for c in cols]))
+            .agg(F.max(ordered_version(rows.columns)).alias("_v"))
+            .select(*[F.col(f"_v.{c}").alias(c) for c in rows.columns]))
 
 
 def incremental_ingest_run(spark: SparkSession, connection_master: DataFrame, store: TableStore,

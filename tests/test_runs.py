@@ -205,3 +205,25 @@ def test_incremental_merge_matches_brute_force_on_awkward_rows(spark, store):
         g = got[key]
         assert (g["location_id"], g["equipment_id"], g["connection_status"], g["modified_at"]) == (r[0], r[1], r[4], r[6])
         assert g["fixed_mult"] == (None if r[5] is None else int(r[5]))
+
+
+def test_checks_of_a_stored_run_equal_those_of_its_extracts(spark, store, small):
+    run = runs.monthly_refresh_run(spark, small, 3, store, "run-a")
+    assert len(run) == 8
+    before = {t: store.versions(t) for t in runs.RAW_TABLES + runs.MART_TABLES}
+    again = sorted(map(tuple, runs.check_stored_run(spark, "/no/such/folder", 3, store).collect()))
+    assert again == sorted(map(tuple, jobs.quality_gate(spark, small, month=3).collect()))
+    alone = runs.check_stored_run(spark, "/no/such/folder", 3, store, tables=["raw_equipment"]).collect()
+    assert [r.check_id for r in alone] == [3, 4]
+    assert before == {t: store.versions(t) for t in runs.RAW_TABLES + runs.MART_TABLES}
+    with pytest.raises(LookupError):
+        runs.check_stored_run(spark, small, 4, store)
+
+
+def test_checks_of_a_stored_run_name_what_is_missing(spark, store, data_dir):
+    with pytest.raises(runs.RefreshFailed):
+        runs.monthly_refresh_run(spark, os.path.join(data_dir, "odd"), 3, store)
+    found = {r.check_id: (r.failures, r.status) for r in runs.check_stored_run(spark, "", 3, store).collect()}
+    assert len(found) == 9
+    assert found[8] == (None, "missing") and found[9][1] != "missing"
+    assert found[6][0] > 0 and found[6][1] == "fail"
