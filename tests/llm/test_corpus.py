@@ -181,6 +181,28 @@ def test_repeated_passages(spark, scratch_tables):
     assert "striking" not in got[2]["text"] and got[2]["text"].endswith("Other end.")
 
 
+def test_repeated_passages_inside_sentences(spark, scratch_tables):
+    rng = np.random.default_rng(5)
+    words = lambda n: [f"w{i}" for i in rng.integers(0, 10**9, n)]
+    rows, passages = [], []
+    for k in range(60):  # made-up texts: a passage of one or two sentences, put inside other sentences
+        passage = words(50)
+        if k % 2:
+            passage[k // 2 + 10] += "."
+        passages.append(passage)
+        rows += [(k, " ".join(words(k % 9) + passage + words(30)) + "."),
+                 (100 + k, "Start here.\n" + " ".join(words(k % 13) + passage + words(k % 7)) + ". " + " ".join(words(9)))]
+    rows.append((200, "round and " * 100))
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: r["text"].split() for r in repeats.remove_repeats(table, scratch_tables).collect()}
+    for k, passage in enumerate(passages):
+        assert got[k] == rows[2 * k][1].split()
+        old = rows[2 * k + 1][1].split()
+        assert [w for w in old if w not in passage] == [w for w in got[100 + k] if w not in passage]
+        assert len(set(passage) & set(got[100 + k])) <= 25
+    assert 20 <= len(got[200]) < 40
+
+
 def test_licences_on_held_out_wording(spark):
     model = licences.train([PLAIN.format(i) for i in range(300)])
     texts = ["Intro.\nThis file is Licensed under the Apache License, Version 2.0.", "Released under the MIT License", PLAIN, "", None]
