@@ -11,6 +11,7 @@ with the corpus.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from operator import eq
 
@@ -32,15 +33,24 @@ BOILERPLATE = (
     "privacy policy", "terms of use", "terms of service", "enable javascript", "lorem ipsum", "click here",
     "sign up for", "subscribe to our", "skip to content")
 
+#: The mark that opens a list entry, a quote or a heading.
+OPENING = re.compile(r"\s*(?:[-–*+•·>]|#{1,6})\s+(?=\S)")
+
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 def line_fault(line: str) -> str | None:
-    """The first rule that ``line`` breaks, or None for a line worth keeping."""
+    """The first rule that ``line`` breaks, or None for a line worth keeping.
+
+    Phrases of page furniture count by their share of the words, so a paragraph may
+    mention one. The mark that opens a list entry or heading is not counted.
+    """
+    line = OPENING.sub("", line, count=1) if OPENING.match(line) else line
     words = line.split()
     n = len(words)
     lower = line.lower()
-    if any(phrase in lower for phrase in BOILERPLATE):
+    if any(phrase in lower for phrase in BOILERPLATE) and 5 * sum(
+            lower.count(phrase) * len(phrase.split()) for phrase in BOILERPLATE) >= n:
         return "boilerplate"
     if sum(map(SEPARATORS.__contains__, words)) * 5 >= n:
         return "navigation"

@@ -43,11 +43,20 @@ def test_quality_counts_match_brute_force(docs):
 @pytest.mark.parametrize("line, fault", [
     ("This is a plain sentence.", None), ("Home | About | News | Contact", "navigation"),
     ("BUY NOW!! LAST DAYS!! GO!!", "shouting"), ("a### b$$$ c%%%", "symbols"), ("All rights reserved.", "boilerplate"),
-    ("so " * 20, "repetition"), ("12 34 56", "no letters")])
+    ("so " * 20, "repetition"), ("12 34 56", "no letters"),
+    ("The council spent most of the evening on the new privacy policy before it voted on the bridge.", None),
+    ("- fresh bread", None), ("# Methods", None), ("## Further reading", None), ("* one", None),
+    ("- Home | About", "navigation"), ("# ### $$$", "symbols"), ("- Read our privacy policy", "boilerplate")])
 def test_line_rules(line, fault):
     assert quality.line_fault(line) == fault
 
 
+def test_article_in_one_line_is_kept(spark):
+    text = " ".join(PLAIN.format(i).replace("river", f"river{i}").replace("fox", f"fox{i}") for i in range(3)) + "Then click here was all it said."
+    row = quality.judge_documents(spark.createDataFrame([(1, text)], "doc_id long, text string"), max_repeat=100).first()
+    assert row["kept"] and row["clean_text"] == text
+
+
 def test_near_duplicates_match_all_pairs(spark, scratch_tables):
     rng = np.random.default_rng(3)
     base = [f"w{i}" for i in rng.integers(0, 5000, 150)]
