@@ -6,6 +6,10 @@ the conversation's system turn and repeats as many of the turns before it as fit
 history budget. Repeated turns are context only: each assistant turn is a training target
 exactly once.
 
+Turns are gathered in blocks of ``BLOCK`` turn numbers, then by window, never by
+conversation, so a conversation may be as long as the whole table. A window also ends
+where a block ends.
+
 The template marks turns with control strings. Wherever such a string, or one of the
 common chat templates, occurs inside a text, a backslash is put after its first
 character, so a text can never open or close a turn; one more backslash is added to any
@@ -14,10 +18,15 @@ that are already there, which makes the escape reversible.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "</s>"
+#: Turn numbers that are cut into windows together.
+BLOCK = 1024
 #: What follows the first character, < or [, of a control string.
 TAILS = r"(?=\||/?s>|/?INST\]|/?SYS>>)"
 
@@ -35,12 +44,23 @@ def rough_tokens(text: Column) -> Column:
     return F.regexp_count(text, F.lit(r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]")) + F.lit(4)
 
 
+def block_of(turn: Column) -> Column:
+    """The block of a turn number; NULL comes before all others."""
+    return F.coalesce(F.floor(turn / BLOCK).cast("long"), F.lit(-(1 << 62)))
+
+
+def matched(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
+    """Inner join on ``keys``, where NULL equals NULL."""
+    right = right.withColumnsRenamed({k: f"_{k}" for k in keys})
+    return left.join(right, reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])).drop(*[f"_{k}" for k in keys])
+
+
 def format_windows(conversations: DataFrame, budget: int = 2048, history: int = 512,
                    count_tokens=rough_tokens) -> DataFrame:
     """One row per window of every conversation.
 
     ``conversations`` has a row per turn: conv_id, turn, role, text. Turns are taken in
-    order of ``turn``, ties by role and text; repeated rows stay repeated turns, and NULL
+    order of their number ``turn``, ties by role and text; repeated rows stay repeated turns, and NULL
     roles and texts count as empty. Result: conv_id, ``window`` (from 0), ``text``,
     ``n_repeated`` (leading turns that an earlier window already had) and ``loss`` (the
     spans of the text to train on, as start from 0 and length in code points).
@@ -51,13 +71,15 @@ def format_windows(conversations: DataFrame, budget: int = 2048, history: int =
     gives an empty result.
     """
     text = F.coalesce("text", F.lit(""))
-    rows = conversations.select("conv_id", F.struct(
+    rows = conversations.select("conv_id", block_of(F.col("turn")).alias("block"), F.struct(
         "turn", F.coalesce("role", F.lit("")).alias("role"), text.alias("text"),
         count_tokens(text).cast("long").alias("tokens")).alias("t"))
-    talks = rows.groupBy("conv_id").agg(F.sort_array(F.collect_list("t")).alias("turns"))
-    opens = (F.col("turns")[0]["role"] == "system").cast("int")
-    talks = talks.withColumn("n_head", opens).withColumn(
-        "head_tokens", F.when(opens == 1, F.col("turns")[0]["tokens"]).otherwise(0))
+    opens = F.col("first.role") == "system"
+    heads = rows.groupBy("conv_id").agg(F.min("t").alias("first"), F.count("*").alias("n_turns")).select(
+        "conv_id", "n_turns", opens.cast("int").alias("n_head"), F.when(opens, F.col("first.tokens")).otherwise(0).alias("head_tokens"),
+        block_of(F.col("first.turn")).alias("head_block"), F.when(opens, F.col("first.text")).alias("head_text"))
+    blocks = rows.groupBy("conv_id", "block").agg(F.sort_array(F.collect_list("t")).alias("turns"))
+    blocks = matched(blocks, heads.drop("head_text", "n_turns"), "conv_id")
     room = F.greatest(F.lit(1), F.lit(budget - history) - F.col("head_tokens"))
 
     # spans: the prefix sum at which a turn's window began tells the window
@@ -71,24 +93,38 @@ def format_windows(conversations: DataFrame, budget: int = 2048, history: int =
         return F.struct(after.alias("sum"), F.when(new, s["sum"]).otherwise(s["base"]).alias("base"), window.alias("window"),
                         F.concat(s["cut"], F.array(F.struct(window.alias("window"), s["sum"].alias("before")))).alias("cut"))
 
-    body = F.slice("turns", F.col("n_head") + 1, F.greatest(F.size("turns") - F.col("n_head"), F.lit(0)))
-    talks = (talks.withColumn("_room", room).withColumn("body", body)
-             .withColumn("cut", F.aggregate("body", start, step, lambda s: s["cut"])))
-    placed = talks.withColumn("placed", F.zip_with("body", "cut", lambda t, c: F.struct(
-        t["role"].alias("role"), t["text"].alias("text"), c["window"].alias("window"), c["before"].alias("before"))))
-    last = F.coalesce(F.try_element_at("cut", F.lit(-1))["window"], F.lit(0))
-    windows = placed.withColumn("window", F.explode(F.sequence(F.lit(0), last)))
-
-    own = F.filter("placed", lambda t: t["window"] == F.col("window"))
-    begins = F.coalesce(F.get(own, F.lit(0))["before"], F.lit(0))
-    windows = windows.withColumn("_begins", begins)
-    past = F.filter("placed", lambda t: (t["window"] < F.col("window")) & (F.col("_begins") - t["before"] <= history))
-    head = F.transform(F.slice("turns", F.lit(1), F.col("n_head")), lambda t: F.struct(t["role"], t["text"]))
-    plain = lambda turns: F.transform(turns, lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text")))
-    windows = windows.withColumns({"_past": plain(past), "_head": plain(head), "_own": plain(own)}).withColumn(
-        "n_repeated", F.size("_past") + F.when(F.col("window") > 0, F.col("n_head")).otherwise(0))
-
-    parts = F.transform(F.concat("_head", "_past", "_own"), lambda t, i: F.struct(
+    skipped = F.when(F.col("block") == F.col("head_block"), F.col("n_head")).otherwise(0)
+    body = F.slice("turns", skipped + 1, F.greatest(F.size("turns") - skipped, F.lit(0)))
+    blocks = (blocks.withColumn("_room", room).withColumn("body", body).where(F.size("body") > 0)
+              .withColumn("cut", F.aggregate("body", start, step, lambda s: s["cut"])))
+
+    # what the blocks before hold makes windows and sums count through the conversation
+    earlier = Window.partitionBy("conv_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    before = lambda c: F.coalesce(F.sum(c).over(earlier), F.lit(0))
+    sizes = blocks.select("conv_id", "block", (F.element_at("cut", -1)["window"] + 1).alias("n"),
+                          F.aggregate("body", F.lit(0).cast("long"), lambda s, t: s + t["tokens"]).alias("sum"))
+    offsets = sizes.select("conv_id", "block", before("n").cast("int").alias("n_before"), before("sum").alias("sum_before"))
+    turns = matched(blocks.select("conv_id", "block", F.posexplode(F.arrays_zip("body", "cut")).alias("at", "x")), offsets, "conv_id", "block")
+    turns = turns.select("conv_id", (F.col("n_before") + F.col("x.cut.window")).alias("window"),
+                         (F.col("sum_before") + F.col("x.cut.before")).alias("before"),
+                         F.struct("block", "at", F.col("x.body.role").alias("role"), F.col("x.body.text").alias("text")).alias("t"))
+
+    # a window begins at most ``history`` after a turn that it repeats: in the same stretch or the next
+    stretch = lambda c: F.floor(F.col(c) / max(history, 1))
+    begins = turns.groupBy("conv_id", "window").agg(F.min("before").alias("begins")).where("window > 0")
+    near = turns.withColumnRenamed("window", "own").withColumn("stretch", F.explode(F.array(stretch("before"), stretch("before") + 1)))
+    past = matched(near, begins.withColumn("stretch", stretch("begins")), "conv_id", "stretch").where(
+        (F.col("own") < F.col("window")) & (F.col("begins") - F.col("before") <= history))
+    alone = heads.where("n_head = 1 AND n_turns = 1").select("conv_id", F.lit(0).alias("window"), F.lit(None).alias("t"), F.lit(0).alias("past"))
+    windows = (turns.select("conv_id", "window", "t", F.lit(0).alias("past"))
+               .unionByName(past.select("conv_id", "window", "t", F.lit(1).alias("past"))).unionByName(alone)
+               .groupBy("conv_id", "window").agg(F.sort_array(F.collect_list("t")).alias("_turns"), F.sum("past").cast("int").alias("n_past")))
+    windows = matched(windows, heads.select("conv_id", "n_head", "head_text"), "conv_id").withColumn(
+        "n_repeated", F.col("n_past") + F.when(F.col("window") > 0, F.col("n_head")).otherwise(0))
+    head = F.array_repeat(F.struct(F.lit("system").alias("role"), F.col("head_text").alias("text")), F.col("n_head"))
+    said = F.transform("_turns", lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text")))
+
+    parts = F.transform(F.concat(head, said), lambda t, i: F.struct(
         F.concat(F.lit(TURN), escaped(t["role"]), F.lit(TEXT)).alias("lead"), escaped(t["text"]).alias("text"),
         ((t["role"] == "assistant") & (i >= F.col("n_repeated"))).alias("target")))
     spans = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,length:int>>").alias("loss"))

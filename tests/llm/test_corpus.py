@@ -158,6 +158,19 @@ def test_chat_windows_read_back(spark):
     assert digest["loss_sha256"] == hashlib.sha256(trained.encode()).hexdigest()
 
 
+def test_chat_takes_a_very_long_conversation(spark):
+    # made-up turns
+    n = 40_000
+    turn = F.col("id")
+    table = spark.range(n).select(F.lit(1).alias("conv_id"), turn.alias("turn"), F.when(turn == 0, "system").when(
+        turn % 2 == 0, "assistant").otherwise("user").alias("role"), F.concat(F.lit("turn number "), turn).alias("text"))
+    windows = chat.format_windows(table, budget=100, history=30).select(
+        "window", "n_repeated", F.size("loss").alias("targets"), F.size(chat.read_turns("text", "n_repeated")).alias("new")).collect()
+    assert sorted(r["window"] for r in windows) == list(range(len(windows)))
+    assert sum(r["new"] for r in windows) == n and sum(r["targets"] for r in windows) == n // 2 - 1
+    assert all(r["n_repeated"] > 1 for r in windows if r["window"])
+
+
 def test_url_rules_and_templates(spark, scratch_tables):
     rows = [(0, None, 0), (1, "no scheme", 0), (2, "x://A.Net/es/1?q", 0), (3, "http://www.example.com/en/x", 0)]
     rows += [(10 + i, f"http://h.org/ads/{i}", 1) for i in range(20)] + [(40 + i, f"http://h.org/news/{i}", 0) for i in range(60)]
