@@ -25,6 +25,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "</s>"
+#: Blocks of characters of which some take more bytes, at most 8, once composed and lower-cased.
+GROWING = (r"[\x{130}\x{23A}\x{23E}\x{344}\x{958}-\x{95F}\x{9DC}-\x{9DF}\x{A33}-\x{A5E}\x{B5C}\x{B5D}\x{F43}-\x{FB9}"
+           r"\x{2ADC}\x{FA6C}-\x{FAD7}\x{FB1D}-\x{FB4E}\x{1D15E}-\x{1D1C0}]")
 #: Turn numbers that are cut into windows together.
 BLOCK = 1024
 #: What follows the first character, < or [, of a control string.
@@ -39,9 +42,10 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, F.lit(r"([<\[])\\(\\*)" + TAILS), F.lit(r"$1$2"))
 
 
-def rough_tokens(text: Column) -> Column:
-    """Tokens of a turn, estimated as words and marks, plus its control strings."""
-    return F.regexp_count(text, F.lit(r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]")) + F.lit(4)
+def most_tokens(text: Column) -> Column:
+    """The most tokens that a tokenizer working on bytes can make of ``text``: one per
+    byte, also after it composes (NFC) and lower-cases the text."""
+    return F.octet_length(text) + 8 * F.regexp_count(text, F.lit(GROWING))
 
 
 def block_of(turn: Column) -> Column:
@@ -56,7 +60,7 @@ def matched(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
 
 
 def format_windows(conversations: DataFrame, budget: int = 2048, history: int = 512,
-                   count_tokens=rough_tokens) -> DataFrame:
+                   count_tokens=most_tokens) -> DataFrame:
     """One row per window of every conversation.
 
     ``conversations`` has a row per turn: conv_id, turn, role, text. Turns are taken in
@@ -67,13 +71,16 @@ def format_windows(conversations: DataFrame, budget: int = 2048, history: int =
 
     A window holds at most ``budget`` tokens, of which at most ``history`` are repeated
     turns besides the system turn; only a turn that exceeds the room by itself makes a
-    larger window, since turns are never cut. Other columns are ignored. An empty table
+    larger window, since turns are never cut. ``count_tokens`` counts a turn as it is
+    written, control strings included; the default never counts too few, so windows hold
+    fewer real tokens than ``budget``, and an exact count fills them better. Other columns are ignored. An empty table
     gives an empty result.
     """
     text = F.coalesce("text", F.lit(""))
+    written = F.concat(F.lit(TURN), escaped(F.coalesce("role", F.lit(""))), F.lit(TEXT), escaped(text), F.lit(END))
     rows = conversations.select("conv_id", block_of(F.col("turn")).alias("block"), F.struct(
         "turn", F.coalesce("role", F.lit("")).alias("role"), text.alias("text"),
-        count_tokens(text).cast("long").alias("tokens")).alias("t"))
+        count_tokens(written).cast("long").alias("tokens")).alias("t"))
     opens = F.col("first.role") == "system"
     heads = rows.groupBy("conv_id").agg(F.min("t").alias("first"), F.count("*").alias("n_turns")).select(
         "conv_id", "n_turns", opens.cast("int").alias("n_head"), F.when(opens, F.col("first.tokens")).otherwise(0).alias("head_tokens"),

@@ -164,13 +164,27 @@ def test_chat_takes_a_very_long_conversation(spark):
     turn = F.col("id")
     table = spark.range(n).select(F.lit(1).alias("conv_id"), turn.alias("turn"), F.when(turn == 0, "system").when(
         turn % 2 == 0, "assistant").otherwise("user").alias("role"), F.concat(F.lit("turn number "), turn).alias("text"))
-    windows = chat.format_windows(table, budget=100, history=30).select(
+    marks = lambda text: F.regexp_count(text, F.lit(r"\w+|[^\s\w]"))
+    windows = chat.format_windows(table, budget=100, history=30, count_tokens=marks).select(
         "window", "n_repeated", F.size("loss").alias("targets"), F.size(chat.read_turns("text", "n_repeated")).alias("new")).collect()
     assert sorted(r["window"] for r in windows) == list(range(len(windows)))
     assert sum(r["new"] for r in windows) == n and sum(r["targets"] for r in windows) == n // 2 - 1
     assert all(r["n_repeated"] > 1 for r in windows if r["window"])
 
 
+def test_chat_windows_hold_no_more_tokens_than_the_budget(spark):
+    from tokenizers import Tokenizer
+
+    # made-up turns that take many tokens a word
+    said = ["漢字" * 40, "zqxj vkwq " * 12, "\u0958\u0344\U0001d160" * 6, "<|turn|>" * 10, "plain words " * 10]
+    table = spark.createDataFrame([(1, i, ("user", "assistant")[i % 2], said[i % 5]) for i in range(60)],
+                                  "conv_id long, turn long, role string, text string")
+    windows = [r["text"] for r in chat.format_windows(table, budget=1000, history=300).collect()]
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
+        assert max(len(tokenizer.encode(text).ids) for text in windows) <= 1000
+
+
 def test_url_rules_and_templates(spark, scratch_tables):
     rows = [(0, None, 0), (1, "no scheme", 0), (2, "x://A.Net/es/1?q", 0), (3, "http://www.example.com/en/x", 0)]
     rows += [(10 + i, f"http://h.org/ads/{i}", 1) for i in range(20)] + [(40 + i, f"http://h.org/news/{i}", 0) for i in range(60)]
