@@ -15,6 +15,7 @@ from nightwatt.functions.text import cut, is_lighting_tag, loose_key
 from nightwatt.plans.runs import default_store, ordered_version
 from nightwatt.session import new_run_id
 from nightwatt.sources import billing
+from nightwatt.sources.buckets import BucketedTable
 from nightwatt.sources.store import TableStore
 from nightwatt.sources.tables import read_source
 
@@ -39,20 +40,22 @@ def unread_rows(rows: DataFrame, mark: str, seen: dict | None) -> tuple[DataFram
     return (rows.where(~known) if as_before else rows), progress
 
 
-def merge_versions(current: DataFrame | None, changes: DataFrame, deletions: DataFrame) -> DataFrame:
-    """(location_key, equipment_key, version, deleted_at): the latest of each per connection.
-
-    One aggregate with a map-side step over all three inputs. Deletions without a
-    location or equipment match nothing and are left out.
-    """
+def news(changes: DataFrame, deletions: DataFrame) -> DataFrame:
+    """Conformed connections and logged deletions as rows (location_key, equipment_key,
+    version, deleted_at). Deletions without a location or equipment match nothing and are
+    left out."""
     keys = [loose_key("location_id").alias("location_key"), loose_key("equipment_id").alias("equipment_key")]
     versions = changes.select(*keys, ordered_version(changes.columns).alias("version"))
     deleted = (deletions.where(is_lighting_tag("equipment") & F.col("location").isNotNull())
                .select(cut("location", 32).alias("location_id"), cut("equipment", 32).alias("equipment_id"), "deleted_at")
                .select(*keys, "deleted_at"))
-    rows = versions.unionByName(deleted, allowMissingColumns=True)
-    if current is not None:
-        rows = rows.unionByName(current)
+    return versions.unionByName(deleted, allowMissingColumns=True)
+
+
+def merge_versions(current: DataFrame | None, changes: DataFrame) -> DataFrame:
+    """The latest version and the latest deletion of each connection, by one aggregate with
+    a map-side step."""
+    rows = changes if current is None else changes.unionByName(current)
     return rows.groupBy("location_key", "equipment_key").agg(
         F.max("version").alias("version"), F.max("deleted_at").alias("deleted_at"))
 
@@ -69,7 +72,7 @@ def sync_run(connection_master: DataFrame, connection_deletions: DataFrame, stor
              run_id: str | None = None) -> str:
     """Bring the stored table up to date; returns its version.
 
-    The table and the progress in both inputs are committed together, so a run that
+    Only buckets with a changed or deleted connection are read and written. The table and the progress in both inputs are committed together, so a run that
     stopped before is simply repeated. Without news in either input nothing is written.
     """
     last = store.get(SYNCED_TABLE)
@@ -78,10 +81,9 @@ def sync_run(connection_master: DataFrame, connection_deletions: DataFrame, stor
     deletions, deletions_read = unread_rows(connection_deletions, "deletion_id", seen.get("deletions"))
     if last and (changes_read, deletions_read) == (seen["changes"], seen["deletions"]):
         return last.version
-    merged = merge_versions(store.read(SYNCED_TABLE, last.version) if last else None,
-                            billing.ingest_connections(changes, keep_modified_at=True), deletions)
-    return store.write(merged, SYNCED_TABLE, run_id or new_run_id(),
-                       changes=changes_read, deletions=deletions_read).version
+    table = BucketedTable(store, SYNCED_TABLE, [F.col("location_key"), F.col("equipment_key")])
+    return table.merge(news(billing.ingest_connections(changes, keep_modified_at=True), deletions), merge_versions,
+                       run_id or new_run_id(), notes=lambda _: {"changes": changes_read, "deletions": deletions_read}).version
 
 
 def sync_connections_with_deletes(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:

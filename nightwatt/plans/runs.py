@@ -24,11 +24,14 @@ from pyspark.sql import types as T
 
 from nightwatt.functions.text import loose_key
 from nightwatt.operators import energy, marts, quality
+from nightwatt.plans import views
 from nightwatt.plans.jobs import DEFAULT_MONTH
 from nightwatt.plans.model import MonthlyModel
 from nightwatt.schemas import RAW_CONNECTIONS, RAW_EQUIPMENT, RAW_RATE_HISTORY
 from nightwatt.session import new_run_id, source_tag, warehouse_root
 from nightwatt.sources import billing
+from nightwatt.sources.buckets import BucketedTable
+from nightwatt.sources.files import write_csv_file
 from nightwatt.sources.store import TableStore
 from nightwatt.sources.tables import read_source
 
@@ -305,6 +308,8 @@ def monthly_refresh_run(spark: SparkSession, source_dir: str, month=None, store:
         *[written[t].extra.get("null_kwh", 0) if t in written else 0 for t in MART_TABLES])
         if r[2] in written]
     manifest["checks"] = checks
+    if not refused and views.are_published(store):
+        views.publish(spark, model, store, run_id)
     if blocked:
         failed = refused + [f"{r['check_id']} {r['check_name']} on {r['table_name']}" for r in gate if r["status"] == "fail"]
         store.put_document(run_id, {**manifest, "state": "failed", "error": "; ".join(failed)})
@@ -431,17 +436,21 @@ IMPORTER_CSV_READ = {**IMPORTER_CSV, "nullValue": "\u0001", "emptyValue": "", "m
 
 
 def export_importer_file(store: TableStore, mart: DataFrame, name: str, version: str) -> DataFrame:
-    """Write a mart as the importer's headed CSV under ``name`` and read it back.
+    """Write a mart as the importer's file, one CSV with a header line, and read it back.
 
-    The file is written by all tasks in parallel. The first part is the header line alone,
-    so the parts joined in order of their names are the importer's file. A new export
-    replaces the previous one atomically.
+    All tasks write their rows in parallel; the parts are then joined as bytes. The stored
+    version of ``name`` is the file, so a new export replaces the previous one atomically.
     """
     schema = T.StructType([T.StructField(f, T.StringType()) for f in mart.columns])
-    header = store.spark.createDataFrame([tuple(mart.columns)], schema).coalesce(1)
-    c = store.write(header.union(mart), name, version, fmt="csv", options=IMPORTER_CSV)
-    parts = store.read(name, c.version, options=IMPORTER_CSV_READ, schema=schema)
-    return parts.where(~F.col("_metadata.file_name").startswith("part-00000")).select(*mart.columns)
+    done = store.get(name, version)
+    if done is None:
+        breaks = reduce(Column.__or__, [F.coalesce(F.col(f"`{c}`").rlike("[\r\n]"), F.lit(False)) for c in mart.columns])
+        file = f"{store.data_path(name, version)}.csv"
+        seen = write_csv_file(mart, file, IMPORTER_CSV, {"line_breaks": F.count_if(breaks)})
+        done = store.commit(name, version, file, seen["_rows"], "csv", line_breaks=seen["line_breaks"])
+    # only a file with line breaks inside values must be parsed in one piece
+    options = {**IMPORTER_CSV_READ, "header": "true", "multiLine": str(done.extra["line_breaks"] > 0).lower()}
+    return store.read(name, done.version, options=options, schema=schema)
 
 
 def export_rental_file(spark: SparkSession, source_dir: str, month=DEFAULT_MONTH,
@@ -498,32 +507,18 @@ def backfill_all_months(spark: SparkSession, source_dir: str, store: TableStore
 
 
 # views ------------------------------------------------------------------------------------
-def publish_views(spark: SparkSession, source_dir: str, model: MonthlyModel | None = None) -> DataFrame:
-    """Register the staged and intermediate results as session views under stable names.
+def publish_views(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Store the staged and intermediate results and name them as catalog views.
 
-    Returns (view_name, layer, row_count), the counts coming from queries of the views
-    themselves.
+    Once published, every monthly run moves the views to its own results. Returns
+    (view_name, layer, row_count), the counts coming from queries of the views themselves.
     """
-    model = model or MonthlyModel.from_sources(spark, source_dir)
-    views = [
-        ("stg_connections", "staging", model.raw_connections),
-        ("stg_equipment", "staging", model.raw_equipment),
-        ("stg_rate_history", "staging", model.raw_rate_history),
-        ("stg_rate_wattage", "staging", model.rate_wattage),
-        ("stg_darkness_daily", "staging", model.darkness_daily),
-        ("stg_street_lights", "staging", model.street_lights),
-        ("connection_info", "intermediate", model.connection_info),
-        ("monthly_darkness", "intermediate", model.monthly_darkness),
-        ("rental_monthly_kwh", "intermediate", model.rental_monthly_kwh()),
-        ("street_monthly_kwh", "intermediate", model.street_monthly_kwh()),
-    ]
-    counts = None
-    for name, layer, df in views:
-        df.createOrReplaceTempView(name)
-        one = spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(
+    store = default_store(spark, source_dir, store)
+    views.publish(spark, MonthlyModel.from_sources(spark, source_dir), store, new_run_id())
+    return reduce(DataFrame.unionByName, [
+        spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("view_name"), F.lit(layer).alias("layer"), "row_count")
-        counts = one if counts is None else counts.unionByName(one)
-    return counts
+        for name, (layer, _) in views.VIEWS.items()])
 
 
 # incremental connections ------------------------------------------------------------------
@@ -554,20 +549,20 @@ def incremental_ingest_run(spark: SparkSession, connection_master: DataFrame, st
                            run_id: str | None = None) -> tuple[str, int]:
     """Merge source rows changed since the stored high-water mark into the stored table.
 
-    The new table and its new high-water mark are committed together in one marker,
-    so a run that stops before the commit is simply redone, and one that committed is
-    never merged twice. Returns (version, rows).
+    Only buckets with a changed connection are read and written. The new table and its
+    high-water mark are committed together in one marker, so a run that stops before the
+    commit is simply redone, and one that committed is never merged twice. Returns
+    (version, rows).
     """
     prev = store.get(INCREMENTAL_TABLE)
     hwm = prev.extra.get("high_water_mark") if prev else None
     source = connection_master
     if hwm:
         source = source.where(F.col("modified_at") > F.lit(hwm).cast("timestamp_ntz"))
-    changes = billing.ingest_connections(source, keep_modified_at=True)
-    current = store.read(INCREMENTAL_TABLE) if prev else None
-    merged = merge_connections(current, changes)
-    c = store.write(merged, INCREMENTAL_TABLE, run_id or new_run_id(),
-                    observe={"high_water_mark": F.max("modified_at").cast("string")})
+    table = BucketedTable(store, INCREMENTAL_TABLE, [loose_key("location_id"), loose_key("equipment_id")])
+    c = table.merge(billing.ingest_connections(source, keep_modified_at=True), merge_connections, run_id or new_run_id(),
+                    observe={"high_water_mark": F.max("modified_at").cast("string")},
+                    notes=lambda seen: {"high_water_mark": seen["high_water_mark"] or hwm})
     return c.version, c.rows
 
 

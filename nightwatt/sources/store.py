@@ -2,14 +2,19 @@
 
 A stored table is a folder of versions. Each write goes to a fresh data folder that no
 reader looks at; only after Spark has committed every file does a small commit marker,
-``<table>/_commits/<version>.json``, name that folder. Readers resolve a table through
+``<table>/_commits/<time>~<version>.json``, name that folder. Readers resolve a table through
 its newest marker, so they see either the old version or the new one in full, never a
 partial or empty table. A write that dies half-way leaves an unreferenced folder and no
 marker. Nothing is deleted or overwritten; old versions stay readable until an operator
 removes them.
 
-Versions are named by their run, and the one committed last is the current one. Writing a version that is already committed is a no-op that
-returns the existing commit, which is what lets an interrupted run resume.
+A version may consist of parts, each a folder of its own, some of them written by earlier
+versions: ``nightwatt.sources.buckets`` replaces the parts that a change touches, and
+``nightwatt.sources.appends`` adds parts and merges small ones.
+
+Versions are named by their run, and the one committed last is the current one. Writing a
+version that is already committed is a no-op that returns the existing commit, which is what
+lets an interrupted run resume.
 
 Markers are written with Arrow's file system layer, so the root may be a local path or
 any URI Arrow understands (``hdfs://``, ``s3://``, ``gs://``).
@@ -25,6 +30,15 @@ from datetime import datetime, timezone
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_TIME = "%Y%m%dT%H%M%S%f"
+
+
+@dataclass(frozen=True)
+class Part:
+    path: str
+    rows: int
 
 
 @dataclass(frozen=True)
@@ -35,6 +49,8 @@ class Commit:
     rows: int
     fmt: str
     extra: dict
+    parts: dict[str, Part] | None = None
+    schema: str | None = None
 
 
 def _arrow_uri(path: str) -> str:
@@ -55,7 +71,6 @@ class TableStore:
         self.root = root.rstrip("/")
         self._fs, self._base = pafs.FileSystem.from_uri(_arrow_uri(self.root))
 
-    # paths ------------------------------------------------------------------------------
     def _commit_dir(self, table: str) -> str:
         return f"{self._base}/{table}/_commits"
 
@@ -64,46 +79,58 @@ class TableStore:
         return f"{self.root}/{table}/data/{version}.{uuid.uuid4().hex[:8]}"
 
     # markers ----------------------------------------------------------------------------
-    def _marker(self, table: str, version: str) -> str:
-        return f"{self._commit_dir(table)}/{version}.json"
+    def _put(self, folder: str, name: str, doc: dict) -> None:
+        """Write a small document in one step: under a temporary name that is then renamed
+        where the file system can rename atomically; on object stores a single object write
+        is already atomic."""
+        self._fs.create_dir(folder, recursive=True)
+        body, final = json.dumps(doc).encode(), f"{folder}/{name}.json"
+        renames = isinstance(self._fs, (pafs.LocalFileSystem, pafs.HadoopFileSystem))
+        target = f"{folder}/.{uuid.uuid4().hex}.tmp" if renames else final
+        with self._fs.open_output_stream(target) as out:
+            out.write(body)
+        if renames:
+            self._fs.move(target, final)
+
+    def _documents(self, folder: str) -> dict[str, str]:
+        """Name -> path of the documents in ``folder``, in the order of their names."""
+        found = self._fs.get_file_info(pafs.FileSelector(folder, allow_not_found=True))
+        return {i.base_name[:-len(".json")]: i.path for i in sorted(found, key=lambda i: i.base_name)
+                if i.type == pafs.FileType.File and i.base_name.endswith(".json") and not i.base_name.startswith(".")}
+
+    def _load(self, path: str) -> dict:
+        with self._fs.open_input_stream(path) as src:
+            return json.loads(src.read().decode())
+
+    def _markers(self, table: str) -> dict[str, str]:
+        """Version -> path of its marker, the first committed first."""
+        return {name.split("~", 1)[1]: path for name, path in self._documents(self._commit_dir(table)).items()}
 
     def commit(self, table: str, version: str, path: str, rows: int, fmt: str = "parquet",
-               **extra) -> Commit:
-        """Publish ``path`` as ``version`` of ``table``.
-
-        The marker is written under a temporary name and renamed into place where the
-        file system supports an atomic rename; on object stores a single object write
-        is already atomic.
-        """
-        self._fs.create_dir(self._commit_dir(table), recursive=True)
-        body = json.dumps({"table": table, "version": version, "path": path, "rows": int(rows),
-                           "format": fmt, "committed_at": datetime.now(timezone.utc).isoformat(),
-                           "extra": extra}).encode()
-        final = self._marker(table, version)
-        if isinstance(self._fs, (pafs.LocalFileSystem, pafs.HadoopFileSystem)):
-            tmp = f"{self._commit_dir(table)}/.{version}.{uuid.uuid4().hex[:8]}.tmp"
-            with self._fs.open_output_stream(tmp) as out:
-                out.write(body)
-            self._fs.move(tmp, final)
-        else:
-            with self._fs.open_output_stream(final) as out:
-                out.write(body)
-        return Commit(table, version, path, int(rows), fmt, extra)
+               parts: dict[str, Part] | None = None, schema: T.StructType | None = None, **extra) -> Commit:
+        """Publish ``path``, or the folders of ``parts``, as ``version`` of ``table``."""
+        schema_text = schema.json() if schema is not None else None
+        now = datetime.now(timezone.utc).strftime(_TIME)
+        last = max((name.split("~", 1)[0] for name in self._documents(self._commit_dir(table))), default="")
+        # of two commits within the clock's resolution, or across a clock that was set back, the later one wins
+        time = now if now > last else f"{last}0"
+        self._put(self._commit_dir(table), f"{time}~{version}", {
+            "table": table, "version": version, "path": path, "rows": int(rows), "format": fmt,
+            "parts": None if parts is None else {name: [p.path, p.rows] for name, p in parts.items()},
+            "schema": schema_text, "extra": extra})
+        return Commit(table, version, path, int(rows), fmt, extra, parts, schema_text)
 
     def get(self, table: str, version: str | None = None) -> Commit | None:
         """The commit of ``version``, or of the newest version; None if there is none."""
-        if version is None:
-            versions = self.versions(table)
-            if not versions:
-                return None
-            version = versions[-1]
-        info = self._fs.get_file_info(self._marker(table, version))
-        if info.type != pafs.FileType.File:
+        markers = self._markers(table)
+        if version is None and markers:
+            version = list(markers)[-1]
+        if version not in markers:
             return None
-        with self._fs.open_input_stream(self._marker(table, version)) as src:
-            meta = json.loads(src.read().decode())
-        return Commit(table, version, meta["path"], meta["rows"], meta.get("format", "parquet"),
-                      meta.get("extra", {}))
+        meta = self._load(markers[version])
+        parts = meta.get("parts")
+        return Commit(table, version, meta["path"], meta["rows"], meta.get("format", "parquet"), meta.get("extra", {}),
+                      None if parts is None else {name: Part(*p) for name, p in parts.items()}, meta.get("schema"))
 
     def versions(self, table: str) -> list[str]:
         """Committed versions of ``table``, the first committed first.
@@ -111,11 +138,7 @@ class TableStore:
         The order is that of the commits, not of the names: a run that stopped and was
         resumed commits late under an early name, and is then the current one.
         """
-        sel = pafs.FileSelector(self._commit_dir(table), allow_not_found=True)
-        marks = [i for i in self._fs.get_file_info(sel)
-                 if i.type == pafs.FileType.File and i.base_name.endswith(".json")
-                 and not i.base_name.startswith(".")]
-        return [i.base_name[:-len(".json")] for i in sorted(marks, key=lambda i: (i.mtime_ns or 0, i.base_name))]
+        return list(self._markers(table))
 
     # data -------------------------------------------------------------------------------
     def stage(self, df: DataFrame, table: str, version: str, partition_by: list[str] | None = None,
@@ -156,28 +179,27 @@ class TableStore:
         if c is None:
             raise LookupError(f"table {table!r} has no committed version"
                               + (f" {version!r}" if version else ""))
+        if c.parts is not None:
+            return self.read_parts(c, c.parts)
         reader = self.spark.read.format(c.fmt).options(**(options or {}))
         if schema is not None:
             reader = reader.schema(schema)
         return reader.load(c.path)
 
+    def read_parts(self, commit: Commit, names) -> DataFrame:
+        """The rows of some parts of a version."""
+        schema = T.StructType.fromJson(json.loads(commit.schema))
+        folders = [commit.parts[name].path for name in names]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).format(commit.fmt).load(folders)
+
     def has(self, table: str, version: str | None = None) -> bool:
         return self.get(table, version) is not None
 
     # small documents (run manifests) ------------------------------------------------------
     def put_document(self, name: str, doc: dict) -> None:
-        folder = f"{self._base}/_runs"
-        self._fs.create_dir(folder, recursive=True)
-        tmp = f"{folder}/.{name}.{uuid.uuid4().hex[:8]}.tmp"
-        with self._fs.open_output_stream(tmp) as out:
-            out.write(json.dumps(doc).encode())
-        self._fs.move(tmp, f"{folder}/{name}.json")
+        self._put(f"{self._base}/_runs", name, doc)
 
     def documents(self) -> dict[str, dict]:
-        sel = pafs.FileSelector(f"{self._base}/_runs", allow_not_found=True)
-        docs = {}
-        for i in self._fs.get_file_info(sel):
-            if i.type == pafs.FileType.File and i.base_name.endswith(".json") and not i.base_name.startswith("."):
-                with self._fs.open_input_stream(i.path) as src:
-                    docs[i.base_name[:-len(".json")]] = json.loads(src.read().decode())
-        return docs
+        return {name: self._load(path) for name, path in self._documents(f"{self._base}/_runs").items()}

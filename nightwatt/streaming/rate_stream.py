@@ -10,7 +10,8 @@ where it left off: a file is processed once however often the job stops.
 * ``stream_current_rate`` keeps each equipment's current rate as streaming aggregate
   state (the same ``max(struct(connect_seq, rate1))`` as the batch job, so a late row
   with a lower sequence never displaces a higher one) and appends the keys that each
-  micro-batch changed; readers take the greatest value per key.
+  micro-batch changed, merging small appends as they gather; readers take the greatest
+  value per key. A batch replayed after a failure changes nothing.
 * ``rate_activity_by_month`` counts rows per calendar month of ``modified_at`` and rate
   code. No watermark is set: late rows count in their own month however late they come,
   and the state holds one counter per (month, code).
@@ -27,6 +28,7 @@ from nightwatt.operators.rates import active_connections, latest_rate
 from nightwatt.plans.model import MonthlyModel
 from nightwatt.session import checkpoint_root, new_run_id, source_tag, warehouse_root
 from nightwatt.sources import billing
+from nightwatt.sources.appends import append
 from nightwatt.sources.store import TableStore
 from nightwatt.sources.tables import source_path
 
@@ -97,23 +99,16 @@ def stream_rate_history_ingest(spark: SparkSession, source_dir: str, sink_path:
 CURRENT_RATE_TABLE = "current_rate_stream"
 
 
-def _store_batch(store: TableStore, table: str):
-    """foreachBatch body: store the batch as a version of its own.
-
-    A batch is always read to its end, also when it is replayed after a failure; readers
-    of the tables are not disturbed by a batch that was stored twice.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        store.write(batch, table, new_run_id())
-    return write
+def _latest(rates: DataFrame) -> DataFrame:
+    """The greatest (sequence, code) of each equipment."""
+    return (rates.groupBy("equipment_key").agg(F.max(F.struct("connect_seq", "rate1")).alias("_top"))
+            .select("equipment_key", "_top.*"))
 
 
 def stored_current_rate(store: TableStore, table: str = CURRENT_RATE_TABLE) -> DataFrame:
-    """The current rate per equipment over all batches stored so far. Each batch holds the
-    keys it changed; the current rate is their greatest (sequence, code)."""
-    paths = [store.get(table, v).path for v in store.versions(table)]
-    return (store.spark.read.parquet(*paths).groupBy("equipment_key")
-            .agg(F.max(F.struct("connect_seq", "rate1")).alias("_top")).select("equipment_key", "_top.*"))
+    """The current rate per equipment over all batches stored so far. Each part of the table
+    holds the latest rate that its batches saw; the current one is the latest of all."""
+    return _latest(store.read(table))
 
 
 def maintain_current_rate(stream: DataFrame, active: DataFrame, store: TableStore, checkpoint: str,
@@ -125,7 +120,7 @@ def maintain_current_rate(stream: DataFrame, active: DataFrame, store: TableStor
               .join(pairs, ["_loc", "_eq"], "left_semi").drop("_loc", "_eq"))
     q = (latest_rate(scoped).writeStream.outputMode("update")
          .option("checkpointLocation", checkpoint).trigger(availableNow=True)
-         .foreachBatch(_store_batch(store, table)).start())
+         .foreachBatch(lambda batch, _: append(store, batch, table, _latest)).start())
     _run(q)
 
 
@@ -153,7 +148,7 @@ def count_rate_activity(stream: DataFrame, rate_wattage: DataFrame, store: Table
                .groupBy("month_start", "bill_rate").agg(F.count(F.lit(1)).alias("rows")))
     q = (counted.writeStream.outputMode("complete")
          .option("checkpointLocation", checkpoint).trigger(availableNow=True)
-         .foreachBatch(_store_batch(store, table)).start())
+         .foreachBatch(lambda batch, _: store.write(batch, table, new_run_id())).start())
     _run(q)
 
 

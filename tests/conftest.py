@@ -4,6 +4,7 @@ import tempfile
 import pytest
 
 from nightwatt.session import WAREHOUSE_CONF, build_session
+from nightwatt.sources.store import TableStore
 
 
 def data_root() -> str:
@@ -30,3 +31,8 @@ def spark(scratch):
                "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
+
+
+@pytest.fixture
+def store(spark, scratch):
+    return TableStore(spark, tempfile.mkdtemp(prefix="store-", dir=scratch))

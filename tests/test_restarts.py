@@ -66,9 +66,10 @@ def test_export_has_one_header_line(spark, store):
     mart = spark.createDataFrame([("a,b", None), ("x\ny", ""), ('q"', " z ")], "A string, B string").repartition(3)
     back = runs.export_importer_file(store, mart, "exports/t", "v")
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, mart.collect()), key=str)
-    folder = store.get("exports/t").path.removeprefix("file:")
-    whole = "".join(open(os.path.join(folder, f), newline="").read() for f in sorted(os.listdir(folder)) if f.startswith("part-"))
-    assert whole.startswith("A,B\n") and whole.count("A,B\n") == 1
+    file = store.get("exports/t").path.removeprefix("file:")
+    whole = open(file, newline="").read()
+    assert whole.startswith("A,B\n") and whole.count("A,B\n") == 1 and len(whole.splitlines()) == 5
+    assert [f for f in os.listdir(os.path.dirname(file)) if not f.startswith(".")] == [os.path.basename(file)]
 
 
 def test_later_connection_date_wins_a_tie(spark):

@@ -114,8 +114,7 @@ def test_export_round_trip_keeps_awkward_text(spark, store):
     back = runs.export_importer_file(store, mart, "exports/t", "v1")
     assert [tuple(r) for r in back.collect()] == rows
     c = store.get("exports/t")
-    text = "".join(open(os.path.join(c.path, f), encoding="utf-8").read()
-                   for f in sorted(os.listdir(c.path)) if f.startswith("part-"))
+    text = open(c.path, encoding="utf-8").read()
     assert text.splitlines()[0] == ",".join(cols)
     assert '"L,1","5""x","", a ,,' in text
 
@@ -147,9 +146,14 @@ def test_incremental_merge_in_several_runs_equals_one_run(spark, scratch, small)
     assert len(keys) == len(set(keys))
 
 
-def test_publish_views_are_queryable(spark, small):
-    counts = {r["view_name"]: r["row_count"] for r in runs.publish_views(spark, small).collect()}
-    assert counts["rental_monthly_kwh"] == spark.sql("SELECT count(*) FROM rental_monthly_kwh").first()[0]
+def test_published_views_serve_other_sessions_and_follow_monthly_runs(spark, small, store):
+    counts = {r["view_name"]: r["row_count"] for r in runs.publish_views(spark, small, store).collect()}
+    other = spark.newSession()
+    assert counts["rental_monthly_kwh"] == other.sql("SELECT count(*) FROM rental_monthly_kwh").first()[0]
+    before = other.table("connection_info").inputFiles()
+    runs.monthly_refresh(spark, small, 3, store)
+    assert not set(before) & set(other.table("connection_info").inputFiles())
+    assert other.table("connection_info").count() == counts["connection_info"]
     assert counts["stg_connections"] == jobs.ingest_connections(spark, small).count()
     assert len(counts) == 10
 
