@@ -15,7 +15,7 @@ import argparse
 import inspect
 import sys
 
-from nightwatt.plans import jobs, runs
+from nightwatt.plans import deletions, jobs, runs
 from nightwatt.session import build_session
 from nightwatt.streaming import rate_stream
 
@@ -23,7 +23,7 @@ from nightwatt.streaming import rate_stream
 def available() -> dict:
     """Job name -> function taking (spark, source_dir, ...)."""
     found = {}
-    for module in (jobs, runs, rate_stream):
+    for module in (jobs, runs, deletions, rate_stream):
         for name, fn in vars(module).items():
             if (inspect.isfunction(fn) and fn.__module__ == module.__name__ and not name.startswith("_")):
                 sig = inspect.signature(fn)
@@ -33,6 +33,21 @@ def available() -> dict:
     return found
 
 
+def job_options(fn, month: str | None, year: int | None) -> dict:
+    """The month and year to pass to ``fn``. Reports without a month are for the month of the
+    run; jobs over past periods, whose month is a number, keep their own default."""
+    wanted = inspect.signature(fn).parameters
+    options = {}
+    if "month" in wanted:
+        if wanted["month"].annotation != "int":
+            options["month"] = month
+        elif month is not None:
+            options["month"] = int(month)
+    if "year" in wanted and year is not None:
+        options["year"] = year
+    return options
+
+
 def main(argv: list[str] | None = None) -> int:
     registry = available()
     parser = argparse.ArgumentParser(prog="nightwatt", description=__doc__,
@@ -40,6 +55,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", choices=sorted(registry))
     parser.add_argument("--source", required=True, help="folder holding the six inputs")
     parser.add_argument("--month", help="report month 1 to 12")
+    parser.add_argument("--year", type=int, help="year, for jobs over a past period")
     parser.add_argument("--out", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=0, help="print this many rows")
     parser.add_argument("--master", default=None, help="Spark master (default: as submitted)")
@@ -47,9 +63,7 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session(args.master) if args.master else build_session_submitted()
     fn = registry[args.job]
-    kwargs = {}
-    if "month" in inspect.signature(fn).parameters:
-        kwargs["month"] = args.month
+    kwargs = job_options(fn, args.month, args.year)
     df = fn(spark, args.source, **kwargs)
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightwatt.functions.text import is_lighting_tag, loose_key
 from nightwatt.operators import energy, rates
 from nightwatt.schemas import STILL_CONNECTED
+from nightwatt.sources.scratch import ScratchTables
 
 #: Radius of the sphere on which distances between lights are measured, in metres.
 EARTH_RADIUS = 6_371_000.0
@@ -68,7 +69,7 @@ def restate_rental_month(connections: DataFrame, raw_equipment: DataFrame, histo
     return energy.rental_monthly_kwh(info, rate_wattage, monthly, [month])
 
 
-def _distance():
+def metres_apart() -> Column:
     """Metres along the sphere between (_lat, _lon) and (_lat2, _lon2), by haversines."""
     lat, lat2 = F.radians("_lat"), F.radians("_lat2")
     h = (F.pow(F.sin((lat2 - lat) / 2), 2)
@@ -76,7 +77,7 @@ def _distance():
     return 2 * EARTH_RADIUS * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
 
 
-def _cell(metres: float):
+def cube_around(metres: float) -> list[Column]:
     """The cube of side ``metres`` that holds (_lat, _lon). Cubes have no seam at the
     poles or the date line, and a straight line is never longer than the way around."""
     lat, lon = F.radians("_lat"), F.radians("_lon")
@@ -84,34 +85,41 @@ def _cell(metres: float):
     return [F.floor(c * EARTH_RADIUS / metres).alias(f"_{n}") for n, c in zip("xyz", xyz)]
 
 
-def double_mapped_lights(lights: DataFrame, metres: float = 15.0) -> DataFrame:
+def placed_lights(lights: DataFrame, *columns: str) -> DataFrame:
+    """``object_id_1``, ``columns`` and the position, as ``_lat`` and ``_lon``, of the lights
+    that have a usable one."""
+    lat, lon = F.col("latitude").cast("double"), F.col("longitude").cast("double")
+    return (lights.where(lat.between(-90, 90) & lon.between(-180, 180) & ~((lat == 0) & (lon == 0)))
+            .select("object_id_1", *columns, lat.alias("_lat"), lon.alias("_lon")))
+
+
+def double_mapped_lights(lights: DataFrame, scratch: ScratchTables, metres: float = 15.0) -> DataFrame:
     """Lights with another one at most ``metres`` away, how many, and the nearest.
 
     Lights without a usable position take no part. Lights at one position are counted
     together, and only different positions in touching cubes are compared, so thousands
     of lights at one default position give no pairs.
     """
-    lat, lon = F.col("latitude").cast("double"), F.col("longitude").cast("double")
-    placed = (lights.where(lat.between(-90, 90) & lon.between(-180, 180) & ~((lat == 0) & (lon == 0)))
-              .select("object_id_1", lat.alias("_lat"), lon.alias("_lon")))
+    placed = placed_lights(lights)
     spot = ["_lat", "_lon"]
-    spots = placed.groupBy(*spot).agg(F.count(F.lit(1)).alias("_n"), F.min("object_id_1").alias("_first"))
+    # stored, so that joins know its size and can split the lights of one position
+    spots = scratch.keep(placed.groupBy(*spot).agg(F.count(F.lit(1)).alias("_n"), F.min("object_id_1").alias("_first")))
     # the second lowest id is the nearest other light of the lowest one at its position
     second = (placed.join(spots.where("_n > 1"), spot).where("object_id_1 != _first")
               .groupBy(*spot).agg(F.min("object_id_1").alias("_second")))
-    celled = spots.select("*", *_cell(metres * (1 + 1e-9) + 1e-6))
+    celled = spots.select("*", *cube_around(metres * (1 + 1e-9) + 1e-6))
     steps = F.array(*[F.lit(s) for s in (-1, 0, 1)])
     around = celled.select(F.col("_lat").alias("_lat2"), F.col("_lon").alias("_lon2"), F.col("_n").alias("_n2"),
                            F.col("_first").alias("_first2"), "_x", "_y", "_z")
     for axis in ("_x", "_y", "_z"):
         around = around.withColumn("_step", F.explode(steps)).withColumn(axis, F.col(axis) + F.col("_step")).drop("_step")
     near = (celled.join(around, ["_x", "_y", "_z"]).where("_lat != _lat2 OR _lon != _lon2")
-            .withColumn("_m", _distance()).where(F.col("_m") <= metres)
+            .withColumn("_m", metres_apart()).where(F.col("_m") <= metres)
             .groupBy(*spot).agg(F.sum("_n2").alias("_others"),
                                 F.min(F.struct(F.col("_m").alias("m"), F.col("_first2").alias("id"))).alias("_near")))
     same = F.when(F.col("_n") > 1, F.struct(F.lit(0.0).alias("m"), F.when(
         F.col("object_id_1") == F.col("_first"), F.col("_second")).otherwise(F.col("_first")).alias("id")))
-    found = spots.join(second, spot, "left").join(near, spot, "left").where("_n > 1 OR _others > 0")
+    found = scratch.keep(spots.join(second, spot, "left").join(near, spot, "left").where("_n > 1 OR _others > 0"))
     return (placed.join(found, spot)
             .withColumn("_best", F.array_min(F.array_compact(F.array(same, "_near"))))
             .select("object_id_1", (F.col("_n") - 1 + F.coalesce("_others", F.lit(0))).alias("neighbours"),

@@ -13,10 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from nightwatt.functions.text import is_lighting_tag
-from nightwatt.operators import approx, audits, energy, estimate, graph, profile, quality, rates, reports, sampling
+from nightwatt.operators import (approx, audits, energy, estimate, graph, matching, periods, profile, quality, rates,
+                                 reports, sampling, surroundings)
 from nightwatt.operators.marts import resolve_report_month
 from nightwatt.plans.model import MonthlyModel
 from nightwatt.sources import billing
+from nightwatt.sources.scratch import ScratchTables
 from nightwatt.sources.tables import read_source
 
 #: Report month used when a job is run without one, so that results do not depend on
@@ -379,4 +381,22 @@ def restate_rental_month(spark: SparkSession, source_dir: str, year: int = 2024,
 
 def double_mapped_lights(spark: SparkSession, source_dir: str, metres: float = 15.0) -> DataFrame:
     """In-scope streetlights mapped so close together that one lamp may be there twice."""
-    return audits.double_mapped_lights(energy.covered_lights(_model(spark, source_dir).street_lights), metres)
+    lights = energy.covered_lights(_model(spark, source_dir).street_lights)
+    return audits.double_mapped_lights(lights, ScratchTables(spark, "double-mapped"), metres)
+
+
+def lights_on_wrong_circuit(spark: SparkSession, source_dir: str, neighbours: int = 8) -> DataFrame:
+    """In-scope streetlights whose substation contradicts that of the lights around them."""
+    lights = energy.covered_lights(_model(spark, source_dir).street_lights)
+    return surroundings.lights_on_wrong_circuit(lights, ScratchTables(spark, "surroundings"), neighbours)
+
+
+def mistyped_equipment_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Equipment records one keystroke from ids that active connections name but nobody has."""
+    m = _model(spark, source_dir)
+    return matching.mistyped_equipment_matches(m.active, m.raw_connections, m.raw_equipment)
+
+
+def connection_rate_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which billing rate was in force for each lighting connection from when to when."""
+    return periods.connection_rate_periods(_model(spark, source_dir).raw_connections, _history_with_time(spark, source_dir))

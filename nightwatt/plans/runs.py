@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterable
+from dataclasses import replace
 from datetime import datetime, timezone
 from functools import reduce
 
@@ -23,13 +24,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nightwatt.functions.text import loose_key
-from nightwatt.operators import energy, marts, quality
+from nightwatt.operators import drift, energy, marts, periods, quality
 from nightwatt.plans import views
 from nightwatt.plans.jobs import DEFAULT_MONTH
 from nightwatt.plans.model import MonthlyModel
 from nightwatt.schemas import RAW_CONNECTIONS, RAW_EQUIPMENT, RAW_RATE_HISTORY
 from nightwatt.session import new_run_id, source_tag, warehouse_root
 from nightwatt.sources import billing
+from nightwatt.sources.appends import append
 from nightwatt.sources.buckets import BucketedTable
 from nightwatt.sources.files import write_csv_file
 from nightwatt.sources.store import TableStore
@@ -421,6 +423,79 @@ def build_street_mart(spark: SparkSession, source_dir: str, month=DEFAULT_MONTH,
     return store.read("street_mart", c.version)
 
 
+def row_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Rows that two tables with the same columns hold a different number of times.
+
+    ``change`` is 'added' where the later table holds more copies, else 'withdrawn', and
+    ``copies`` the difference. NULL equals NULL. Rows are counted before they are shuffled.
+    """
+    counted = later.withColumn("_n", F.lit(1)).unionByName(earlier.withColumn("_n", F.lit(-1)))
+    return (counted.groupBy(*[F.col(f"`{c}`") for c in later.columns]).agg(F.sum("_n").alias("_n")).where("_n != 0")
+            .select(*[F.col(f"`{c}`") for c in later.columns], F.when(F.col("_n") > 0, "added").otherwise("withdrawn").alias("change"),
+                    F.abs("_n").alias("copies")))
+
+
+def stored_row_changes(store: TableStore, table: str, earlier: str, later: str) -> DataFrame:
+    """``row_changes`` between two stored versions of a table."""
+    return row_changes(store.read(table, earlier), store.read(table, later))
+
+
+def model_as_of(spark: SparkSession, source_dir: str, moment: str) -> MonthlyModel:
+    """The model over the connections and rates written before ``moment``; equipment and
+    seeds carry no time and are taken whole."""
+    def written(name: str) -> DataFrame:
+        return read_source(spark, source_dir, name).where(F.col("modified_at") < F.lit(moment).cast("timestamp_ntz"))
+    return replace(MonthlyModel.from_sources(spark, source_dir),
+                   raw_connections=billing.ingest_connections(written("connection_master")),
+                   raw_rate_history=billing.ingest_rate_history(written("rate_history")))
+
+
+def rental_mart_changes(spark: SparkSession, source_dir: str, month=3, moment: str = "2026-07-01",
+                        store: TableStore | None = None) -> DataFrame:
+    """What the rental importer rows of a month gained and lost since ``moment``.
+
+    Stores the mart as it would have been then and as it is now, and compares the two.
+    """
+    m = marts.resolve_report_month(month)
+    store = default_store(spark, source_dir, store)
+    models = model_as_of(spark, source_dir, moment), MonthlyModel.from_sources(spark, source_dir)
+    table = f"compared/rental_m{m:02d}"
+    then, now = (materialize_mart(store, model.rental_mart(m), table, new_run_id(), m, "KWH").version for model in models)
+    return stored_row_changes(store, table, then, now)
+
+
+def settle_rental_year(spark: SparkSession, source_dir: str, year: int = 2024, store: TableStore | None = None) -> DataFrame:
+    """Store and return a past year's rental energy per location and month, to the day."""
+    store = default_store(spark, source_dir, store)
+    model = MonthlyModel.from_sources(spark, source_dir)
+    history = billing.ingest_rate_history(read_source(spark, source_dir, "rate_history"), keep_modified_at=True)
+    settled = periods.settle_rental_year(model.raw_connections, history, model.rate_wattage, model.darkness_daily, year)
+    table = f"settlements/rental_{year}"
+    return store.read(table, store.write(settled, table, new_run_id(), year=year).version)
+
+
+INPUT_PROFILES = "input_profiles"
+
+
+def monthly_input_drift(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Profile the billing rows written since the last run, add the profiles to the stored
+    ones, and compare each month with the one before, from the stored profiles alone."""
+    store = default_store(spark, source_dir, store)
+    seen = {r["measure"]: r["until"] for r in store.read(INPUT_PROFILES).groupBy("measure").agg(
+        F.max("written_until").alias("until")).collect()} if store.has(INPUT_PROFILES) else {}
+
+    def unseen(name: str, measure: str) -> DataFrame:
+        rows = read_source(spark, source_dir, name)
+        return rows.where(F.col("modified_at") > F.lit(seen[measure])) if measure in seen else rows
+
+    connections = billing.ingest_connections(unseen("connection_master", "lights"), keep_modified_at=True)
+    history = billing.ingest_rate_history(unseen("rate_history", "wattage"), keep_modified_at=True)
+    rate_wattage = MonthlyModel.from_sources(spark, source_dir).rate_wattage
+    append(store, drift.connection_profiles(connections).unionByName(drift.history_profiles(history, rate_wattage)),
+           INPUT_PROFILES, drift.merge_profiles)
+    return drift.monthly_drift(store.read(INPUT_PROFILES))
+
+
 #: CSV rules of the importer files: UTF-8, comma, NULL as an empty field, the
 #: empty string quoted, quotes doubled, and blanks kept.
 IMPORTER_CSV = {

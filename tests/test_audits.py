@@ -4,6 +4,7 @@ import math
 import random
 
 from nightwatt.operators import audits
+from nightwatt.sources.scratch import ScratchTables
 
 
 def test_sequence_gaps_and_repeats(spark):
@@ -43,5 +44,5 @@ def test_close_lights_equal_all_pairs(spark):
         near = sorted((_metres(p, q), j) for j, *q in rows if j != i and _metres(p, q) <= 15)
         if near:
             want[i] = (len(near), near[0][1], round(near[0][0], 5))
-    got = {r[0]: (r[1], r[2], round(r[3], 5)) for r in audits.double_mapped_lights(lights).collect()}
+    got = {r[0]: (r[1], r[2], round(r[3], 5)) for r in audits.double_mapped_lights(lights, ScratchTables(spark, "t")).collect()}
     assert got == want and len(want) > 20

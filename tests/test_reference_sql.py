@@ -17,6 +17,7 @@ STORED = {
     "export_rental_file": runs.export_rental_file,
     "publish_views": runs.publish_views,
     "backfill_all_months": runs.backfill_all_months,
+    "settle_rental_year": runs.settle_rental_year,
     "stream_rate_history_ingest": rate_stream.stream_rate_history_ingest,
     "stream_current_rate": rate_stream.stream_current_rate,
     "rate_activity_by_month": rate_stream.rate_activity_by_month,
