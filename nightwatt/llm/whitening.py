@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nightwatt.llm.words import to_batch
+from nightwatt.sources.scratch import ScratchTables
 
 _SUMS = T.StructType([T.StructField("row", T.IntegerType()), T.StructField("count", T.LongType()),
                       T.StructField("sums", T.ArrayType(T.DoubleType()))])
@@ -186,15 +187,31 @@ def fit(vectors: DataFrame, column: str, k: int = 8) -> Whitening:
     return Whitening(count, sums[0], values, components, float(np.trace(covariance)))
 
 
-def usable_vectors(table: DataFrame, column: str) -> DataFrame:
-    """Rows whose vector holds finite numbers only and has the most frequent length (of
-    equally frequent ones the greatest)."""
-    finite = F.forall(column, lambda c: c.isNotNull() & ~F.isnan(c.cast("double")) & (F.abs(c.cast("double")) < float("inf")))
-    table = table.where(F.col(column).isNotNull()).where(finite)
+def finite(column: str) -> Column:
+    """Whether a vector is there and holds finite numbers only."""
+    return F.col(column).isNotNull() & F.forall(column, lambda c: c.isNotNull() & ~F.isnan(c.cast("double"))
+                                                & (F.abs(c.cast("double")) < float("inf")))
+
+
+def equally_long(table: DataFrame, column: str) -> DataFrame:
+    """Rows whose vector has the most frequent length (of equally frequent ones the greatest)."""
     usual = table.groupBy(F.size(column).alias("length")).count().orderBy(F.desc("count"), F.desc("length")).first()
     return table.where(F.size(column) == usual["length"]) if usual else table
 
 
+def exact_deviation(column: str, count: int, sums: np.ndarray) -> Column:
+    """The sum of (count * x - sum)^2 over the dimensions of whole vectors x, exact; NULL
+    where it exceeds a long."""
+    @F.arrow_udf("bigint")
+    def deviation(vectors: pa.Array) -> pa.Array:
+        x = vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+        gap = count * x - sums  # wraps around like the total, which is right whenever it fits
+        about = (((x - sums / count) * count) ** 2).sum(axis=1)
+        return pa.array((gap * gap).sum(axis=1), mask=about > 9.2e18)
+
+    return deviation(column)
+
+
 def identity_error(table: DataFrame, column: str) -> float:
     """How far the covariance of whitened vectors is from the identity, at most. Their mean
     is zero, being distances from the mean."""
@@ -208,20 +225,17 @@ def whitened_embeddings(spark: SparkSession, source_dir: str, k: int = 8) -> Dat
     ``deviation`` is exact, and NULL where it exceeds a long. ``explained`` is the component's
     share of the variance.
     """
-    table = spark.read.parquet(f"{source_dir}/embeddings.parquet").select("vec_id", "embedding")
-    whole = usable_vectors(table, "embedding").select("vec_id", F.transform("embedding", lambda c: (
-        F.floor(c.cast("double") * 1024) + 100000)).alias("x"))
+    table = spark.read.parquet(f"{source_dir}/embeddings.parquet")
+    whole = equally_long(ScratchTables(spark, "whitening").keep(table.where(finite("embedding")).select(
+        "vec_id", F.transform("embedding", lambda c: F.floor(c.cast("double") * 1024) + 100000).alias("x"))), "x")
     model = fit(whole, "x", k)
     if not len(model.values):
         return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, "
                                          "explained double, identity_error double")
-    wide = "decimal(38,0)"
-    sums = F.array(*[F.lit(int(s)).cast("decimal(25,0)") for s in model.sums])
-    gaps = F.zip_with("x", sums, lambda x, s: (x.cast("decimal(18,0)") * F.lit(model.count)).cast("decimal(25,0)") - s)
-    deviation = F.aggregate(gaps, F.lit(0).cast(wide), lambda total, g: (total + g.cast("decimal(19,0)") * g.cast("decimal(19,0)")).cast(wide))
     whitened = whole.withColumn("whitened", model.apply("x"))
     error = identity_error(whitened, "whitened")
     shares = F.array(*[F.lit(float(v / model.variance)) for v in model.values])
-    return (whitened.select("vec_id", deviation.try_cast("bigint").alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    deviation = exact_deviation("x", model.count, model.sums.astype(np.int64))
+    return (whitened.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
             .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), "deviation",
                     "whitened", F.get(shares, "at").alias("explained"), F.lit(error).alias("identity_error")))
