@@ -6,6 +6,8 @@ documents with a long common prefix are neighbours. A region of such neighbours
 compared at the shallowest depth at which it is small; a region that stays large is
 compared with its most central document at every depth on the way down, so the work per
 order is linear in the number of documents even if a third of them are near copies.
+Tasks look at stretches of an order; regions that reach into several stretches share one
+center.
 
 Texts with equal shingle sets are one document from the start. Candidate links are
 confirmed on the full sets: first each document's likeliest ones, then, between documents
@@ -16,19 +18,24 @@ it and need no check.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from nightwatt.llm.words import mixed, shingles, slices, to_batch
+from nightwatt.llm.words import mixed, owners, shingles, slices, to_batch
 from nightwatt.operators.graph import connected_components
 from nightwatt.sources.scratch import ScratchTables
 
 #: Positions of a signature, two bytes each, and the sorted orders made of them.
 POSITIONS, TREES = 64, 8
+#: Bits that tell documents with equal signatures apart.
+BINS = 512
+#: Positions that rows of one region share at least, where a region spans several stretches.
+PREFIX = 2
 #: Documents that are compared all with all within one region.
 REGION = 24
 #: Rows of a sorted order looked at together.
@@ -47,11 +54,21 @@ def signatures(offsets: np.ndarray, values: np.ndarray) -> np.ndarray:
     return out
 
 
+def fine_bits(offsets: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """``BINS`` bits for every set of sorted values: one of the least value in each bin."""
+    out = np.zeros((len(offsets) - 1, BINS), bool)
+    text, bin_ = owners(offsets), (values >> np.uint64(64 - BINS.bit_length() + 1)).astype(np.int64)
+    first = np.ones(len(values), bool)
+    first[1:] = (text[1:] != text[:-1]) | (bin_[1:] != bin_[:-1])
+    out[text[first], bin_[first]] = (mixed(values[first]) & np.uint64(1)).astype(bool)
+    return np.packbits(out, axis=1)
+
+
 def signed_documents(docs: DataFrame, width: int) -> DataFrame:
-    """(id, n, content, signature) per document: the size of its shingle set, 16 bytes
-    that tell sets apart, and its signature."""
+    """(id, n, content, signature, fine) per document: the size of its shingle set, 16 bytes
+    that tell sets apart, its signature, and bits that tell equal signatures apart."""
     schema = T.StructType([docs.schema["id"], T.StructField("n", T.LongType()),
-                           T.StructField("content", T.BinaryType()), T.StructField("signature", T.BinaryType())])
+                           *[T.StructField(c, T.BinaryType()) for c in ("content", "signature", "fine")]])
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -61,11 +78,23 @@ def signed_documents(docs: DataFrame, width: int) -> DataFrame:
                         for salt in (11, 77)]
                 content = np.stack([s[offsets[1:]] - s[offsets[:-1]] for s in sums], axis=1)
                 yield to_batch([part.column("id"), np.diff(offsets), [r.tobytes() for r in content],
-                                [r.tobytes() for r in signatures(offsets, values)]], schema)
+                                [r.tobytes() for r in signatures(offsets, values)],
+                                [r.tobytes() for r in fine_bits(offsets, values)]], schema)
 
     return docs.mapInArrow(sign, schema)
 
 
+def alike_in(rows: np.ndarray, one: np.ndarray) -> np.ndarray:
+    """The share of positions in which each signature equals ``one``."""
+    return (rows == one).mean(axis=1)
+
+
+def center_of(rows: np.ndarray) -> int:
+    """The signature that agrees most with an even sample of all."""
+    some = rows[np.linspace(0, len(rows) - 1, 32).astype(int)]
+    return int(np.argmax(sum((rows == s).sum(axis=1) for s in some)))
+
+
 def region_pairs(rows: np.ndarray, least: float) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """(i, j, share of equal positions) of likely links between sorted signatures."""
     found = []
@@ -83,9 +112,8 @@ def region_pairs(rows: np.ndarray, least: float) -> list[tuple[np.ndarray, np.nd
         if high - low < 2:
             continue
         if depth:
-            some = part[np.linspace(0, len(part) - 1, 32).astype(int)]
-            center = int(np.argmax(sum((part == s).sum(axis=1) for s in some)))
-            alike = (part == part[center]).mean(axis=1)
+            center = center_of(part)
+            alike = alike_in(part, part[center])
             alike[center] = 0
             likely = np.flatnonzero(alike >= least)
             found.append((low + likely, np.full(len(likely), low + center), alike[likely]))
@@ -97,48 +125,149 @@ def region_pairs(rows: np.ndarray, least: float) -> list[tuple[np.ndarray, np.nd
     return found
 
 
-def candidate_links(signed: DataFrame, least: float) -> DataFrame:
-    """(a, b, alike), a < b: documents that lie together in some order and whose
-    signatures agree in at least ``least`` of their positions."""
-    turns = [F.struct(F.lit(t).alias("tree"), F.concat(
+def open_regions(rows: np.ndarray) -> list[tuple[int, float]]:
+    """(center, how well it agrees with the others) of the regions of sorted signatures that
+    are large or lie at an end, where they may go on. A few rows do not tell a center."""
+    cuts = np.flatnonzero((rows[1:, :PREFIX] != rows[:-1, :PREFIX]).any(axis=1)) + 1
+    edges, found = np.concatenate([[0], cuts, [len(rows)]]), []
+    for k in np.unique([0, len(edges) - 2, *np.flatnonzero(np.diff(edges) > REGION)]):
+        part = rows[edges[k]:edges[k + 1]]
+        center = center_of(part)
+        found.append((int(edges[k]) + center, float(alike_in(part, part[center]).mean()) if len(part) > REGION else 0.0))
+    return found
+
+
+def in_orders(signed: DataFrame) -> DataFrame:
+    """(id, n, region, turned): every signature once per tree, starting at the tree's position.
+    ``region`` is the tree and the first ``PREFIX`` positions."""
+    turns = [F.struct(F.lit(bytes([t])).alias("tree"), F.concat(
         F.substring("signature", 2 * t * (POSITIONS // TREES) + 1, 2 * POSITIONS),
         F.substring("signature", 1, 2 * t * (POSITIONS // TREES))).alias("turned")) for t in range(TREES)]
-    orders = signed.select("id", F.explode(F.array(*turns)).alias("o")).select("id", "o.tree", "o.turned")
-    orders = orders.repartitionByRange("tree", "turned").sortWithinPartitions("tree", "turned")
+    return signed.select("id", "n", "fine", F.explode(F.array(*turns)).alias("o")).select(
+        "id", "n", "fine", F.concat("o.tree", F.substring("o.turned", 1, 2 * PREFIX)).alias("region"), "o.turned")
+
+
+def signature_rows(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, POSITIONS)
+
+
+def neighbour_links(signed: DataFrame, least: float, percent: int) -> DataFrame:
+    """(a, b, alike) of likely links inside each stretch of each order, and, with ``region``
+    and without ``b``, the center of every region at the border of a stretch."""
+    orders = in_orders(signed).drop("fine").repartitionByRange("region", "turned").sortWithinPartitions("region", "turned")
     id_type = signed.schema["id"].dataType
-    schema = T.StructType([T.StructField("a", id_type), T.StructField("b", id_type), T.StructField("alike", T.DoubleType())])
+    schema = T.StructType([T.StructField("a", id_type), T.StructField("b", id_type), T.StructField("alike", T.DoubleType()),
+                           T.StructField("region", T.BinaryType()), T.StructField("turned", T.BinaryType())])
 
-    def compare(ids: np.ndarray, tree: np.ndarray, rows: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def compare(ids: np.ndarray, n: np.ndarray, regions: list[bytes], rows: np.ndarray) -> Iterator[pa.RecordBatch]:
+        tree = np.array([r[0] for r in regions])
+        a, b, agree = [ids[:0]], [ids[:0]], [np.zeros(0)]
         for t in np.unique(tree):
             own = np.flatnonzero(tree == t)
             for i, j, alike in region_pairs(rows[own], least):
-                x, y = ids[own[i]], ids[own[j]]
-                yield to_batch([np.minimum(x, y), np.maximum(x, y), alike], schema)
-
-    def gathered(pairs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        for p in pairs:
-            held.append(p)
-            if len(held) >= 5000:
-                yield from pa.Table.from_batches(held).combine_chunks().to_batches()
-                held = []
-        if held:
-            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+                i, j = own[i], own[j]
+                fits = 100 * np.minimum(n[i], n[j]) >= percent * np.maximum(n[i], n[j])
+                a.append(np.minimum(ids[i], ids[j])[fits])
+                b.append(np.maximum(ids[i], ids[j])[fits])
+                agree.append(alike[fits])
+            for center, score in open_regions(rows[own]):
+                at = own[center]
+                yield to_batch([ids[at:at + 1], [None], [score], [regions[at]], [rows[at].tobytes()]], schema)
+        none = pa.nulls(sum(map(len, a)))
+        yield to_batch([np.concatenate(a), np.concatenate(b), np.concatenate(agree), none, none], schema)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, tree, rows = [], [], []
+        ids, n, regions, rows = [], [], [], []
         for batch in batches:
             ids.append(batch.column("id").to_numpy(zero_copy_only=False))
-            tree.append(batch.column("tree").to_numpy(zero_copy_only=False))
-            rows.append(np.frombuffer(b"".join(batch.column("turned").to_pylist()), np.uint16).reshape(-1, POSITIONS))
-            if sum(map(len, ids)) >= STRETCH:
-                i, t, r = np.concatenate(ids), np.concatenate(tree), np.concatenate(rows)
-                yield from gathered(compare(i, t, r))
-                ids, tree, rows = [i[-REGION:]], [t[-REGION:]], [r[-REGION:]]
-        if ids:
-            yield from gathered(compare(np.concatenate(ids), np.concatenate(tree), np.concatenate(rows)))
+            n.append(batch.column("n").to_numpy(zero_copy_only=False))
+            regions += batch.column("region").to_pylist()
+            rows.append(signature_rows(batch.column("turned")))
+            if len(regions) >= STRETCH:
+                i, m, r = np.concatenate(ids), np.concatenate(n), np.concatenate(rows)
+                yield from compare(i, m, regions, r)
+                ids, n, regions, rows = [i[-REGION:]], [m[-REGION:]], regions[-REGION:], [r[-REGION:]]
+        if regions:
+            yield from compare(np.concatenate(ids), np.concatenate(n), regions, np.concatenate(rows))
+
+    return orders.mapInArrow(search, schema)
+
 
-    return orders.mapInArrow(search, schema).groupBy("a", "b").agg(F.max("alike").alias("alike"))
+@F.arrow_udf(T.BinaryType())
+def majority(groups: pa.Array) -> pa.Array:
+    """For each list of equally long bit strings, the bits that most of them have."""
+    return pa.array([np.packbits(np.mean([np.unpackbits(np.frombuffer(b, np.uint8)) for b in bits], axis=0) > 0.5).tobytes()
+                     for bits in groups.to_pylist()], pa.binary())
+
+
+@F.arrow_udf(T.IntegerType())
+def equal_bits(a: pa.Array, b: pa.Array) -> pa.Array:
+    x, y = (np.frombuffer(b"".join(c.to_pylist()), np.uint8).reshape(len(c), -1) for c in (a, b))
+    return pa.array(BINS - np.unpackbits(x ^ y, axis=1).sum(axis=1, dtype=np.int32))
+
+
+def true_centers(signed: DataFrame, likely: DataFrame) -> DataFrame:
+    """(region, center, center_n, center_turned): of the rows whose signature equals that of the
+    ``likely`` center, the one that agrees best with what most of its region has in common.
+
+    In a large group some copies have their original's signature by chance, but only the
+    original is alike to all.
+    """
+    members = in_orders(signed).join(likely, "region")
+    some = Window.partitionBy("region").orderBy(F.xxhash64("id"), "id")
+    common = (members.select("region", "id", "fine").withColumn("_n", F.row_number().over(some)).where(F.col("_n") <= 64)
+              .groupBy("region").agg(F.collect_list("fine").alias("fine")).select("region", majority("fine").alias("common")))
+    return (members.where("turned = center_turned").join(common, "region")
+            .select("region", "center_turned", "id", "n", equal_bits("fine", "common").alias("equal"))
+            .groupBy("region", "center_turned").agg(F.max(F.struct("equal", "id", "n")).alias("c"))
+            .select("region", F.col("c.id").alias("center"), F.col("c.n").alias("center_n"), "center_turned"))
+
+
+def links_to_centers(signed: DataFrame, centers: DataFrame, least: float, percent: int) -> DataFrame:
+    """(a, b, alike, id) for every row in a region of ``centers``: its link with the region's
+    center, or without a and b if the two are not alike. ``id`` is the row's own."""
+    met = in_orders(signed).join(centers, "region").where("id != center")
+    id_type = signed.schema["id"].dataType
+    schema = T.StructType([T.StructField("a", id_type), T.StructField("b", id_type), T.StructField("alike", T.DoubleType()),
+                           T.StructField("id", id_type)])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                ids, center, n, m = (batch.column(c).to_numpy() for c in ("id", "center", "n", "center_n"))
+                alike = (signature_rows(batch.column("turned")) == signature_rows(batch.column("center_turned"))).mean(axis=1)
+                no = (alike < least) | (100 * np.minimum(n, m) < percent * np.maximum(n, m))
+                yield to_batch([pa.array(np.minimum(ids, center), mask=no), pa.array(np.maximum(ids, center), mask=no), alike, ids], schema)
+
+    return met.select("id", "n", "turned", "center", "center_n", "center_turned").mapInArrow(compare, schema)
+
+
+def candidate_links(signed: DataFrame, least: float, percent: int, scratch: ScratchTables) -> DataFrame:
+    """(a, b, alike), a < b: documents that lie together in some order, whose signatures
+    agree in at least ``least`` of their positions and whose sizes allow a link.
+
+    Stretches are searched alone. A region that is large or reaches into several of them gets
+    one center for all, with which every row of it is compared; rows like none of the centers
+    they met are searched again among themselves, until none or no fewer are left.
+    """
+    links, rows, left = [], signed, None
+    while True:
+        found = scratch.keep(neighbour_links(rows, least, percent))
+        links.append(found.where("b IS NOT NULL").select("a", "b", "alike"))
+        likely = scratch.keep(found.where("b IS NULL").groupBy("region").agg(
+            F.max(F.struct("alike", "turned")).alias("c"), F.count(F.lit(1)).alias("stretches"))
+            .where("stretches > 1 OR c.alike > 0").select("region", F.col("c.turned").alias("center_turned")))
+        if likely.isEmpty():
+            break
+        centers = scratch.keep(true_centers(rows, likely))
+        met = scratch.keep(links_to_centers(rows, centers, least, percent))
+        links.append(met.where("a IS NOT NULL").select("a", "b", "alike"))
+        alone = scratch.keep(met.groupBy("id").agg(F.count("a").alias("links")).where("links = 0").select("id"))
+        before, left = left, alone.count()
+        if not left or left == before:
+            break
+        rows = signed.join(alone, "id", "left_semi")
+    return reduce(DataFrame.unionAll, links).groupBy("a", "b").agg(F.max("alike").alias("alike"))
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -176,7 +305,7 @@ def near_duplicates(docs: DataFrame, scratch: ScratchTables, width: int = 5, per
     first = scratch.keep(signed.where("n > 0").groupBy("n", "content").agg(F.min("id").alias("first")))
     distinct = scratch.keep(signed.join(first, signed["id"] == first["first"], "left_semi").dropDuplicates(["id"]))
     # 64 positions estimate the likeness to within 0.05; four times that below the bound is safe
-    links = scratch.keep(candidate_links(distinct, percent / 100 - 0.2))
+    links = scratch.keep(candidate_links(distinct, percent / 100 - 0.2, percent, scratch))
     ends = links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     needed = scratch.keep(texts.join(ends, "id", "left_semi").dropDuplicates(["id"]))
 

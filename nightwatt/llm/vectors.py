@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from nightwatt.llm.whitening import equally_long
 from nightwatt.llm.words import to_batch
 from nightwatt.sources.scratch import ScratchTables
 
@@ -81,7 +82,7 @@ class BestScores:
         front = rows @ turn[:, :self.front.shape[1]]
         rest = np.sqrt(np.maximum((rows ** 2).sum(axis=1) - (front ** 2).sum(axis=1), 0))
         bound = self.front[open_] @ front.T + np.outer(self.rest[open_], rest)
-        may = bound * (1 + 1e-9) + 1e-3 >= self.least[open_, None]
+        may = bound + np.abs(bound) * 1e-9 + 0.5 >= self.least[open_, None]  # scores are whole numbers
         for q, row in zip(open_, may):
             near = np.flatnonzero(row & (ids != self.ids[q]))
             if not len(near):
@@ -104,11 +105,11 @@ def largest_products(table: DataFrame, is_query: Column, scratch: ScratchTables,
     """(query_id, rank, id, score): the ``k`` largest integer inner products per query.
 
     Queries are the rows of ``table`` that ``is_query`` (over the column ``id``) selects;
-    candidates are all rows but the query's own id. Ties go to the smaller id. Vectors
-    with a different length than most are not expected. An empty table, or one without
-    queries, gives an empty result.
+    candidates are all rows but the query's own id, so rows that repeat an id are no
+    candidates of each other. Ties go to the smaller id. Vectors with another length than
+    most take no part. An empty table, or one without queries, gives an empty result.
     """
-    vectors = scratch.keep(usable_vectors(table, id_col, vector_col))
+    vectors = equally_long(scratch.keep(usable_vectors(table, id_col, vector_col)), "v")
     turn = rotation(vectors)
     blocks = scratch.keep(packed(vectors, BLOCK))
     queries = scratch.keep(packed(vectors.where(is_query), QUERIES).select(
