@@ -25,7 +25,7 @@ from nightwatt.sources.scratch import ScratchTables
 def _with_minimum(edges: DataFrame) -> DataFrame:
     """``edges`` (a, b) with ``low``: the smallest of a and its neighbours b."""
     low = edges.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-    return edges.join(low.repartition("low"), "a")
+    return edges.join(low.repartition("a", "low"), "a")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
