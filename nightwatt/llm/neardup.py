@@ -34,7 +34,7 @@ from nightwatt.sources.scratch import ScratchTables
 POSITIONS, TREES = 64, 8
 #: Bits that tell documents with equal signatures apart.
 BINS = 512
-#: Positions that rows of one region share at least, where a region spans several stretches.
+#: Positions that the rows of one region share in the first search; each later one doubles them.
 PREFIX = 2
 #: Documents that are compared all with all within one region.
 REGION = 24
@@ -125,10 +125,10 @@ def region_pairs(rows: np.ndarray, least: float) -> list[tuple[np.ndarray, np.nd
     return found
 
 
-def open_regions(rows: np.ndarray) -> list[tuple[int, float]]:
+def open_regions(rows: np.ndarray, prefix: int) -> list[tuple[int, float]]:
     """(center, how well it agrees with the others) of the regions of sorted signatures that
     are large or lie at an end, where they may go on. A few rows do not tell a center."""
-    cuts = np.flatnonzero((rows[1:, :PREFIX] != rows[:-1, :PREFIX]).any(axis=1)) + 1
+    cuts = np.flatnonzero((rows[1:, :prefix] != rows[:-1, :prefix]).any(axis=1)) + 1
     edges, found = np.concatenate([[0], cuts, [len(rows)]]), []
     for k in np.unique([0, len(edges) - 2, *np.flatnonzero(np.diff(edges) > REGION)]):
         part = rows[edges[k]:edges[k + 1]]
@@ -137,24 +137,25 @@ def open_regions(rows: np.ndarray) -> list[tuple[int, float]]:
     return found
 
 
-def in_orders(signed: DataFrame) -> DataFrame:
+def in_orders(signed: DataFrame, prefix: int) -> DataFrame:
     """(id, n, region, turned): every signature once per tree, starting at the tree's position.
-    ``region`` is the tree and the first ``PREFIX`` positions."""
+    ``region`` is the tree and the first ``prefix`` positions."""
     turns = [F.struct(F.lit(bytes([t])).alias("tree"), F.concat(
         F.substring("signature", 2 * t * (POSITIONS // TREES) + 1, 2 * POSITIONS),
         F.substring("signature", 1, 2 * t * (POSITIONS // TREES))).alias("turned")) for t in range(TREES)]
     return signed.select("id", "n", "fine", F.explode(F.array(*turns)).alias("o")).select(
-        "id", "n", "fine", F.concat("o.tree", F.substring("o.turned", 1, 2 * PREFIX)).alias("region"), "o.turned")
+        "id", "n", "fine", F.concat("o.tree", F.substring("o.turned", 1, 2 * prefix)).alias("region"), "o.turned")
 
 
 def signature_rows(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, POSITIONS)
 
 
-def neighbour_links(signed: DataFrame, least: float, percent: int) -> DataFrame:
+def neighbour_links(signed: DataFrame, least: float, percent: int, prefix: int, tasks: int | None) -> DataFrame:
     """(a, b, alike) of likely links inside each stretch of each order, and, with ``region``
     and without ``b``, the center of every region at the border of a stretch."""
-    orders = in_orders(signed).drop("fine").repartitionByRange("region", "turned").sortWithinPartitions("region", "turned")
+    orders = in_orders(signed, prefix).drop("fine")
+    orders = orders.repartitionByRange(*([tasks] if tasks else []), "region", "turned").sortWithinPartitions("region", "turned")
     id_type = signed.schema["id"].dataType
     schema = T.StructType([T.StructField("a", id_type), T.StructField("b", id_type), T.StructField("alike", T.DoubleType()),
                            T.StructField("region", T.BinaryType()), T.StructField("turned", T.BinaryType())])
@@ -170,7 +171,7 @@ def neighbour_links(signed: DataFrame, least: float, percent: int) -> DataFrame:
                 a.append(np.minimum(ids[i], ids[j])[fits])
                 b.append(np.maximum(ids[i], ids[j])[fits])
                 agree.append(alike[fits])
-            for center, score in open_regions(rows[own]):
+            for center, score in open_regions(rows[own], prefix):
                 at = own[center]
                 yield to_batch([ids[at:at + 1], [None], [score], [regions[at]], [rows[at].tobytes()]], schema)
         none = pa.nulls(sum(map(len, a)))
@@ -206,14 +207,14 @@ def equal_bits(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(BINS - np.unpackbits(x ^ y, axis=1).sum(axis=1, dtype=np.int32))
 
 
-def true_centers(signed: DataFrame, likely: DataFrame) -> DataFrame:
+def true_centers(signed: DataFrame, likely: DataFrame, prefix: int) -> DataFrame:
     """(region, center, center_n, center_turned): of the rows whose signature equals that of the
     ``likely`` center, the one that agrees best with what most of its region has in common.
 
     In a large group some copies have their original's signature by chance, but only the
     original is alike to all.
     """
-    members = in_orders(signed).join(likely, "region")
+    members = in_orders(signed, prefix).join(likely, "region")
     some = Window.partitionBy("region").orderBy(F.xxhash64("id"), "id")
     common = (members.select("region", "id", "fine").withColumn("_n", F.row_number().over(some)).where(F.col("_n") <= 64)
               .groupBy("region").agg(F.collect_list("fine").alias("fine")).select("region", majority("fine").alias("common")))
@@ -223,10 +224,10 @@ def true_centers(signed: DataFrame, likely: DataFrame) -> DataFrame:
             .select("region", F.col("c.id").alias("center"), F.col("c.n").alias("center_n"), "center_turned"))
 
 
-def links_to_centers(signed: DataFrame, centers: DataFrame, least: float, percent: int) -> DataFrame:
+def links_to_centers(signed: DataFrame, centers: DataFrame, least: float, percent: int, prefix: int) -> DataFrame:
     """(a, b, alike, id) for every row in a region of ``centers``: its link with the region's
     center, or without a and b if the two are not alike. ``id`` is the row's own."""
-    met = in_orders(signed).join(centers, "region").where("id != center")
+    met = in_orders(signed, prefix).join(centers, "region").where("id != center")
     id_type = signed.schema["id"].dataType
     schema = T.StructType([T.StructField("a", id_type), T.StructField("b", id_type), T.StructField("alike", T.DoubleType()),
                            T.StructField("id", id_type)])
@@ -247,26 +248,28 @@ def candidate_links(signed: DataFrame, least: float, percent: int, scratch: Scra
     agree in at least ``least`` of their positions and whose sizes allow a link.
 
     Stretches are searched alone. A region that is large or reaches into several of them gets
-    one center for all, with which every row of it is compared; rows like none of the centers
-    they met are searched again among themselves, until none or no fewer are left.
+    one center for all, with which every row of it is compared. Rows like none of the centers
+    they met are searched again among themselves, in regions that share more, until none are
+    left or all fit one stretch.
     """
-    links, rows, left = [], signed, None
+    links, rows, prefix, tasks = [], signed, PREFIX, None
     while True:
-        found = scratch.keep(neighbour_links(rows, least, percent))
+        found = scratch.keep(neighbour_links(rows, least, percent, prefix, tasks))
         links.append(found.where("b IS NOT NULL").select("a", "b", "alike"))
         likely = scratch.keep(found.where("b IS NULL").groupBy("region").agg(
             F.max(F.struct("alike", "turned")).alias("c"), F.count(F.lit(1)).alias("stretches"))
             .where("stretches > 1 OR c.alike > 0").select("region", F.col("c.turned").alias("center_turned")))
-        if likely.isEmpty():
+        if tasks or likely.isEmpty():
             break
-        centers = scratch.keep(true_centers(rows, likely))
-        met = scratch.keep(links_to_centers(rows, centers, least, percent))
+        centers = scratch.keep(true_centers(rows, likely, prefix))
+        met = scratch.keep(links_to_centers(rows, centers, least, percent, prefix))
         links.append(met.where("a IS NOT NULL").select("a", "b", "alike"))
         alone = scratch.keep(met.groupBy("id").agg(F.count("a").alias("links")).where("links = 0").select("id"))
-        before, left = left, alone.count()
-        if not left or left == before:
+        left = alone.count()
+        if not left or prefix == POSITIONS:
             break
-        rows = signed.join(alone, "id", "left_semi")
+        rows, prefix = scratch.keep(signed.join(alone, "id", "left_semi")), 2 * prefix
+        tasks = 1 if left * TREES < STRETCH else None
     return reduce(DataFrame.unionAll, links).groupBy("a", "b").agg(F.max("alike").alias("alike"))
 
 
