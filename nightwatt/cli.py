@@ -15,7 +15,7 @@ import argparse
 import inspect
 import sys
 
-from nightwatt.plans import deletions, jobs, runs
+from nightwatt.plans import deletions, incremental_mart, jobs, runs
 from nightwatt.session import build_session
 from nightwatt.streaming import rate_stream
 
@@ -23,7 +23,7 @@ from nightwatt.streaming import rate_stream
 def available() -> dict:
     """Job name -> function taking (spark, source_dir, ...)."""
     found = {}
-    for module in (jobs, runs, deletions, rate_stream):
+    for module in (jobs, runs, deletions, incremental_mart, rate_stream):
         for name, fn in vars(module).items():
             if (inspect.isfunction(fn) and fn.__module__ == module.__name__ and not name.startswith("_")):
                 sig = inspect.signature(fn)

@@ -67,6 +67,12 @@ class BucketedTable:
         return self.store.commit(self.name, version, path, sum(p.rows for p in parts.values()), parts=parts,
                                  schema=merged.schema, buckets=buckets, **notes(seen))
 
+    def beside(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the buckets that ``rows``, which have the key columns, fall into."""
+        last = self.store.get(self.name)
+        touched = self._changed(rows, last.extra["buckets"])
+        return self.store.read_parts(last, [b for b in last.parts if int(b) in touched])
+
     def _changed(self, changes: DataFrame, buckets: int) -> dict[int, int]:
         """Changed rows per touched bucket."""
         return {b: n for b, n in changes.groupBy(self._bucket(buckets)).count().collect()}
