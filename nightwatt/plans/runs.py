@@ -482,11 +482,11 @@ def monthly_input_drift(spark: SparkSession, source_dir: str, store: TableStore
     ones, and compare each month with the one before, from the stored profiles alone."""
     store = default_store(spark, source_dir, store)
     seen = {r["measure"]: r["until"] for r in store.read(INPUT_PROFILES).groupBy("measure").agg(
-        F.max("written_until").alias("until")).collect()} if store.has(INPUT_PROFILES) else {}
+        F.max("written_until").cast("string").alias("until")).collect()} if store.has(INPUT_PROFILES) else {}
 
     def unseen(name: str, measure: str) -> DataFrame:
         rows = read_source(spark, source_dir, name)
-        return rows.where(F.col("modified_at") > F.lit(seen[measure])) if measure in seen else rows
+        return rows.where(F.col("modified_at") > F.lit(seen[measure]).cast("timestamp_ntz")) if measure in seen else rows
 
     connections = billing.ingest_connections(unseen("connection_master", "lights"), keep_modified_at=True)
     history = billing.ingest_rate_history(unseen("rate_history", "wattage"), keep_modified_at=True)
