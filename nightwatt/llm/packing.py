@@ -266,6 +266,17 @@ def pack_pieces(pieces: DataFrame, key: list[str], scratch: ScratchTables, capac
     return ranked.mapInArrow(place, schema)
 
 
+def pack_with_ids(pieces: DataFrame, key: list[str], scratch: ScratchTables, capacity: int = 2048) -> DataFrame:
+    """As ``pack_pieces``, for pieces that carry their token ids or other wide columns.
+
+    Only the key and the length of a piece are ranked; its place is joined back by a row
+    number, so the ids of a common length never gather in one task.
+    """
+    kept = scratch.keep(pieces.drop("sequence_id", "offset").withColumn("_row", F.monotonically_increasing_id()))
+    placed = pack_pieces(kept.select(*dict.fromkeys([*key, "length", "_row"])), [*key, "_row"], scratch, capacity)
+    return kept.join(placed.select("_row", "sequence_id", "offset"), "_row").drop("_row")
+
+
 def packed_corpus(spark: SparkSession, source_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Where every piece of every document lies in sequences of 2048 tokens, with a
     checksum of its ids. The tokenizer defaults to the word BPE in ``TOKENIZER_DIR``."""
