@@ -18,7 +18,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nightwatt.session import source_tag, warehouse_root
+from nightwatt.sources.appends import append
 from nightwatt.sources.scratch import ScratchTables
+from nightwatt.sources.store import TableStore
 
 
 class Rule(NamedTuple):
@@ -112,6 +115,22 @@ def scan_versions(versions: DataFrame, scratch: ScratchTables, ledger: DataFrame
     return (joined.withColumn("findings", F.coalesce("_found", F.array().cast(SPANS))).drop("_at", "_blob", "_found"), fresh)
 
 
+def ledger_store(spark: SparkSession, source_dir: str) -> TableStore:
+    """Where the ledger of one source folder is stored."""
+    return TableStore(spark, f"{warehouse_root(spark).rstrip('/')}/secrets/{source_tag(source_dir)}")
+
+
+def scan_unseen(versions: DataFrame, store: TableStore, scratch: ScratchTables, rules: tuple[Rule, ...] = RULES,
+                text_col: str = "text", table: str = "ledger") -> DataFrame:
+    """``versions`` with ``findings``, as ``scan_versions`` gives them, with the ledger kept
+    in ``store``: texts that an earlier run scanned under these rules are not scanned again.
+    """
+    ledger = store.read(table) if store.has(table) else None
+    found, fresh = scan_versions(versions, scratch, ledger, rules, text_col)
+    append(store, fresh, table)
+    return found
+
+
 def redacted(text: str, findings: str, mask: str = "[SECRET]") -> Column:
     """``text`` with every finding replaced by ``mask``; findings that overlap share one."""
     done = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
@@ -133,9 +152,10 @@ def listed(findings: Column) -> Column:
 
 
 def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Secrets found in every document: counts per base kind and all spans."""
+    """Secrets found in every document: counts per base kind and all spans. Later runs scan
+    only texts that are new to the stored ledger."""
     docs = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "text")
-    found, _ = scan_versions(docs, ScratchTables(spark, "secrets"))
+    found = scan_unseen(docs, ledger_store(spark, source_dir), ScratchTables(spark, "secrets"))
     base = F.filter("findings", lambda x: x["rank"] < len(BASE_RULES))
     kinds = F.transform("findings", lambda x: x["kind"])
     counts = [F.size(F.filter(kinds, F.lit(r.kind).eqNullSafe)).cast("long").alias(f"n_{r.kind}") for r in BASE_RULES]
