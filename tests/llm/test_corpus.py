@@ -248,7 +248,45 @@ def test_licences_on_held_out_wording(spark):
 
 
 def test_stages_take_odd_and_empty_tables(spark, docs):
-    for table in (docs.drop("kept"), docs.drop("kept").limit(0)):
+    for table in (docs, docs.limit(0)):
         for name, stage in corpus_pipeline.STAGES[:-1]:
             assert stage(spark, table, "").columns == table.columns, name
             stage(spark, table, "").collect()
+        assert corpus_pipeline.STAGES[-1][1](spark, table, "").select("doc_id").distinct().count() == table.count()
+
+
+def test_stages_leave_other_columns_alone(spark, docs):
+    names = ["kept", "size", "findings", "copies", "target", "n_words", "component_id", "clean_text"]
+    good = "The council met on Monday to talk about the old bridge. Most members wanted to repair it before winter comes, since " \
+           "the only other road is long and often under water."
+    table = docs.drop("kept").unionByName(docs.sparkSession.createDataFrame([(99, good, "en", "s1", len(good))], docs.drop("kept").schema))
+    table = table.select("*", *[F.concat(F.lit(n), "doc_id").alias(n) for n in names])
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        rows = stage(spark, table, "").collect()
+        assert rows, name
+        assert all(r[n] == f"{n}{r['doc_id']}" for r in rows for n in names), name
+
+
+def test_secrets_of_known_texts_are_not_scanned_again(spark, store, scratch_tables):
+    # made-up credentials
+    rows = [(0, None), (1, "password = abcdef1"), (2, "password = abcdef1"), (3, "none")]
+    table = spark.createDataFrame(rows, "path long, text string")
+    read = lambda df: sorted((r["path"], r["spans"]) for r in df.select("path", secrets.listed(F.col("findings")).alias("spans")).collect())
+    first = read(secrets.scan_unseen(table, store, scratch_tables))
+    assert first == [(0, ""), (1, "assign:0:18"), (2, "assign:0:18"), (3, "")] and store.get("ledger").rows == 3
+    assert read(secrets.scan_unseen(table, store, scratch_tables)) == first and store.get("ledger").rows == 3
+    more = table.unionByName(spark.createDataFrame([(4, "token: abcdefgh")], table.schema))
+    assert read(secrets.scan_unseen(more, store, scratch_tables)) == [*first, (4, "assign:0:15")]
+    assert store.get("ledger").rows == 4
+
+
+def test_packing_beside_wide_columns(spark, scratch_tables):
+    rows = [(i // 2, 0, 1 + i // 2 % 9, bytes([i // 2 % 9])) for i in range(400)]  # every piece twice
+    table = spark.createDataFrame(rows, "doc_id long, piece int, length long, ids binary")
+    got = packing.pack_with_ids(table, ["doc_id", "piece"], scratch_tables, 16).collect()
+    assert Counter((r["doc_id"], bytes(r["ids"])) for r in got) == Counter((r[0], r[3]) for r in rows)
+    filled = Counter()
+    for r in sorted(got, key=lambda r: (r["sequence_id"], r["offset"])):
+        assert r["offset"] == filled[r["sequence_id"]]
+        filled[r["sequence_id"]] += r["length"]
+    assert len(filled) == -(-sum(r[2] for r in rows) // 16)
