@@ -4,7 +4,11 @@ Lists of known hosts and paths decide some urls. The others are judged by the co
 they keep: per host, the paths form a tree in which positions that take ever new values
 (ids, slugs, dates) become wildcards, and branches whose known urls are bad equally often
 are merged. What is left are a few templates per host, and a template is rejected if the
-known urls in it are bad often enough, smoothed by the rate of its host.
+known urls in it are bad often enough, smoothed by the rate of its host, and that by the
+rate of the site that the host belongs to.
+
+Where nobody has labelled pages, ``page_label`` does so from the page itself: by words that
+such hosts carry in their names, and by the share of symbols in the text.
 
 The tree is built level by level from counts per distinct path, so the hottest host costs
 as many rows as it has distinct paths, not pages.
@@ -39,6 +43,25 @@ KNOWN_SECTIONS = (
 )
 
 
+#: Words in a host's name that tell of gambling, sex, quack medicine, spam or tracking.
+FLAGGED_WORDS = ("ads", "adult", "adserver", "bet", "bets", "betting", "casino", "escort", "gambling", "jackpot", "pills",
+                 "poker", "porn", "slots", "spam", "tracker", "viagra", "xxx")
+
+
+def page_label(host: str, html: str, symbols: float = 0.5) -> Column:
+    """1 for a bad page, 0 for a good one, NULL where nothing is known.
+
+    A page is bad if its host's name has one of ``FLAGGED_WORDS`` as a word of its own, or if
+    its text, without markup, has ``symbols`` or more symbols a word. A page with a NULL or
+    wordless text is known by its host only.
+    """
+    flagged = F.col(host).rlike(r"(^|[^a-z0-9])(" + "|".join(FLAGGED_WORDS) + r")([^a-z0-9]|$)")
+    visible = F.regexp_replace(F.regexp_replace(
+        F.col(html), r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->", " "), "<[^>]*>", " ")
+    words = F.regexp_count(visible, F.lit(r"\S+"))
+    return F.when(flagged, 1).when(words > 0, (F.regexp_count(visible, F.lit(r"[#*$%|<>]")) >= symbols * words).cast("int"))
+
+
 def host_and_path(url: str) -> tuple[Column, Column]:
     """Host (A-Z lower-cased) and path of a url; both empty for NULL or without ``://``."""
     pattern = r"^(?s:.*?)://([^/?#]*)([^?#]*)"
@@ -56,7 +79,7 @@ def longest_rule(rules: tuple[HostRule, ...], host: str = "host", path: str = "p
     return cases
 
 
-def path_templates(paths: DataFrame, scratch: ScratchTables, levels: int = 6, variable: int = 8,
+def path_templates(paths: DataFrame, scratch: ScratchTables, levels: int | None = 6, variable: int = 8,
                    alike: float = 2.0) -> DataFrame:
     """(host, path, template, known, bad) with a row per distinct host and path.
 
@@ -64,18 +87,23 @@ def path_templates(paths: DataFrame, scratch: ScratchTables, levels: int = 6, va
     first ``levels`` positions, a segment becomes ``*`` if its parent has ``variable`` or
     more different segments there, at most two distinct paths each; else, segments with known pages whose bad
     rate is within ``alike`` standard errors of their parent's are merged into ``~``. Deeper
-    positions are one ``**``.
+    positions are one ``**``; with ``levels`` None there are none, at the cost of a pass per
+    position of the longest path.
     """
     counted = paths.groupBy("host", "path").agg(F.sum("known").alias("known"), F.sum("bad").alias("bad"))
     tree = scratch.keep(counted.withColumn("template", F.lit(""))
                         .withColumn("_rest", F.slice(F.split("path", "/"), 2, 1 << 30)))
+    if levels is None:
+        levels = tree.agg(F.max(F.size("_rest"))).first()[0] or 0
     for level in range(1, levels + 1):
         segment = F.get("_rest", F.lit(level - 1))
         here = tree.withColumn("_seg", segment)
         nodes = here.where(F.col("_seg").isNotNull()).groupBy("host", "template", "_seg").agg(
             F.count(F.lit(1)).alias("_n"), F.sum("known").alias("_known"), F.sum("bad").alias("_bad"))
-        parents = nodes.groupBy("host", "template").agg(
-            F.count(F.lit(1)).alias("_kids"), F.sum("_n").alias("_all"), F.sum("_known").alias("_pknown"), F.sum("_bad").alias("_pbad"))
+        nodes = scratch.keep(nodes)
+        # stored, so that Spark sees how small it is and a host with most paths need not meet in one task
+        parents = scratch.keep(nodes.groupBy("host", "template").agg(
+            F.count(F.lit(1)).alias("_kids"), F.sum("_n").alias("_all"), F.sum("_known").alias("_pknown"), F.sum("_bad").alias("_pbad")))
         rate = F.col("_pbad") / F.col("_pknown")
         error = F.sqrt(F.greatest(rate * (1 - rate), F.lit(1e-9)) / F.col("_known"))
         near = (F.col("_known") > 0) & (F.abs(F.col("_bad") / F.col("_known") - rate) <= alike * error)
@@ -93,14 +121,22 @@ def path_templates(paths: DataFrame, scratch: ScratchTables, levels: int = 6, va
 
 def template_verdicts(templates: DataFrame, prior: float = 4.0, reject_at: float = 0.7, least: int = 3) -> DataFrame:
     """(host, template, purity, verdict): ``purity`` is the share of bad pages among the
-    known ones, smoothed by ``prior`` pages at the host's rate. Templates with fewer than
-    ``least`` known pages are allowed."""
-    hosts = templates.groupBy("host").agg((F.sum("bad") / F.greatest(F.sum("known"), F.lit(1))).alias("_host_rate"))
-    groups = templates.groupBy("host", "template").agg(F.sum("known").alias("known"), F.sum("bad").alias("bad"))
+    known ones, smoothed by ``prior`` pages at the host's rate. A host's rate is smoothed in
+    the same way by that of its site, the last three parts of its name, so hosts with few
+    known pages borrow from their neighbours. Templates of sites with fewer than ``least``
+    known pages, and those without any evidence, are allowed."""
+    site = F.regexp_extract("host", r"([^.]*(\.[^.]*){0,2})$", 1)
+    counts = [F.sum("known").alias("known"), F.sum("bad").alias("bad")]
+    hosts = templates.groupBy("host").agg(*counts).withColumn("_site", site)
+    sites = hosts.groupBy("_site").agg(F.sum("known").alias("_site_known"), F.sum("bad").alias("_site_bad"))
+    site_rate = F.col("_site_bad") / F.greatest("_site_known", F.lit(1))
+    hosts = hosts.join(sites, "_site").select(
+        "host", "_site_known", ((F.col("bad") + prior * site_rate) / (F.col("known") + prior)).alias("_host_rate"))
+    groups = templates.groupBy("host", "template").agg(*counts)
     purity = (F.col("bad") + prior * F.col("_host_rate")) / (F.col("known") + prior)
     return groups.join(hosts, "host").select(
         "host", "template", purity.alias("purity"),
-        F.when((F.col("known") >= least) & (purity >= reject_at), "block").otherwise("allow").alias("verdict"))
+        F.when((F.col("_site_known") >= least) & (purity >= reject_at), "block").otherwise("allow").alias("verdict"))
 
 
 def judge_urls(pages: DataFrame, scratch: ScratchTables, rules: tuple[HostRule, ...] = KNOWN_SECTIONS,
@@ -130,6 +166,9 @@ def judge_urls(pages: DataFrame, scratch: ScratchTables, rules: tuple[HostRule,
 
 
 def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Verdict and template of every crawled page."""
-    pages = spark.read.parquet(f"{source_dir}/pages.parquet").select("page_id", "url")
-    return judge_urls(pages, ScratchTables(spark, "urls")).select("page_id", "host", "path", "rule", "verdict", "template")
+    """Verdict and template of every crawled page; pages are labelled by what they hold."""
+    pages = spark.read.parquet(f"{source_dir}/pages.parquet").select("page_id", "url", "html")
+    labelled = pages.withColumn("host", host_and_path("url")[0]).select("page_id", "url", page_label("host", "html").alias("bad"))
+    scratch = ScratchTables(spark, "urls")
+    return judge_urls(scratch.keep(labelled), scratch, bad="bad").select(
+        "page_id", "host", "path", "rule", "verdict", "template")

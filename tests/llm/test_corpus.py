@@ -195,6 +195,26 @@ def test_url_rules_and_templates(spark, scratch_tables):
     assert got[12]["verdict"] == "block" and got[12]["template"] == "/ads/*" and got[50]["verdict"] == "allow"
 
 
+def test_pages_are_labelled_by_host_and_text(spark):
+    # made-up pages
+    rows = [("m.casino-win.test", None, 1), ("betty.test", None, None), ("a.test", "<p>plain words here</p>", 0), ("a.test", "", None),
+            ("a.test", "<script>var a='###';</script><!-- *** --><p>fine words</p>", 0), ("a.test", "<b>w### o*** r$$$</b>", 1)]
+    table = spark.createDataFrame(rows, "host string, html string, want int")
+    assert [r[0] for r in table.select(urls.page_label("host", "html")).collect()] == [r[2] for r in rows]
+
+
+def test_few_pages_borrow_from_their_site(spark, scratch_tables):
+    rows = [(i, f"http://m{i % 9}.pills.site.test/en/{i}", 1) for i in range(18)] + [(90, "http://new.pills.site.test/x", None)]
+    rows += [(100 + i, f"http://good.org/a/b/c/d/e/f/g/{i}", int(i == 0)) for i in range(9)] + [(120, "http://lone.org/en/1", 1)]
+    table = spark.createDataFrame(rows, "page_id long, url string, bad int")
+    got = {r["page_id"]: r["verdict"] for r in urls.judge_urls(table, scratch_tables, bad="bad").collect()}
+    assert {i for i, v in got.items() if v == "block"} == {*range(18), 90}
+    paths = table.select(*[c.alias(n) for c, n in zip(urls.host_and_path("url"), ("host", "path"))], F.lit(1).alias("known"), F.lit(0).alias("bad"))
+    exact = urls.path_templates(paths, scratch_tables, levels=None)
+    assert exact.count() == len(rows) and exact.where("template LIKE '%**'").count() == 0
+    assert urls.judge_urls(table.limit(0), scratch_tables, bad="bad").count() == 0
+
+
 def test_secrets_and_ledger(spark, scratch_tables):
     # made-up credentials
     rows = [(0, None), (1, "secret=token: abcdefgh"), (2, "é😀 password = \"abcdef1\" end"), (3, "AKIA" + "Q" * 16), (4, "AKIA" + "Q" * 16)]
