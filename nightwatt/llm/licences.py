@@ -3,12 +3,14 @@
 A logistic regression over hashed one- and two-word features sorts each paragraph into a
 licence family or none. It is trained by the driver on worded variations of the notices
 below and on paragraphs of a bounded sample of the corpus; how sure it must be is set on
-held-out paragraphs, and whatever is less sure is unknown. A prediction counts only if
-the paragraph also shares enough words in sequence with a notice of that family.
+held-out paragraphs. A prediction counts only if the paragraph also shares enough words in
+sequence with a notice of that family. A paragraph that is surely about a licence, but of no
+family that can be confirmed, is reported as ``unknown`` if it is worded like a notice.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,19 +24,32 @@ from nightwatt.llm.words import owners, runs, slices, split_words, to_batch, wor
 
 #: Notices as projects put them at the head of a file, by family.
 NOTICES = {
-    "MIT": ("released under the mit license.", "licensed under the mit license.",
+    "MIT": ("mit license", "spdx-license-identifier: mit",
+            "released under the mit license.", "licensed under the mit license.",
             "permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    "Apache-2.0": ("licensed under the apache license, version 2.0.",
+    "Apache-2.0": ("apache license", "spdx-license-identifier: apache-2.0",
+                   "licensed under the apache license, version 2.0.",
                    "you may not use this file except in compliance with the license."),
-    "GPL": ("this work is licensed under the gnu general public license, version 3.",
+    "GPL": ("gnu general public license", "spdx-license-identifier: gpl-3.0-or-later",
+            "this work is licensed under the gnu general public license, version 3.",
             "you can redistribute it and/or modify it under the terms of the gnu general public license"),
-    "BSD": ("redistribution and use in source and binary forms, with or without modification, are permitted",
+    "LGPL": ("gnu lesser general public license", "spdx-license-identifier: lgpl-2.1-or-later",
+             "you can redistribute it and/or modify it under the terms of the gnu lesser general public license"),
+    "ISC": ("isc license", "spdx-license-identifier: isc",
+            "permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    "EPL-2.0": ("eclipse public license", "spdx-license-identifier: epl-2.0",
+                "made available under the terms of the eclipse public license 2.0"),
+    "BSD": ("spdx-license-identifier: bsd-3-clause",
+            "redistribution and use in source and binary forms, with or without modification, are permitted",
             "released under the bsd license."),
     "MPL-2.0": ("this source code form is subject to the terms of the mozilla public license, v. 2.0.",),
     "CC-BY-NC": ("licensed under cc by-nc 4.0.",
                  "licensed under a creative commons attribution-noncommercial 4.0 international license."),
     "CC-BY": ("licensed under cc by 4.0.", "licensed under a creative commons attribution 4.0 international license."),
     "reserved": ("all rights reserved.",),
+    # how notices are worded, whatever the licence is called
+    "unknown": ("licensed under the license", "licensed under the public license, version",
+                "released under the terms of the license", "distributed under the terms of the license agreement"),
 }
 FAMILIES = list(NOTICES)
 FEATURES = 1 << 16
@@ -42,7 +57,7 @@ FEATURES = 1 << 16
 
 def features(paragraphs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """(paragraph, feature) of every word and every two words in a row."""
-    offsets, words = split_words(pc.utf8_lower(paragraphs))
+    offsets, words = split_words(pc.replace_substring_regex(pc.utf8_lower(paragraphs), r"[^\pL\pN]+", " "))
     hashes = word_hashes(words)
     start, pairs = runs(hashes, offsets, 2)
     text = owners(offsets)
@@ -96,22 +111,27 @@ def train(others: list[str], variations: int = 60, rounds: int = 200, seed: int
             model.weights[:, c] += 0.5 * np.bincount(feature, error[text, c], FEATURES).astype(np.float32) / 10
     rest = np.flatnonzero(held & (np.array(labels) == len(FAMILIES)))
     if len(rest):
-        wrong = model.probabilities(pa.array([texts[i] for i in rest], pa.string()))[:, :-1].max(axis=1)
+        wrong = model.probabilities(pa.array([texts[i] for i in rest], pa.string()))[:, :-1].sum(axis=1)
         model.sure = float(np.clip(wrong.max() + 0.05, 0.5, 0.9))
     return model
 
 
+def word_pairs(text: str) -> set[tuple[str, str]]:
+    """Every two words in a row, punctuation and case ignored."""
+    words = re.findall(r"[^\W_]+", text.lower())
+    return set(zip(words, words[1:]))
+
+
 def notice_share(paragraph: str, family: str) -> float:
     """The largest share of a notice's word pairs that ``paragraph`` has, over the
     notices of ``family``."""
-    pairs = lambda t: set(zip(t.split(), t.split()[1:]))
-    own = pairs(paragraph.lower())
-    return max(len(own & pairs(n)) / max(1, len(pairs(n))) for n in NOTICES[family])
+    own = word_pairs(paragraph)
+    return max(len(own & word_pairs(n)) / max(1, len(word_pairs(n))) for n in NOTICES[family])
 
 
 def find_licences(docs: DataFrame, model: ParagraphModel, confirm: float = 0.6, text_col: str = "text") -> DataFrame:
     """``docs`` without the text, with ``licences``: the paragraph (line, from 0), family
-    and probability of every confirmed notice.
+    and probability of every confirmed notice; for ``unknown``, the probability of any licence.
 
     NULL and empty texts have none; repeated rows are judged alike; a column named
     ``licences`` is replaced; an empty table gives an empty result.
@@ -129,12 +149,16 @@ def find_licences(docs: DataFrame, model: ParagraphModel, confirm: float = 0.6,
                 lines, offsets = lists.flatten(), lists.offsets.to_numpy() - lists.offsets[0].as_py()
                 sure = model.probabilities(lines)[:, :-1]
                 rows: list[list[dict]] = [[] for _ in range(len(part))]
-                for i in np.flatnonzero(sure.max(axis=1) >= model.sure):
-                    family = FAMILIES[int(sure[i].argmax())]
-                    if notice_share(lines[int(i)].as_py(), family) >= confirm:
+                for i in np.flatnonzero(sure.sum(axis=1) >= model.sure):
+                    line, family = lines[int(i)].as_py(), FAMILIES[int(sure[i].argmax())]
+                    # a notice that names another licence is closest to the wording without a name
+                    named = sure[i].max() >= model.sure and notice_share(line, family) >= max(confirm, notice_share(line, "unknown"))
+                    if not named:
+                        family = "unknown"
+                    if named or notice_share(line, family) >= confirm:
                         doc = int(np.searchsorted(offsets, i, side="right")) - 1
                         rows[doc].append({"paragraph": int(i - offsets[doc]), "family": family,
-                                          "probability": float(sure[i].max())})
+                                          "probability": float(sure[i].max() if named else sure[i].sum())})
                 yield to_batch([*[part.column(c) for c in kept], rows], schema)
 
     return docs.mapInArrow(scan, schema)

@@ -267,6 +267,19 @@ def test_licences_on_held_out_wording(spark):
     assert got == {0: [(1, "Apache-2.0")], 1: [(0, "MIT")], 2: [], 3: [], 4: []}
 
 
+def test_licence_headings_and_unknown_licences(spark):
+    model = licences.train([PLAIN.format(i) for i in range(300)])
+    # the last two licences are made up for the test
+    want = {"MIT License": "MIT", "SPDX-License-Identifier: MIT": "MIT", "Apache License": "Apache-2.0",
+            "GNU GENERAL PUBLIC LICENSE": "GPL", "GNU Lesser General Public License": "LGPL", "ISC License": "ISC",
+            "Eclipse Public License - v 2.0": "EPL-2.0", "This work is licensed under the Zorblax Public License, version 2.": "unknown",
+            "Distributed under the terms of the Quillfeather License Agreement.": "unknown",
+            "She renewed her driving license on Monday.": None}
+    table = spark.createDataFrame([(t,) for t in want], "text string").withColumn("title", F.col("text"))
+    got = {r["title"]: r["licences"][0]["family"] if r["licences"] else None for r in licences.find_licences(table, model).collect()}
+    assert got == want
+
+
 def test_stages_take_odd_and_empty_tables(spark, docs):
     for table in (docs, docs.limit(0)):
         for name, stage in corpus_pipeline.STAGES[:-1]:
