@@ -6,9 +6,10 @@ the conversation's system turn and repeats as many of the turns before it as fit
 history budget. Repeated turns are context only: each assistant turn is a training target
 exactly once.
 
-Turns are gathered in blocks of ``BLOCK`` turn numbers, then by window, never by
-conversation, so a conversation may be as long as the whole table. A window also ends
-where a block ends.
+Turns are gathered in blocks of turn numbers, never by conversation, so a conversation
+may be as long as the whole table. Where the windows of a block lie depends on token
+counts and on the last few turns before it; only these are brought together by
+conversation, so texts are shuffled once.
 
 The template marks turns with control strings. Wherever such a string, or one of the
 common chat templates, occurs inside a text, a backslash is put after its first
@@ -18,9 +19,6 @@ that are already there, which makes the escape reversible.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +26,7 @@ TURN, TEXT, END = "<|turn|>", "<|text|>", "</s>"
 #: Blocks of characters of which some take more bytes, at most 8, once composed and lower-cased.
 GROWING = (r"[\x{130}\x{23A}\x{23E}\x{344}\x{958}-\x{95F}\x{9DC}-\x{9DF}\x{A33}-\x{A5E}\x{B5C}\x{B5D}\x{F43}-\x{FB9}"
            r"\x{2ADC}\x{FA6C}-\x{FAD7}\x{FB1D}-\x{FB4E}\x{1D15E}-\x{1D1C0}]")
-#: Turn numbers that are cut into windows together.
+#: Turn numbers that are cut into windows together, unless the caller says otherwise.
 BLOCK = 1024
 #: What follows the first character, < or [, of a control string.
 TAILS = r"(?=\||/?s>|/?INST\]|/?SYS>>)"
@@ -48,19 +46,68 @@ def most_tokens(text: Column) -> Column:
     return F.octet_length(text) + 8 * F.regexp_count(text, F.lit(GROWING))
 
 
-def block_of(turn: Column) -> Column:
-    """The block of a turn number; NULL comes before all others."""
-    return F.coalesce(F.floor(turn / BLOCK).cast("long"), F.lit(-(1 << 62)))
+def last_fitting(turns: Column, room: int) -> Column:
+    """How many of the last ``turns`` hold at most ``room`` tokens together."""
+    start = F.struct(F.lit(0).cast("long").alias("sum"), F.lit(0).alias("n"))
+    return F.aggregate(F.reverse(turns), start, lambda s, t: F.struct(
+        (s["sum"] + t["tokens"]).alias("sum"), (s["n"] + (s["sum"] + t["tokens"] <= room).cast("int")).alias("n")),
+        lambda s: s["n"])
+
+
+def last(turns: Column, n: Column) -> Column:
+    return F.slice(turns, F.size(turns) - n + 1, n)
 
 
-def matched(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
-    """Inner join on ``keys``, where NULL equals NULL."""
-    right = right.withColumnsRenamed({k: f"_{k}" for k in keys})
-    return left.join(right, reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])).drop(*[f"_{k}" for k in keys])
+def cut_blocks(blocks: DataFrame, budget: int, history: int) -> DataFrame:
+    """Where the windows of every block lie, without the block's texts.
+
+    Per conversation and block: ``head`` (the system turn, or NULL), ``skip`` (1 if the
+    block begins with it), ``past`` (turns of earlier blocks that may be repeated) and
+    ``cuts``: each window's number and its places in ``past`` and the block's turns,
+    with ``since`` for the first repeated turn, ``begin`` for the first new one and
+    ``end`` behind the last.
+    """
+    fits = last_fitting(F.col("turns"), history)
+    # the turn that no longer fits goes along without its text: no older turn is repeated
+    tail = F.transform(last("turns", F.least(F.size("turns"), F.col("fits") + 1)), lambda t, i: F.struct(
+        t["role"].alias("role"), F.when((i > 0) | (F.col("fits") == F.size("turns")), t["text"]).alias("text"), t["tokens"].alias("tokens")))
+    first = F.element_at("turns", 1)
+    ends = blocks.withColumn("fits", fits).select(
+        "conv", "block", F.transform("turns", lambda t: t["tokens"]).alias("tokens"), tail.alias("tail"),
+        F.when(first["role"] == "system", F.struct(first["text"].alias("text"), first["tokens"].alias("tokens"))).alias("opening"))
+
+    conversation = Window.partitionBy("conv").orderBy("block")
+    whole = conversation.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ends = ends.select("*", F.first("opening").over(conversation).alias("head"), F.row_number().over(conversation).alias("nth"),
+                       F.sum(F.size("tokens")).over(whole).alias("n_turns"))
+    ends = ends.withColumn("skip", (F.col("head").isNotNull() & (F.col("nth") == 1)).cast("int"))
+    # a tail as long as its block holds the system turn too, which every window has anyway
+    ends = ends.withColumn("tail", F.when(F.size("tail") == F.size("tokens"), F.slice("tail", F.col("skip") + 1, F.size("tail"))).otherwise(F.col("tail")))
+    earlier = F.flatten(F.collect_list("tail").over(conversation.rowsBetween(-max(history, 1), -1)))
+    ends = ends.withColumn("past", earlier).withColumn("past", last("past", last_fitting(F.col("past"), history)))
+
+    # sums[i]: the tokens before turn i of the past and the block together
+    tokens = F.concat(F.transform("past", lambda t: t["tokens"]), F.slice("tokens", F.col("skip") + 1, F.size("tokens")))
+    ends = ends.withColumn("sums", F.aggregate(tokens, F.array(F.lit(0).cast("long")), lambda s, t: F.concat(s, F.array(F.element_at(s, -1) + t))))
+    n_past, n_all, at = F.size("past"), F.size("sums") - 1, lambda i: F.get("sums", i)
+    room = F.greatest(F.lit(1), F.lit(budget - history) - F.coalesce("head.tokens", F.lit(0)))
+
+    def step(begins: Column, i: Column) -> Column:
+        begin = at(F.element_at(begins, -1))
+        return F.when((at(i + 1) - begin > room) & (at(i) > begin), F.concat(begins, F.array(i))).otherwise(begins)
+
+    begins = (F.when(n_all > n_past, F.aggregate(F.sequence(n_past, n_all - 1), F.array(n_past), step))
+              .when(F.col("n_turns") == 1, F.array(F.lit(0))).otherwise(F.array().cast("array<int>")))
+    ends = ends.withColumn("begins", begins)
+    before = F.coalesce(F.sum(F.size("begins")).over(conversation.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).cast("int")
+    cuts = F.transform("begins", lambda p, i: F.struct(
+        (F.col("n_before") + i).alias("window"), p.alias("begin"), F.coalesce(F.get("begins", i + 1), n_all).alias("end"),
+        (p - F.size(F.filter(F.slice("sums", 1, p), lambda x: at(p) - x <= history))).alias("since")))
+    return ends.withColumn("n_before", before).select("conv", "block", "head", "skip", "past", cuts.alias("cuts"))
 
 
 def format_windows(conversations: DataFrame, budget: int = 2048, history: int = 512,
-                   count_tokens=most_tokens) -> DataFrame:
+                   count_tokens=most_tokens, block: int = BLOCK) -> DataFrame:
     """One row per window of every conversation.
 
     ``conversations`` has a row per turn: conv_id, turn, role, text. Turns are taken in
@@ -72,66 +119,36 @@ def format_windows(conversations: DataFrame, budget: int = 2048, history: int =
     A window holds at most ``budget`` tokens, of which at most ``history`` are repeated
     turns besides the system turn; only a turn that exceeds the room by itself makes a
     larger window, since turns are never cut. ``count_tokens`` counts a turn as it is
-    written, control strings included; the default never counts too few, so windows hold
-    fewer real tokens than ``budget``, and an exact count fills them better. Other columns are ignored. An empty table
+    written, control strings included, and gives at least 1; the default never counts too few, so windows hold
+    fewer real tokens than ``budget``, and an exact count fills them better.
+
+    One task holds the turns of ``block`` turn numbers at a time, and a window ends where
+    they end. With a ``block`` above the highest turn number no window ends early, and
+    memory must hold the longest conversation. Other columns are ignored. An empty table
     gives an empty result.
     """
-    text = F.coalesce("text", F.lit(""))
-    written = F.concat(F.lit(TURN), escaped(F.coalesce("role", F.lit(""))), F.lit(TEXT), escaped(text), F.lit(END))
-    rows = conversations.select("conv_id", block_of(F.col("turn")).alias("block"), F.struct(
-        "turn", F.coalesce("role", F.lit("")).alias("role"), text.alias("text"),
-        count_tokens(written).cast("long").alias("tokens")).alias("t"))
-    opens = F.col("first.role") == "system"
-    heads = rows.groupBy("conv_id").agg(F.min("t").alias("first"), F.count("*").alias("n_turns")).select(
-        "conv_id", "n_turns", opens.cast("int").alias("n_head"), F.when(opens, F.col("first.tokens")).otherwise(0).alias("head_tokens"),
-        block_of(F.col("first.turn")).alias("head_block"), F.when(opens, F.col("first.text")).alias("head_text"))
-    blocks = rows.groupBy("conv_id", "block").agg(F.sort_array(F.collect_list("t")).alias("turns"))
-    blocks = matched(blocks, heads.drop("head_text", "n_turns"), "conv_id")
-    room = F.greatest(F.lit(1), F.lit(budget - history) - F.col("head_tokens"))
-
-    # spans: the prefix sum at which a turn's window began tells the window
-    start = F.struct(F.lit(0).cast("long").alias("sum"), F.lit(0).cast("long").alias("base"), F.lit(0).alias("window"),
-                     F.array().cast("array<struct<window:int,before:bigint>>").alias("cut"))
-
-    def step(s: Column, t: Column) -> Column:
-        after = s["sum"] + t["tokens"]
-        new = (after - s["base"] > F.col("_room")) & (s["sum"] > s["base"])
-        window = s["window"] + new.cast("int")
-        return F.struct(after.alias("sum"), F.when(new, s["sum"]).otherwise(s["base"]).alias("base"), window.alias("window"),
-                        F.concat(s["cut"], F.array(F.struct(window.alias("window"), s["sum"].alias("before")))).alias("cut"))
-
-    skipped = F.when(F.col("block") == F.col("head_block"), F.col("n_head")).otherwise(0)
-    body = F.slice("turns", skipped + 1, F.greatest(F.size("turns") - skipped, F.lit(0)))
-    blocks = (blocks.withColumn("_room", room).withColumn("body", body).where(F.size("body") > 0)
-              .withColumn("cut", F.aggregate("body", start, step, lambda s: s["cut"])))
-
-    # what the blocks before hold makes windows and sums count through the conversation
-    earlier = Window.partitionBy("conv_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    before = lambda c: F.coalesce(F.sum(c).over(earlier), F.lit(0))
-    sizes = blocks.select("conv_id", "block", (F.element_at("cut", -1)["window"] + 1).alias("n"),
-                          F.aggregate("body", F.lit(0).cast("long"), lambda s, t: s + t["tokens"]).alias("sum"))
-    offsets = sizes.select("conv_id", "block", before("n").cast("int").alias("n_before"), before("sum").alias("sum_before"))
-    turns = matched(blocks.select("conv_id", "block", F.posexplode(F.arrays_zip("body", "cut")).alias("at", "x")), offsets, "conv_id", "block")
-    turns = turns.select("conv_id", (F.col("n_before") + F.col("x.cut.window")).alias("window"),
-                         (F.col("sum_before") + F.col("x.cut.before")).alias("before"),
-                         F.struct("block", "at", F.col("x.body.role").alias("role"), F.col("x.body.text").alias("text")).alias("t"))
-
-    # a window begins at most ``history`` after a turn that it repeats: in the same stretch or the next
-    stretch = lambda c: F.floor(F.col(c) / max(history, 1))
-    begins = turns.groupBy("conv_id", "window").agg(F.min("before").alias("begins")).where("window > 0")
-    near = turns.withColumnRenamed("window", "own").withColumn("stretch", F.explode(F.array(stretch("before"), stretch("before") + 1)))
-    past = matched(near, begins.withColumn("stretch", stretch("begins")), "conv_id", "stretch").where(
-        (F.col("own") < F.col("window")) & (F.col("begins") - F.col("before") <= history))
-    alone = heads.where("n_head = 1 AND n_turns = 1").select("conv_id", F.lit(0).alias("window"), F.lit(None).alias("t"), F.lit(0).alias("past"))
-    windows = (turns.select("conv_id", "window", "t", F.lit(0).alias("past"))
-               .unionByName(past.select("conv_id", "window", "t", F.lit(1).alias("past"))).unionByName(alone)
-               .groupBy("conv_id", "window").agg(F.sort_array(F.collect_list("t")).alias("_turns"), F.sum("past").cast("int").alias("n_past")))
-    windows = matched(windows, heads.select("conv_id", "n_head", "head_text"), "conv_id").withColumn(
-        "n_repeated", F.col("n_past") + F.when(F.col("window") > 0, F.col("n_head")).otherwise(0))
-    head = F.array_repeat(F.struct(F.lit("system").alias("role"), F.col("head_text").alias("text")), F.col("n_head"))
-    said = F.transform("_turns", lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text")))
-
-    parts = F.transform(F.concat(head, said), lambda t, i: F.struct(
+    role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
+    written = F.concat(F.lit(TURN), escaped(role), F.lit(TEXT), escaped(text), F.lit(END))
+    # a struct equals another with the same NULL, so rows without an id or number stay together
+    blocks = conversations.select(
+        F.struct("conv_id").alias("conv"), F.coalesce(F.floor(F.col("turn") / block).cast("long"), F.lit(-(1 << 62))).alias("block"),
+        F.struct("turn", role.alias("role"), text.alias("text"), count_tokens(written).cast("long").alias("tokens")).alias("t"),
+    ).groupBy("conv", "block").agg(F.sort_array(F.collect_list("t")).alias("turns"))
+
+    said = lambda turns: F.transform(turns, lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text")))
+    body = F.slice("turns", F.col("skip") + 1, F.size("turns"))
+    cut = F.transform("cuts", lambda c: F.struct(
+        c["window"].alias("window"), (c["begin"] - c["since"]).alias("n_past"),
+        F.slice("said", c["since"] + 1, c["end"] - c["since"]).alias("turns")))
+    windows = (blocks.join(cut_blocks(blocks, budget, history), ["conv", "block"])
+               .select("conv", "head", "cuts", F.concat(said("past"), said(body)).alias("said"))
+               .select("conv", "head", F.explode(cut).alias("w")))
+    n_head = F.col("head").isNotNull().cast("int")
+    head = F.array_repeat(F.struct(F.lit("system").alias("role"), F.col("head.text").alias("text")), n_head)
+    windows = windows.select("conv.conv_id", "w.window", F.concat(head, "w.turns").alias("_turns"),
+                             (F.col("w.n_past") + F.when(F.col("w.window") > 0, n_head).otherwise(0)).alias("n_repeated"))
+
+    parts = F.transform("_turns", lambda t, i: F.struct(
         F.concat(F.lit(TURN), escaped(t["role"]), F.lit(TEXT)).alias("lead"), escaped(t["text"]).alias("text"),
         ((t["role"] == "assistant") & (i >= F.col("n_repeated"))).alias("target")))
     spans = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,length:int>>").alias("loss"))

@@ -158,6 +158,28 @@ def test_chat_windows_read_back(spark):
     assert digest["loss_sha256"] == hashlib.sha256(trained.encode()).hexdigest()
 
 
+def test_chat_blocks_only_end_windows_early(spark):
+    # made-up turns; the last number is far from the others
+    turns = [(1, n, "system" if n == 0 else "user", f"turn {n}") for n in [*range(25), 90]]
+    table = spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string")
+
+    def said(block):
+        one = lambda text: F.lit(1)
+        windows = chat.format_windows(table, budget=9, history=3, count_tokens=one, block=block).orderBy("window").collect()
+        return [[int(t.split("<")[0]) for t in w["text"].split("turn ")[1:]] for w in windows], [w["n_repeated"] for w in windows]
+
+    whole, repeated = said(1000)
+    assert whole == [[0, 1, 2, 3, 4, 5], [0, 3, 4, 5, 6, 7, 8, 9, 10], [0, 8, 9, 10, 11, 12, 13, 14, 15],
+                     [0, 13, 14, 15, 16, 17, 18, 19, 20], [0, 18, 19, 20, 21, 22, 23, 24, 90]]
+    assert repeated == [0, 4, 4, 4, 4]
+    for block in (1, 2, 7):
+        windows, repeated = said(block)
+        assert [t for w, n in zip(windows, repeated) for t in w[n:]] == [*range(25), 90]
+        for w, n in zip(windows[1:], repeated[1:]):
+            new = w[n] if w[n] < 90 else 25
+            assert w[:n] == [0, *range(max(1, new - 3), new)]
+
+
 def test_chat_takes_a_very_long_conversation(spark):
     # made-up turns
     n = 40_000
