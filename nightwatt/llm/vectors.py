@@ -1,7 +1,8 @@
 """Exact search for the largest inner products, longest vectors first.
 
-Vectors are packed into blocks by descending length and stream past a block of queries.
-Two bounds by Cauchy and Schwarz save work without changing the result: once a query's
+Vectors are packed into blocks by descending length and stream past blocks of queries.
+The longest block is scored first, and a block of queries is sent only those blocks of
+vectors that are long enough to beat what it has found there. Two bounds by Cauchy and Schwarz save work without changing the result: once a query's
 k-th best score exceeds its length times that of the next block, no later vector can
 enter; and inside a block, the first coordinates after a rotation that gathers the
 variance in front (from a singular value decomposition), plus the product of what is
@@ -22,11 +23,13 @@ from nightwatt.llm.whitening import equally_long
 from nightwatt.llm.words import to_batch
 from nightwatt.sources.scratch import ScratchTables
 
-BLOCK, QUERIES, STRIPES = 2048, 128, 4
+#: Vectors of a block, queries of a block, and the tasks that share a block of queries. The
+#: vectors are sent once for every ``QUERIES`` queries.
+BLOCK, QUERIES, STRIPES = 2048, 1024, 16
 #: Vectors from which the rotation is fitted. Any rotation gives the same result.
 SAMPLE = 4096
 
-_PACKED = "block long, longest double, ids binary, rows binary"
+_PACKED = "longest double, ids binary, rows binary"
 
 
 def usable_vectors(table: DataFrame, id_col: str, vector_col: str, scale: float = 256.0) -> DataFrame:
@@ -49,11 +52,17 @@ def packed(vectors: DataFrame, rows: int) -> DataFrame:
             for at in range(0, len(batch), rows):
                 part = batch.slice(at, rows)
                 ids = part.column("id").to_numpy()
-                yield to_batch([[int(ids[0])], [part.column("length")[0].as_py()], [ids.tobytes()],
+                yield to_batch([[part.column("length")[0].as_py()], [ids.tobytes()],
                                 [part.column("v").flatten().to_numpy().tobytes()]], schema)
 
     return (vectors.repartitionByRange(F.desc("length"), "id").sortWithinPartitions(F.desc("length"), "id")
-            .mapInArrow(pack, schema))
+            .mapInArrow(pack, schema).withColumn("block", F.monotonically_increasing_id()))
+
+
+def unpacked(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and the vectors of a block."""
+    ids = np.frombuffer(row["ids"], np.int64)
+    return ids, np.frombuffer(row["rows"]).reshape(len(ids), -1)
 
 
 def rotation(vectors: DataFrame) -> np.ndarray:
@@ -65,15 +74,17 @@ def rotation(vectors: DataFrame) -> np.ndarray:
 
 
 class BestScores:
-    """The k best (score, id) of each query of one block, ties to the smaller id."""
+    """The k best (score, id) of each query of one block, ties to the smaller id.
+
+    ``least`` holds scores that k vectors are known to reach; lower ones are left out."""
 
-    def __init__(self, ids: np.ndarray, rows: np.ndarray, turn: np.ndarray, k: int):
+    def __init__(self, ids: np.ndarray, rows: np.ndarray, turn: np.ndarray, k: int, least: np.ndarray | None = None):
         self.ids, self.rows, self.k = ids, rows, k
         self.lengths = np.linalg.norm(rows, axis=1)
         self.front = rows @ turn[:, :max(1, turn.shape[1] // 4)]
         self.rest = np.sqrt(np.maximum(self.lengths ** 2 - (self.front ** 2).sum(axis=1), 0))
         self.best = [(np.zeros(0), np.zeros(0, np.int64))] * len(ids)
-        self.least = np.full(len(ids), -np.inf)
+        self.least = np.full(len(ids), -np.inf) if least is None else least.copy()
 
     def see(self, ids: np.ndarray, rows: np.ndarray, longest: float, turn: np.ndarray) -> None:
         open_ = np.flatnonzero(self.lengths * longest * (1 + 1e-9) >= self.least)
@@ -92,7 +103,12 @@ class BestScores:
             top = np.lexsort((found, -scores))[:self.k]
             self.best[q] = scores[top], found[top]
             if len(top) == self.k:
-                self.least[q] = scores[top[-1]]
+                self.least[q] = max(self.least[q], scores[top[-1]])
+
+    def shortest(self) -> float:
+        """Vectors shorter than this are among the k best of no query."""
+        with np.errstate(divide="ignore", invalid="ignore"):
+            return float(np.where(self.lengths > 0, self.least / self.lengths, -np.inf).min()) * (1 - 1e-8)
 
     def result(self, schema: T.StructType) -> pa.RecordBatch:
         sizes = [len(s) for s, _ in self.best]
@@ -112,29 +128,39 @@ def largest_products(table: DataFrame, is_query: Column, scratch: ScratchTables,
     vectors = equally_long(scratch.keep(usable_vectors(table, id_col, vector_col)), "v")
     turn = rotation(vectors)
     blocks = scratch.keep(packed(vectors, BLOCK))
-    queries = scratch.keep(packed(vectors.where(is_query), QUERIES).select(
-        F.col("block").alias("query_block"), F.col("ids").alias("query_ids"), F.col("rows").alias("query_rows")))
-    # every block of queries meets every block of vectors: the stated query set against all rows
-    met = blocks.crossJoin(queries.select("query_block")).join(queries, "query_block")
-    lane = F.pmod(F.xxhash64("block"), F.lit(STRIPES))
-    met = (met.withColumn("lane", lane).repartition("query_block", "lane")
-           .sortWithinPartitions("query_block", "lane", F.desc("longest")))
+    longest = blocks.orderBy(F.desc("longest"), "block").first()
+    begun = T._parse_datatype_string("block long, ids binary, rows binary, least binary, shortest double")
+
+    def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                best = BestScores(*unpacked(row), turn, k)
+                best.see(*unpacked(longest), longest["longest"], turn)
+                yield to_batch([[row["block"]], [row["ids"]], [row["rows"]], [best.least.tobytes()], [best.shortest()]], begun)
+
+    queries = scratch.keep(scratch.keep(packed(vectors.where(is_query), QUERIES)).mapInArrow(begin, begun))
+    # the stated query set against all rows: only numbers of blocks are paired, and only those within the bound
+    pairs = blocks.select("block", F.col("longest").alias("reach")).join(
+        queries.select(F.col("block").alias("query_block"), "shortest"), F.col("reach") >= F.col("shortest"))
+    lanes = F.explode(F.sequence(F.lit(0), F.lit(STRIPES - 1)).cast("array<long>"))
+    met = (queries.select(F.col("block").alias("query_block"), lanes.alias("lane"), F.lit(None).cast("double").alias("longest"), "ids", "rows", "least")
+           .unionByName(pairs.join(blocks, "block").select(
+               "query_block", F.pmod(F.xxhash64("block"), F.lit(STRIPES)).alias("lane"), "longest", "ids", "rows", F.lit(None).cast("binary").alias("least")))
+           .repartition("query_block", "lane").sortWithinPartitions("query_block", "lane", F.col("least").isNull(), F.desc("longest")))
     schema = T._parse_datatype_string(f"query_id long, {id_col} long, score long")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, best = None, None
+        best = None
         for batch in batches:
             for r in range(len(batch)):
-                row = {c: batch.column(c)[r] for c in batch.schema.names}
-                key = (row["query_block"].as_py(), row["lane"].as_py())
-                if key != now:
-                    if best is not None:
-                        yield best.result(schema)
-                    ids = np.frombuffer(row["query_ids"].as_buffer(), np.int64)
-                    best = BestScores(ids, np.frombuffer(row["query_rows"].as_buffer()).reshape(len(ids), -1), turn, k)
-                    now = key
-                ids = np.frombuffer(row["ids"].as_buffer(), np.int64)
-                best.see(ids, np.frombuffer(row["rows"].as_buffer()).reshape(len(ids), -1), row["longest"].as_py(), turn)
+                row = batch.slice(r, 1).to_pylist()[0]
+                if row["least"] is None:
+                    best.see(*unpacked(row), row["longest"], turn)
+                    continue
+                # the queries come before the vectors that they meet
+                if best is not None:
+                    yield best.result(schema)
+                best = BestScores(*unpacked(row), turn, k, np.frombuffer(row["least"]))
         if best is not None:
             yield best.result(schema)
 

@@ -82,7 +82,10 @@ def test_near_duplicates_match_all_pairs(spark, scratch_tables):
     assert got == dict(enumerate(group))
 
 
-def test_largest_products_match_brute_force(spark, scratch_tables):
+@pytest.mark.parametrize("block, n_queries", [(vectors.BLOCK, vectors.QUERIES), (16, 2)])
+def test_largest_products_match_brute_force(spark, scratch_tables, monkeypatch, block, n_queries):
+    monkeypatch.setattr(vectors, "BLOCK", block)
+    monkeypatch.setattr(vectors, "QUERIES", n_queries)
     rng = np.random.default_rng(1)
     rows = [(i, [float(x) for x in rng.normal(size=6) * rng.choice([0.1, 1, 9])]) for i in range(150)]
     rows += [(150, rows[3][1]), (151, None), (152, [None] + [1.0] * 5), (153, [float("nan")] * 6), (154, [float("inf")] * 6)]
