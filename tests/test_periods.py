@@ -139,3 +139,15 @@ def test_one_edit_apart_equals_all_edits(spark):
     got = matching.one_edit_apart(spark.createDataFrame([(w,) for w in left], "a string"),
                                   spark.createDataFrame([(w,) for w in right], "b string"), "a", "b").collect()
     assert {tuple(r) for r in got} == want and len(got) == len(want) > 50
+
+
+def test_known_equipment_is_never_sent_to_every_executor(spark, scratch, capsys):
+    # made-up ids; their files are small, but the lists of shortened ids are not
+    connected = spark.range(0, 4000, 20).selectExpr("concat('zz', lpad(id + 1, 8, '0')) AS equipment_id")
+    known = spark.range(0, 4000, 2).selectExpr("concat('zz', lpad(id, 8, '0')) AS equipment_id", "'POST TOP' AS equip_class")
+    known.write.parquet(f"{scratch}/known_equipment")
+    found = matching.mistyped_equipment_matches(connected, connected, spark.read.parquet(f"{scratch}/known_equipment"))
+    assert found.where("equipment_key = 'zz00000001'").count() == 5
+    capsys.readouterr()
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
