@@ -40,6 +40,8 @@ PREFIX = 2
 REGION = 24
 #: Rows of a sorted order looked at together.
 STRETCH = 50_000
+#: Bits for each key of a bitmap that tells rows with other keys apart, and its bits at most (32 MB).
+KEY_BITS, MOST_BITS = 16, 1 << 28
 
 
 def signatures(offsets: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -147,6 +149,20 @@ def in_orders(signed: DataFrame, prefix: int) -> DataFrame:
         "id", "n", "fine", F.concat("o.tree", F.substring("o.turned", 1, 2 * prefix)).alias("region"), "o.turned")
 
 
+def with_likely_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All ``rows`` whose key is in ``keys``, a table of one column, and few others.
+
+    A join with many keys shuffles every row, also those that find no partner. Each task gets
+    a bitmap of the hashed keys instead and drops most of these rows where it reads them.
+    """
+    key, bits = keys.columns[0], min(MOST_BITS, KEY_BITS * max(1, keys.count()))
+    place = F.pmod(F.xxhash64(key), F.lit(bits)) + 1
+    bucket, at = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    bitmap = keys.groupBy(bucket.alias("_bucket")).agg(F.bitmap_construct_agg(at).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return rows.join(F.broadcast(bitmap), (bucket == F.col("_bucket")) & (F.getbit(byte, (at % 8).cast("int")) == 1), "left_semi")
+
+
 def signature_rows(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, POSITIONS)
 
@@ -214,7 +230,7 @@ def true_centers(signed: DataFrame, likely: DataFrame, prefix: int) -> DataFrame
     In a large group some copies have their original's signature by chance, but only the
     original is alike to all.
     """
-    members = in_orders(signed, prefix).join(likely, "region")
+    members = with_likely_key(in_orders(signed, prefix), likely.select("region")).join(likely, "region")
     some = Window.partitionBy("region").orderBy(F.xxhash64("id"), "id")
     common = (members.select("region", "id", "fine").withColumn("_n", F.row_number().over(some)).where(F.col("_n") <= 64)
               .groupBy("region").agg(F.collect_list("fine").alias("fine")).select("region", majority("fine").alias("common")))
@@ -227,7 +243,7 @@ def true_centers(signed: DataFrame, likely: DataFrame, prefix: int) -> DataFrame
 def links_to_centers(signed: DataFrame, centers: DataFrame, least: float, percent: int, prefix: int) -> DataFrame:
     """(a, b, alike, id) for every row in a region of ``centers``: its link with the region's
     center, or without a and b if the two are not alike. ``id`` is the row's own."""
-    met = in_orders(signed, prefix).join(centers, "region").where("id != center")
+    met = with_likely_key(in_orders(signed, prefix), centers.select("region")).join(centers, "region").where("id != center")
     id_type = signed.schema["id"].dataType
     schema = T.StructType([T.StructField("a", id_type), T.StructField("b", id_type), T.StructField("alike", T.DoubleType()),
                            T.StructField("id", id_type)])
@@ -273,6 +289,11 @@ def candidate_links(signed: DataFrame, least: float, percent: int, scratch: Scra
     return reduce(DataFrame.unionAll, links).groupBy("a", "b").agg(F.max("alike").alias("alike"))
 
 
+def linked_texts(texts: DataFrame, ends: DataFrame) -> DataFrame:
+    """(id, text) once for every id in ``ends``."""
+    return with_likely_key(texts, ends).join(ends, "id", "left_semi").dropDuplicates(["id"])
+
+
 def confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets share ``percent`` of their union or more."""
     both = (pairs.select("a", "b").join(texts.withColumnsRenamed({"id": "a", "text": "text_a"}), "a")
@@ -309,8 +330,8 @@ def near_duplicates(docs: DataFrame, scratch: ScratchTables, width: int = 5, per
     distinct = scratch.keep(signed.join(first, signed["id"] == first["first"], "left_semi").dropDuplicates(["id"]))
     # 64 positions estimate the likeness to within 0.05; four times that below the bound is safe
     links = scratch.keep(candidate_links(distinct, percent / 100 - 0.2, percent, scratch))
-    ends = links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    needed = scratch.keep(texts.join(ends, "id", "left_semi").dropDuplicates(["id"]))
+    ends = scratch.keep(links.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    needed = scratch.keep(linked_texts(texts, ends))
 
     likely = links.where(F.col("alike") >= percent / 100)
     best = (links.groupBy("a").agg(F.max(F.struct("alike", "b")).alias("m")).select("a", F.col("m.b").alias("b"))

@@ -31,6 +31,26 @@ def test_copies_in_many_partitions_meet_their_original(spark, scratch):
     assert len(met) >= 0.99 * (copies - 1) and max(met) < copies
 
 
+def test_texts_without_links_are_dropped_before_the_shuffle(spark, capsys):
+    # made-up texts, every tenth of them linked, with more ids than a join would broadcast
+    texts = spark.range(20_000).selectExpr("id", "concat('text ', id) AS text")
+    texts = texts.unionByName(texts.where("id < 100")).unionByName(spark.sql("SELECT CAST(NULL AS BIGINT) AS id, 'none' AS text"))
+    ends = spark.range(0, 20_000, 10)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = neardup.linked_texts(texts, ends)
+        found.explain()
+        plan = capsys.readouterr().out
+        rows = found.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted(map(tuple, rows)) == [(i, f"text {i}") for i in range(0, 20_000, 10)]
+    assert plan.index("SortMergeJoin") < plan.index("Exchange hashpartitioning(id") < plan.index("BroadcastHashJoin")
+    kept = {r.id for r in neardup.with_likely_key(texts, ends).collect()}
+    assert kept >= set(range(0, 20_000, 10)) and len(kept) < 4_000
+
+
 def test_negative_scores_and_mixed_lengths(spark):
     rng = np.random.default_rng(2)
     # all products are negative and large, many are tied
